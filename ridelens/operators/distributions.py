@@ -82,8 +82,13 @@ def approx_quantile_summary(
 
 
 def sturges_bins(n: Column) -> Column:
-    """Sturges' bin count ``ceil(log2(n) + 1)``."""
-    return F.ceil(F.log2(n.cast("double")) + F.lit(1.0))
+    """Sturges' bin count ``ceil(log2(n) + 1)``, exact in integers.
+
+    ``ceil(log2(n))`` is the bit length of ``n - 1``; floating-point ``log2``
+    can overshoot at powers of two and add a bin.
+    """
+    bits = F.when(n <= 1, F.lit(0)).otherwise(F.length(F.bin(n.cast("long") - 1)))
+    return bits + F.lit(1)
 
 
 def round_bin_width(lo: Column, hi: Column, target_bins: Column) -> Column:
@@ -98,14 +103,15 @@ def round_bin_width(lo: Column, hi: Column, target_bins: Column) -> Column:
 def histogram(
     df: DataFrame,
     value: str,
-    target_bins: int | None = None,
+    target_bins: int | Column | None = None,
     by: Sequence[str] | None = None,
 ) -> DataFrame:
     """Histogram on round edges, one per group, empty bins kept.
 
     Bins are ``(a, b]`` except the first, which also holds its lower edge; they
-    are numbered from 1. With ``target_bins`` None the count comes from Sturges'
-    rule on each group's size. A constant group gets one bin ``[v, v + 1]``.
+    are numbered from 1. ``target_bins`` is a number, a column expression over
+    the group keys (one target per group), or None for Sturges' rule on each
+    group's size. A constant group gets one bin ``[v, v + 1]``.
     Returns ``by..., bin, bin_lo, bin_hi, n, density`` with
     ``density = n / (total * width)``.
     """
@@ -114,7 +120,12 @@ def histogram(
     vals, by = _with_group(vals, by_user)
 
     stats = vals.groupBy(*by).agg(F.count("v").alias("total"), F.min("v").alias("vmin"), F.max("v").alias("vmax"))
-    k = F.lit(target_bins) if target_bins is not None else sturges_bins(F.col("total"))
+    if target_bins is None:
+        k = sturges_bins(F.col("total"))
+    elif isinstance(target_bins, Column):
+        k = target_bins
+    else:
+        k = F.lit(target_bins)
     constant = F.col("vmax") == F.col("vmin")
     stats = (
         stats.withColumn("width", F.when(constant, F.lit(1.0)).otherwise(round_bin_width(F.col("vmin"), F.col("vmax"), k)))

@@ -15,8 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelens.functions.text import distinct_list, indicator, percent_label, share
-from ridelens.functions.time import ntz, report_window, timestamp_text, to_local, weekday_name, zone_or_null
+from ridelens.functions.time import ntz, report_window, timestamp_text, to_local, weekday_name
 from ridelens.operators.joins import join_dimension
+from ridelens.plans.dimensions import provider_zones
 from ridelens.plans.params import (
     ACCEPT_EVENT,
     AUTO_REJECT_EVENT,
@@ -405,13 +406,6 @@ def daily_offer_quality_by_provider(t: Tables, w: OfferWindow = DEFAULT_WINDOW)
     return _quality_report(_quality_counts(per_offer, keys), keys)
 
 
-def provider_zones(t: Tables) -> DataFrame:
-    """``provider_id -> zone``, the zone name only when it is a valid zone id."""
-    zones = t.time_zones.select(F.col("id").alias("time_zone_id"), zone_or_null("name").alias("zone"))
-    providers = t.providers.select(F.col("id").alias("provider_id"), "time_zone_id")
-    return join_dimension(providers, zones, "time_zone_id", "left").select("provider_id", "zone")
-
-
 def hourly_offer_quality(t: Tables, w: OfferWindow = DEFAULT_WINDOW) -> DataFrame:
     """Offer-quality counts and shares by local hour of offer creation over the whole window."""
     per_offer = with_local_creation(offer_event_aggregates(t, w), w.zone).withColumn("hour", F.col("created_hour_local"))
