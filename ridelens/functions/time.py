@@ -70,7 +70,8 @@ def exact_seconds_between(start: Column | str, end: Column | str) -> Column:
 def weekday_name(day: Column | str) -> Column:
     """Full English weekday name of a date."""
     names = F.array(*[F.lit(n) for n in WEEKDAY_NAMES])
-    return F.element_at(names, F.dayofweek(_col(day)))
+    day = _col(day)
+    return F.when(day.isNotNull(), F.element_at(names, F.dayofweek(day)))
 
 
 def timestamp_text(ts: Column | str) -> Column:

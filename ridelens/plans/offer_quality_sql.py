@@ -173,3 +173,123 @@ SELECT CAST(v.created_at_local AS DATE) AS local_date,
 FROM verdicts v JOIN outcomes o ON o.offer_id = v.offer_id
 GROUP BY 1
 """
+
+
+def _list(expr: str, cond: str = "TRUE") -> str:
+    """Distinct non-NULL values ascending, joined by ','; NULL when there are none."""
+    return (
+        f"CASE WHEN count(DISTINCT CASE WHEN {cond} THEN {expr} END) = 0 THEN NULL "
+        f"ELSE array_to_string(list_sort(list(DISTINCT {expr}) FILTER (WHERE {cond} AND {expr} IS NOT NULL)), ',') END"
+    )
+
+
+_TS = "strftime({}, '%Y-%m-%d %H:%M:%S')"
+
+OFFER_EVENT_SUMMARY_SQL = f"""
+WITH {_COUNTED},
+lists AS (
+    SELECT c.ride_offer_id AS offer_id,
+           {_list(_TS.format('c.event_at_local'), "c.description = 'Ride Offer'")} AS offer_event_times,
+           {_list('c.id', "c.description = 'Ride Offer'")} AS offer_event_ids,
+           CAST(count(DISTINCT c.driver_id) AS BIGINT) AS driver_count,
+           {_list('c.driver_id')} AS event_driver_codes,
+           {_list('c.driver_name')} AS event_driver_names,
+           {_list('c.provider_ride_id')} AS provider_ride_ids,
+           max(CASE WHEN c.description = 'Ride Offer' THEN 1 ELSE 0 END) AS has_offer,
+           max(CASE WHEN c.description = 'Accept' THEN 1 ELSE 0 END) AS has_accept,
+           max(CASE WHEN c.description = 'Ride Manual Reject' THEN 1 ELSE 0 END) AS has_manual_reject,
+           max(CASE WHEN c.description = 'Ride Auto-Reject' THEN 1 ELSE 0 END) AS has_auto_reject
+    FROM counted c
+    GROUP BY c.ride_offer_id
+)
+SELECT v.offer_id, s.ride_id, v.status, v.created_at_local,
+       CAST(v.created_at_local AS DATE) AS created_date_local,
+       CAST(hour(v.created_at_local) AS INTEGER) AS created_hour_local,
+       l.offer_event_times, CAST(v.n_offer_events AS BIGINT) AS offer_event_count, l.offer_event_ids,
+       l.driver_count, l.event_driver_codes, l.event_driver_names, l.provider_ride_ids,
+       CAST(l.has_offer AS INTEGER) AS has_offer, CAST(l.has_accept AS INTEGER) AS has_accept,
+       CAST(l.has_manual_reject AS INTEGER) AS has_manual_reject,
+       CAST(l.has_auto_reject AS INTEGER) AS has_auto_reject, CAST(v.has_meter_on AS INTEGER) AS has_meter_on
+FROM verdicts v
+JOIN lists l ON l.offer_id = v.offer_id
+LEFT JOIN ride_offer_strategies s ON s.id = v.ride_offer_strategy_id
+"""
+
+_NAMES = f"""
+names AS (
+    SELECT ride_offer_id AS offer_id, {_list('driver_name')} AS event_driver_names,
+           CAST(count(DISTINCT driver_name) AS BIGINT) AS name_count
+    FROM counted
+    GROUP BY ride_offer_id
+),
+ride_of_offer AS (
+    SELECT v.offer_id, s.ride_id, r.driver_id AS ride_driver_id, r.driver_name AS ride_driver_name
+    FROM verdicts v
+    LEFT JOIN ride_offer_strategies s ON s.id = v.ride_offer_strategy_id
+    LEFT JOIN rides r ON r.id = s.ride_id
+)
+"""
+
+OFFER_DRIVER_IDENTITY_SQL = f"""
+WITH {_COUNTED}, {_NAMES},
+matched AS (
+    SELECT c.ride_offer_id AS offer_id, m.driver_code, d.first_name, d.last_name, d.email, d.cell_number,
+           d.account_state, d.hex_id
+    FROM counted c
+    JOIN drivers_fleets m ON m.driver_code = c.driver_id AND m.fleet_id = 514
+    LEFT JOIN drivers d ON d.user_id = m.driver_id
+),
+lists AS (
+    SELECT offer_id, {_list('driver_code')} AS driver_code, {_list('first_name')} AS first_name,
+           {_list('last_name')} AS last_name, {_list('email')} AS email, {_list('cell_number')} AS cell_number,
+           {_list('account_state')} AS account_state, {_list('hex_id')} AS hex_id
+    FROM matched
+    GROUP BY offer_id
+)
+SELECT v.offer_id, l.driver_code, l.first_name, l.last_name, l.email, l.cell_number, l.account_state, l.hex_id,
+       x.ride_driver_id, x.ride_driver_name, n.event_driver_names,
+       CAST(CASE WHEN n.event_driver_names = x.ride_driver_name THEN 1 ELSE 0 END AS INTEGER) AS driver_name_match
+FROM verdicts v
+LEFT JOIN lists l ON l.offer_id = v.offer_id
+JOIN ride_of_offer x ON x.offer_id = v.offer_id
+JOIN names n ON n.offer_id = v.offer_id
+"""
+
+DRIVER_NAME_MISMATCHES_SQL = f"""
+WITH {_COUNTED}, {_NAMES}
+SELECT x.offer_id, x.ride_id, n.event_driver_names, x.ride_driver_name, n.name_count
+FROM ride_of_offer x
+JOIN names n ON n.offer_id = x.offer_id
+WHERE n.event_driver_names IS NOT NULL AND x.ride_driver_name IS NOT NULL
+  AND n.event_driver_names <> x.ride_driver_name
+"""
+
+DAILY_OFFER_QUALITY_BY_PROVIDER_SQL = f"""
+WITH {_COUNTED.replace("WHERE o.provider_id = 3126", "")},
+zones AS (
+    SELECT p.id AS provider_id,
+           CASE WHEN z.name IN (SELECT name FROM pg_timezone_names()) THEN z.name END AS zone
+    FROM providers p LEFT JOIN time_zones z ON z.id = p.time_zone_id
+),
+dated AS (
+    SELECT v.*,
+           CASE WHEN z.zone IS NOT NULL
+                THEN CAST(CAST(timezone(z.zone, timezone('UTC', v.created_at)) AS TIMESTAMP) AS DATE) END AS local_date
+    FROM verdicts v LEFT JOIN zones z ON z.provider_id = v.provider_id
+),
+daily AS (
+    SELECT provider_id, local_date,
+           CAST(count(*) AS BIGINT) AS offers,
+           CAST(count(CASE WHEN protocol_ok = 0 THEN 1 END) AS BIGINT) AS failing,
+           CAST(count(CASE WHEN unanswered = 1 THEN 1 END) AS BIGINT) AS unanswered,
+           CAST(count(CASE WHEN unanswered = 1 AND has_meter_on = 1 THEN 1 END) AS BIGINT) AS unanswered_metered
+    FROM dated
+    GROUP BY provider_id, local_date
+)
+SELECT provider_id, local_date, dayname(local_date) AS weekday,
+       offers, failing, {_pct('failing', 'offers')} AS failing_pct,
+       unanswered, {_pct('unanswered', 'offers')} AS unanswered_pct,
+       {_pct('unanswered', 'failing')} AS unanswered_of_failing_pct,
+       unanswered_metered, {_pct('unanswered_metered', 'offers')} AS unanswered_metered_pct
+FROM daily
+"""

@@ -1,4 +1,6 @@
-"""The offer-quality reports against their reference SQL, on the sample and odd tables."""
+"""The offer-quality reports against their reference SQL, on the sample and odd tables, plus hand-made cases."""
+
+import datetime as dt
 
 import pytest
 
@@ -7,22 +9,53 @@ from ridelens.plans import offer_quality as oq
 from ridelens.plans import offer_quality_sql as sql
 from ridelens.sources.tables import Tables
 
-CASES = [
-    (oq.daily_offer_quality, sql.DAILY_OFFER_QUALITY_SQL),
-    (oq.offer_protocol_check, sql.OFFER_PROTOCOL_CHECK_SQL),
-    (oq.hourly_offer_quality, sql.HOURLY_OFFER_QUALITY_SQL),
-    (oq.unanswered_offers, sql.UNANSWERED_OFFERS_SQL),
-    (oq.protocol_failures_by_driver, sql.PROTOCOL_FAILURES_BY_DRIVER_SQL),
-    (oq.offer_ride_outcomes, sql.OFFER_RIDE_OUTCOMES_SQL),
-    (oq.daily_offer_outcomes, sql.DAILY_OFFER_OUTCOMES_SQL),
-]
+NAMES = sorted(n[:-4].lower() for n in dir(sql) if n.endswith("_SQL"))
+
+
+@pytest.mark.parametrize("name", NAMES)
+def test_matches_reference_sql(spark, sf001, name):
+    assert assert_same(getattr(oq, name)(Tables(spark, sf001)), getattr(sql, name.upper() + "_SQL"), sf001) > 0
+
+
+@pytest.mark.parametrize("name", NAMES)
+def test_matches_reference_sql_on_odd_rows(spark, odd, name):
+    assert_same(getattr(oq, name)(Tables(spark, odd)), getattr(sql, name.upper() + "_SQL"), odd)
+
+
+def test_offer_facts_agrees_with_its_parts(spark, sf001):
+    t = Tables(spark, sf001)
+    facts = oq.offer_facts(t)
+    assert len(facts.columns) == 44
+    assert facts.count() == oq.offer_protocol_check(t).count()
+    outcomes = {r.offer_id: r for r in oq.offer_ride_outcomes(t).collect()}
+    for row in facts.collect():
+        assert row.successful_pickup == outcomes[row.offer_id].successful_pickup
+        assert row.protocol_ok == int(row.n_offer_events == 1 and row.n_response_events == 1)
+
+
+def test_report_counts_are_nested(spark, sf001):
+    for row in oq.daily_offer_quality(Tables(spark, sf001)).collect():
+        assert row.unanswered_metered <= row.unanswered <= row.failing <= row.offers
+
+
+def test_percent_labels_round_half_away_from_zero(spark):
+    from pyspark.sql import functions as F
+
+    from ridelens.functions.text import percent_label
+
+    df = spark.createDataFrame([(1, 8), (23, 160), (0, 5), (1, 0)], "part long, whole long")
+    got = [r.p for r in df.select(percent_label("part", "whole").alias("p")).collect()]
+    assert got == ["12.50%", "14.38%", "0.00%", None]
+    assert F is not None
 
 
-@pytest.mark.parametrize("query,reference", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql(spark, sf001, query, reference):
-    assert assert_same(query(Tables(spark, sf001)), reference, sf001) > 0
+def test_local_clock_crosses_daylight_saving(spark):
+    from pyspark.sql import functions as F
 
+    from ridelens.functions.time import to_local
 
-@pytest.mark.parametrize("query,reference", CASES, ids=[c[0].__name__ for c in CASES])
-def test_matches_reference_sql_on_odd_rows(spark, odd, query, reference):
-    assert_same(query(Tables(spark, odd)), reference, odd)
+    df = spark.createDataFrame(
+        [(dt.datetime(2024, 3, 10, 7, 59, 59),), (dt.datetime(2024, 3, 10, 8, 0, 0),)], "ts timestamp_ntz"
+    )
+    got = [r.local for r in df.select(to_local(F.col("ts"), "America/Chicago").alias("local")).collect()]
+    assert got == [dt.datetime(2024, 3, 10, 1, 59, 59), dt.datetime(2024, 3, 10, 3, 0, 0)]
