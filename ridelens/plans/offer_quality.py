@@ -11,6 +11,9 @@ it meets the offers, so the two logs never multiply each other's rows.
 
 from __future__ import annotations
 
+import datetime as dt
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,8 +34,8 @@ from ridelens.plans.params import (
     RIDER_CANCEL,
     OfferWindow,
 )
-from ridelens.sources.sinks import store_table
-from ridelens.sources.tables import Tables
+from ridelens.sources.sinks import store_table, write_table
+from ridelens.sources.tables import Tables, run_dir
 
 DEFAULT_WINDOW = OfferWindow()
 
@@ -89,7 +92,11 @@ def offer_event_aggregates(t: Tables, w: OfferWindow = DEFAULT_WINDOW) -> DataFr
     Columns not read downstream are pruned from the aggregation by Catalyst,
     so reports that need only the counts do not build the lists.
     """
-    rows = offer_event_rows(t, w)
+    return aggregate_offer_events(offer_event_rows(t, w))
+
+
+def aggregate_offer_events(rows: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
+    """Aggregates rows of (offer, distinct counted event) per offer and any extra ``keys``."""
     is_offer = _is(OFFER_EVENT)
     is_response = F.col("description").isin(list(RESPONSE_EVENTS))
     has = {
@@ -99,7 +106,7 @@ def offer_event_aggregates(t: Tables, w: OfferWindow = DEFAULT_WINDOW) -> DataFr
         "has_auto_reject": AUTO_REJECT_EVENT,
         "has_meter_on": METER_ON_EVENT,
     }
-    agg = rows.groupBy("ride_offer_id", "ride_offer_strategy_id", "provider_id", "status", "offer_created_at").agg(
+    agg = rows.groupBy(*keys, "ride_offer_id", "ride_offer_strategy_id", "provider_id", "status", "offer_created_at").agg(
         F.count(F.when(is_offer, F.col("id"))).alias("n_offer_events"),
         F.count(F.when(is_response, F.col("id"))).alias("n_response_events"),
         *[F.max(indicator(_is(desc))).alias(name) for name, desc in has.items()],
@@ -476,6 +483,73 @@ def driver_name_mismatches(t: Tables, w: OfferWindow = DEFAULT_WINDOW) -> DataFr
     ).select("offer_id", "ride_id", "event_driver_names", "ride_driver_name", F.col("driver_name_count").alias("name_count"))
 
 
+# --------------------------------------------------------------------------
+# Backfill over many as-of dates
+# --------------------------------------------------------------------------
+
+
+def daily_offer_quality_range(t: Tables, first: dt.date, last: dt.date, w: OfferWindow = DEFAULT_WINDOW) -> DataFrame:
+    """The daily report for every as-of date from ``first`` to ``last``, in one job.
+
+    An event at time ``e`` is counted for the as-of dates in
+    ``(date(e), date(e) + days]`` (and not before the floor), so each event is
+    expanded to at most ``days`` as-of dates, then the offers are aggregated per
+    (as-of date, offer) exactly as in :func:`daily_offer_quality`.
+    """
+    start, _ = report_window(first, w.days, w.floor)
+    _, end = report_window(last, w.days, w.floor)
+    events = t.dispatch_events.where(
+        F.col("dispatch_event_type_id").isin(list(w.event_type_ids))
+        & (F.col("event_at_local") >= ntz(start))
+        & (F.col("event_at_local") < ntz(end))
+    )
+    event_day = F.to_date("event_at_local")
+    lo = F.greatest(F.date_add(event_day, 1), F.lit(first))
+    hi = F.least(F.date_add(event_day, w.days), F.lit(last))
+    events = events.where(lo <= hi).withColumn("as_of", F.explode(F.sequence(lo, hi)))
+    types = t.dispatch_event_types.select(F.col("id").alias("dispatch_event_type_id"), "description")
+    events = join_dimension(events, types, "dispatch_event_type_id", "left")
+    events = events.repartition("ride_offer_id").dropDuplicates(["as_of", "ride_offer_id", "id"])
+    rows = events.join(window_offers(t, w), F.col("ride_offer_id") == F.col("offer_id"), "inner")
+    per_offer = with_local_creation(aggregate_offer_events(rows, ("as_of",)), w.zone)
+    per_offer = per_offer.withColumn("local_date", F.col("created_date_local"))
+    keys = ["as_of", "local_date"]
+    return _quality_report(_quality_counts(per_offer, keys), keys)
+
+
+def _finished_as_of(spark: SparkSession, output: str) -> set[dt.date]:
+    try:
+        stored = spark.read.parquet(output)
+    except AnalysisException:
+        return set()
+    return {row.as_of for row in stored.select("as_of").distinct().collect()}
+
+
+def daily_offer_quality_backfill(
+    t: Tables,
+    output: str,
+    first: dt.date = dt.date(2024, 3, 20),
+    last: dt.date = dt.date(2024, 4, 16),
+    w: OfferWindow = DEFAULT_WINDOW,
+    chunk_days: int = 7,
+    rerun: tuple[dt.date, ...] = (),
+) -> list[dt.date]:
+    """Stores the daily report of every as-of date in ``[first, last]`` under ``output``, one partition each.
+
+    Dates already stored are skipped unless listed in ``rerun``, so a stopped
+    backfill resumes where it ended; each chunk of ``chunk_days`` dates is one
+    job that replaces only its own partitions. Returns the dates computed.
+    """
+    done = _finished_as_of(t.spark, output) - set(rerun)
+    days = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
+    pending = [d for d in days if d not in done]
+    for i in range(0, len(pending), chunk_days):
+        chunk = pending[i : i + chunk_days]
+        report = daily_offer_quality_range(t, chunk[0], chunk[-1], w).where(F.col("as_of").isin(chunk))
+        write_table(report, output, partition_by=["as_of"], replace_partitions=True)
+    return pending
+
+
 # --------------------------------------------------------------------------
 # Entry points of (spark, root)
 # --------------------------------------------------------------------------
@@ -528,3 +602,11 @@ def protocol_failures_by_driver_job(spark: SparkSession, root: str) -> DataFrame
 
 def driver_name_mismatches_job(spark: SparkSession, root: str) -> DataFrame:
     return driver_name_mismatches(Tables(spark, root))
+
+
+def daily_offer_quality_backfill_job(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Backfills the daily report for every as-of date of the default range and returns the stored reports."""
+    target = output or run_dir(spark, "daily_offer_quality_backfill")
+    daily_offer_quality_backfill(Tables(spark, root), target)
+    stored = spark.read.parquet(target)
+    return stored.select("as_of", *[c for c in stored.columns if c != "as_of"])

@@ -293,3 +293,47 @@ SELECT provider_id, local_date, dayname(local_date) AS weekday,
        unanswered_metered, {_pct('unanswered_metered', 'offers')} AS unanswered_metered_pct
 FROM daily
 """
+
+# Each as-of date from 2024-03-20 to 2024-04-16 reports on its own fourteen-day window.
+DAILY_OFFER_QUALITY_BACKFILL_SQL = f"""
+WITH as_of_dates AS (
+    SELECT CAST(d AS DATE) AS as_of
+    FROM range(DATE '2024-03-20', DATE '2024-04-17', INTERVAL 1 DAY) r(d)
+),
+counted AS (
+    SELECT DISTINCT a.as_of, e.id, e.ride_offer_id, t.description
+    FROM dispatch_events e
+    JOIN as_of_dates a
+      ON e.event_at_local >= greatest(a.as_of - INTERVAL 14 DAY, TIMESTAMP '2014-04-15 00:00:00')
+     AND e.event_at_local < a.as_of
+    LEFT JOIN dispatch_event_types t ON t.id = e.dispatch_event_type_id
+    WHERE e.dispatch_event_type_id IN (1, 19, 20, 26, 2)
+),
+per_offer AS (
+    SELECT c.as_of, o.id AS offer_id,
+           CAST(CAST(timezone('America/Chicago', timezone('UTC', o.created_at)) AS TIMESTAMP) AS DATE) AS local_date,
+           count(CASE WHEN c.description = 'Ride Offer' THEN 1 END) AS n_offer_events,
+           count(CASE WHEN c.description IN ('Accept', 'Ride Manual Reject', 'Ride Auto-Reject') THEN 1 END)
+               AS n_response_events,
+           max(CASE WHEN c.description = 'Meter On/Load' THEN 1 ELSE 0 END) AS has_meter_on
+    FROM ride_offers o
+    JOIN counted c ON c.ride_offer_id = o.id
+    WHERE o.provider_id = 3126
+    GROUP BY c.as_of, o.id, o.created_at
+),
+daily AS (
+    SELECT as_of, local_date, CAST(count(*) AS BIGINT) AS offers,
+           CAST(count(CASE WHEN NOT (n_offer_events = 1 AND n_response_events = 1) THEN 1 END) AS BIGINT) AS failing,
+           CAST(count(CASE WHEN n_offer_events = 1 AND n_response_events = 0 THEN 1 END) AS BIGINT) AS unanswered,
+           CAST(count(CASE WHEN n_offer_events = 1 AND n_response_events = 0 AND has_meter_on = 1 THEN 1 END)
+                AS BIGINT) AS unanswered_metered
+    FROM per_offer
+    GROUP BY as_of, local_date
+)
+SELECT as_of, local_date, dayname(local_date) AS weekday,
+       offers, failing, {_pct('failing', 'offers')} AS failing_pct,
+       unanswered, {_pct('unanswered', 'offers')} AS unanswered_pct,
+       {_pct('unanswered', 'failing')} AS unanswered_of_failing_pct,
+       unanswered_metered, {_pct('unanswered_metered', 'offers')} AS unanswered_metered_pct
+FROM daily
+"""
