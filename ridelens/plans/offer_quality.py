@@ -47,8 +47,13 @@ DEFAULT_WINDOW = OfferWindow()
 
 def counted_events(t: Tables, w: OfferWindow = DEFAULT_WINDOW) -> DataFrame:
     """Dispatch events of a listed type inside the window, with their type description."""
+    return select_counted(t.dispatch_events, t, w)
+
+
+def select_counted(events: DataFrame, t: Tables, w: OfferWindow = DEFAULT_WINDOW) -> DataFrame:
+    """The events of ``events`` (the dispatch log or a batch of it) that the window counts, with descriptions."""
     start, end = report_window(w.as_of, w.days, w.floor)
-    events = t.dispatch_events.where(
+    events = events.where(
         F.col("dispatch_event_type_id").isin(list(w.event_type_ids))
         & (F.col("event_at_local") >= ntz(start))
         & (F.col("event_at_local") < ntz(end))
@@ -213,7 +218,8 @@ def matched_driver_lists(t: Tables, rows: DataFrame, fleet_id: int) -> DataFrame
     )
 
 
-def _quality_counts(per_offer: DataFrame, keys: list) -> DataFrame:
+def quality_counts(per_offer: DataFrame, keys: list) -> DataFrame:
+    """Offers, failing, unanswered and unanswered-but-metered counts per ``keys``."""
     failing = F.col("protocol_ok") == 0
     unanswered = F.col("unanswered") == 1
     return per_offer.groupBy(*keys).agg(
@@ -224,7 +230,8 @@ def _quality_counts(per_offer: DataFrame, keys: list) -> DataFrame:
     )
 
 
-def _quality_report(counts: DataFrame, keys: list[str]) -> DataFrame:
+def quality_report(counts: DataFrame, keys: list[str]) -> DataFrame:
+    """The report columns: weekday of ``local_date``, counts and their percent texts."""
     return counts.select(
         *keys,
         weekday_name("local_date").alias("weekday"),
@@ -254,7 +261,7 @@ def daily_offer_quality(t: Tables, w: OfferWindow = DEFAULT_WINDOW) -> DataFrame
     per_offer = with_local_creation(offer_event_aggregates(t, w), w.zone).withColumn(
         "local_date", F.col("created_date_local")
     )
-    return _quality_report(_quality_counts(per_offer, ["local_date"]), ["local_date"])
+    return quality_report(quality_counts(per_offer, ["local_date"]), ["local_date"])
 
 
 def offer_protocol_check(t: Tables, w: OfferWindow = DEFAULT_WINDOW) -> DataFrame:
@@ -410,13 +417,13 @@ def daily_offer_quality_by_provider(t: Tables, w: OfferWindow = DEFAULT_WINDOW)
     per_offer = join_dimension(offer_event_aggregates(t, w_all), zones, "provider_id", "left")
     per_offer = per_offer.withColumn("local_date", F.to_date(to_local("offer_created_at", F.col("zone"))))
     keys = ["provider_id", "local_date"]
-    return _quality_report(_quality_counts(per_offer, keys), keys)
+    return quality_report(quality_counts(per_offer, keys), keys)
 
 
 def hourly_offer_quality(t: Tables, w: OfferWindow = DEFAULT_WINDOW) -> DataFrame:
     """Offer-quality counts and shares by local hour of offer creation over the whole window."""
     per_offer = with_local_creation(offer_event_aggregates(t, w), w.zone).withColumn("hour", F.col("created_hour_local"))
-    counts = _quality_counts(per_offer, ["hour"])
+    counts = quality_counts(per_offer, ["hour"])
     return counts.select(
         "hour",
         "offers",
@@ -514,7 +521,7 @@ def daily_offer_quality_range(t: Tables, first: dt.date, last: dt.date, w: Offer
     per_offer = with_local_creation(aggregate_offer_events(rows, ("as_of",)), w.zone)
     per_offer = per_offer.withColumn("local_date", F.col("created_date_local"))
     keys = ["as_of", "local_date"]
-    return _quality_report(_quality_counts(per_offer, keys), keys)
+    return quality_report(quality_counts(per_offer, keys), keys)
 
 
 def _finished_as_of(spark: SparkSession, output: str) -> set[dt.date]:

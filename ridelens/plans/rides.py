@@ -60,7 +60,12 @@ def ride_log_summary(t: Tables, rides: DataFrame | None = None) -> DataFrame:
 
     ``assigned_count`` counts distinct assignment ids; the times skip NULLs.
     """
-    events = t.ride_events.where(F.col("name").isin(ASSIGNED, RIDER_CANCEL)).select("ride_id", "id", "name", "event_at")
+    return summarize_ride_log(t.ride_events, rides)
+
+
+def summarize_ride_log(ride_events: DataFrame, rides: DataFrame | None = None) -> DataFrame:
+    """:func:`ride_log_summary` over any frame of ride-log rows (``id, ride_id, name, event_at``)."""
+    events = ride_events.where(F.col("name").isin(ASSIGNED, RIDER_CANCEL)).select("ride_id", "id", "name", "event_at")
     if rides is not None:
         events = events.join(rides.select("ride_id"), "ride_id", "left_semi")
     events = events.distinct()
@@ -92,8 +97,11 @@ def immediate_rides(t: Tables, c: RideCohort = DEFAULT_RIDES) -> DataFrame:
 def ride_facts(t: Tables, c: RideCohort = DEFAULT_RIDES) -> DataFrame:
     """Per immediate ride: dispatch mode, offer count, assignment count and seconds to rider cancel."""
     rides = immediate_rides(t, c)
-    counts = ride_offer_counts(t, rides)
-    log = ride_log_summary(t, rides)
+    return assemble_ride_facts(rides, ride_offer_counts(t, rides), ride_log_summary(t, rides))
+
+
+def assemble_ride_facts(rides: DataFrame, counts: DataFrame, log: DataFrame) -> DataFrame:
+    """Joins per-ride offer counts and ride-log summaries onto selected rides as the ride-facts columns."""
     out = rides.join(counts, "ride_id", "left").join(log, "ride_id", "left")
     return out.select(
         "ride_id",
