@@ -277,3 +277,24 @@ def driver_offer_stats_job(spark: SparkSession, root: str) -> DataFrame:
 
 def offer_acceptance_by_provider_day_job(spark: SparkSession, root: str) -> DataFrame:
     return offer_acceptance_by_provider_day(Tables(spark, root))
+
+
+def import_source_tables_job(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
+    """Copies the dispatch and ride tables into columnar files and lists each copy with its row count.
+
+    The source here is the stored extract under ``root``; against the live
+    database the same copy runs through :func:`ridelens.sources.jdbc.import_from_database`.
+    """
+    from ridelens.sources.jdbc import import_tables
+    from ridelens.sources.tables import read_table, run_dir
+
+    target = output or run_dir(spark, "import_source_tables")
+    paths = import_tables(lambda name: read_table(spark, root, name), target)
+    parts = [
+        spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table"), "rows")
+        for name, path in paths.items()
+    ]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    return out

@@ -136,3 +136,16 @@ SELECT provider_id, CAST(created_at AS DATE) AS created_date, CAST(count(*) AS B
 FROM ride_offers
 GROUP BY 1, 2
 """
+
+IMPORT_SOURCE_TABLES_SQL = """
+SELECT 'rides' AS "table", CAST(count(*) AS BIGINT) AS "rows" FROM rides
+UNION ALL SELECT 'ride_offers', count(*) FROM ride_offers
+UNION ALL SELECT 'ride_offer_strategies', count(*) FROM ride_offer_strategies
+UNION ALL SELECT 'dispatch_events', count(*) FROM dispatch_events
+UNION ALL SELECT 'ride_events', count(*) FROM ride_events
+UNION ALL SELECT 'providers', count(*) FROM providers
+UNION ALL SELECT 'time_zones', count(*) FROM time_zones
+UNION ALL SELECT 'drivers', count(*) FROM drivers
+UNION ALL SELECT 'drivers_fleets', count(*) FROM drivers_fleets
+UNION ALL SELECT 'dispatch_event_types', count(*) FROM dispatch_event_types
+"""
