@@ -2,20 +2,34 @@
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Largest dimension, in rows, that is shipped whole to every executor.
 DEFAULT_BROADCAST_ROWS = 200_000
+# How long a size check of the same plan is trusted before it is counted again.
+SIZE_CHECK_SECONDS = 600.0
+
+_checked: dict[tuple[str, int, int], tuple[float, bool]] = {}
 
 
 def fits_broadcast(dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
     """True when ``dim`` has at most ``max_rows`` rows.
 
     Counts at most ``max_rows + 1`` rows, so the check stays cheap even when the
-    side turns out to be large.
+    side turns out to be large. The answer for the same plan is reused within a
+    session for ``SIZE_CHECK_SECONDS``, after which the plan is counted again.
     """
-    return dim.limit(max_rows + 1).count() <= max_rows
+    key = (dim.sparkSession.sparkContext.applicationId, dim.semanticHash(), max_rows)
+    now = time.monotonic()
+    seen = _checked.get(key)
+    if seen is not None and now - seen[0] < SIZE_CHECK_SECONDS:
+        return seen[1]
+    fits = dim.limit(max_rows + 1).count() <= max_rows
+    _checked[key] = (now, fits)
+    return fits
 
 
 def join_dimension(

@@ -83,7 +83,17 @@ def offer_event_rows(t: Tables, w: OfferWindow = DEFAULT_WINDOW) -> DataFrame:
     ``(ride_offer_id, id)`` pairs inside the offer-id partitioning leaves each
     event once without another shuffle.
     """
-    events = counted_events(t, w).repartition("ride_offer_id").dropDuplicates(["ride_offer_id", "id"])
+    start, end = report_window(w.as_of, w.days, w.floor)
+    events = t.dispatch_events.where(
+        F.col("dispatch_event_type_id").isin(list(w.event_type_ids))
+        & (F.col("event_at_local") >= ntz(start))
+        & (F.col("event_at_local") < ntz(end))
+    )
+    # Copies are dropped before the description is attached, so reports that
+    # read only counts deduplicate on fixed-width columns with a hash aggregate.
+    events = events.repartition("ride_offer_id").dropDuplicates(["ride_offer_id", "id"])
+    types = t.dispatch_event_types.select(F.col("id").alias("dispatch_event_type_id"), "description")
+    events = join_dimension(events, types, "dispatch_event_type_id", "left")
     return events.join(window_offers(t, w), F.col("ride_offer_id") == F.col("offer_id"), "inner")
 
 

@@ -8,7 +8,9 @@ from ridelens.plans import logs as r
 from ridelens.plans import logs_sql as sql
 from ridelens.sources.tables import Tables
 
-NAMES = sorted(n[:-4].lower() for n in dir(sql) if n.endswith("_SQL"))
+# The import job is checked in test_import, through its written copy.
+# The import job is checked in test_import, through its written copy.
+NAMES = sorted(n[:-4].lower() for n in dir(sql) if n.endswith("_SQL") and n != "IMPORT_SOURCE_TABLES_SQL")
 
 
 @pytest.mark.parametrize("name", NAMES)

@@ -9,7 +9,8 @@ from ridelens.plans import offer_quality as oq
 from ridelens.plans import offer_quality_sql as sql
 from ridelens.sources.tables import Tables
 
-NAMES = sorted(n[:-4].lower() for n in dir(sql) if n.endswith("_SQL"))
+# The backfill writes a table per as-of date and is checked in test_backfill.
+NAMES = sorted(n[:-4].lower() for n in dir(sql) if n.endswith("_SQL") and n != "DAILY_OFFER_QUALITY_BACKFILL_SQL")
 
 
 @pytest.mark.parametrize("name", NAMES)
