@@ -18,17 +18,19 @@ def write_table(
     df: DataFrame,
     path: str,
     partition_by: Sequence[str] | None = None,
-    mode: str = "overwrite",
     replace_partitions: bool = False,
 ) -> None:
     """Write ``df`` as Parquet at ``path``.
 
-    With ``replace_partitions`` only the partitions present in ``df`` are
-    replaced, which makes re-running a batch or a date idempotent.
+    A plain write refuses to touch an existing table, so nothing already stored
+    at a caller's path is ever deleted. With ``replace_partitions`` the table is
+    one this library maintains incrementally: only the partitions present in
+    ``df`` are replaced, which makes re-running a batch or a date idempotent.
     """
-    writer = df.write.mode(mode)
     if replace_partitions:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
+        writer = df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    else:
+        writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
