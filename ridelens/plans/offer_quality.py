@@ -34,7 +34,7 @@ from ridelens.plans.params import (
     RIDER_CANCEL,
     OfferWindow,
 )
-from ridelens.sources.sinks import store_table, write_table
+from ridelens.sources.sinks import materialize, store_table, write_table
 from ridelens.sources.tables import Tables, run_dir
 
 DEFAULT_WINDOW = OfferWindow()
@@ -129,6 +129,8 @@ def aggregate_offer_events(rows: DataFrame, keys: tuple[str, ...] = ()) -> DataF
         distinct_list(F.when(is_offer, F.col("id"))).alias("offer_event_ids"),
         F.size(F.collect_set("driver_id")).cast("long").alias("driver_count"),
         distinct_list("driver_id").alias("event_driver_codes"),
+        F.collect_set("driver_id").alias("driver_codes"),
+        F.collect_set(F.when(F.col("driver_id").isNotNull(), F.struct("fleet_id", "driver_id"))).alias("fleet_codes"),
         distinct_list("driver_name").alias("event_driver_names"),
         F.size(F.collect_set("driver_name")).cast("long").alias("driver_name_count"),
         distinct_list("provider_ride_id").alias("provider_ride_ids"),
@@ -211,11 +213,12 @@ def with_ride_outcomes(per_offer_with_ride: DataFrame, t: Tables) -> DataFrame:
     )
 
 
-def matched_driver_lists(t: Tables, rows: DataFrame, fleet_id: int) -> DataFrame:
-    """Per offer: lists over the driver profiles its counted events' codes resolve to in one fleet."""
-    codes = rows.select(F.col("ride_offer_id").alias("offer_id"), F.col("driver_id").alias("driver_code")).where(
-        F.col("driver_code").isNotNull()
-    ).distinct()
+def matched_driver_lists(t: Tables, per_offer: DataFrame, fleet_id: int) -> DataFrame:
+    """Per offer: lists over the driver profiles its counted events' codes resolve to in one fleet.
+
+    ``per_offer`` carries each offer's set of driver codes (``driver_codes``).
+    """
+    codes = per_offer.select("offer_id", F.explode("driver_codes").alias("driver_code"))
     members = t.drivers_fleets.where(F.col("fleet_id") == F.lit(fleet_id)).select(
         "driver_code", F.col("driver_id").alias("user_id")
     )
@@ -317,8 +320,8 @@ def offer_event_summary(t: Tables, w: OfferWindow = DEFAULT_WINDOW) -> DataFrame
 def offer_driver_identity(t: Tables, w: OfferWindow = DEFAULT_WINDOW) -> DataFrame:
     """Per offer: the dispatch log's driver codes resolved to profiles in one fleet,
     and whether the dispatch driver names equal the ride's driver name."""
-    per_offer = with_ride(offer_event_aggregates(t, w), t)
-    lists = matched_driver_lists(t, offer_event_rows(t, w), w.fleet_id)
+    per_offer = materialize(with_ride(offer_event_aggregates(t, w), t))
+    lists = matched_driver_lists(t, per_offer, w.fleet_id)
     out = per_offer.join(lists, "offer_id", "left")
     return out.select(
         "offer_id",
@@ -338,7 +341,7 @@ def offer_driver_identity(t: Tables, w: OfferWindow = DEFAULT_WINDOW) -> DataFra
 
 def offer_ride_outcomes(t: Tables, w: OfferWindow = DEFAULT_WINDOW) -> DataFrame:
     """Per offer: whether it was accepted and how its ride ended."""
-    per_offer = with_ride_outcomes(with_ride(offer_event_aggregates(t, w), t), t)
+    per_offer = with_ride_outcomes(materialize(with_ride(offer_event_aggregates(t, w), t)), t)
     return per_offer.select(
         "offer_id",
         "ride_id",
@@ -357,8 +360,9 @@ def offer_ride_outcomes(t: Tables, w: OfferWindow = DEFAULT_WINDOW) -> DataFrame
 
 def offer_facts(t: Tables, w: OfferWindow = DEFAULT_WINDOW) -> DataFrame:
     """The whole per-offer table: event summary, protocol check, driver identity and ride outcomes."""
-    per_offer = with_ride_outcomes(with_ride(with_local_creation(offer_event_aggregates(t, w), w.zone), t), t)
-    lists = matched_driver_lists(t, offer_event_rows(t, w), w.fleet_id)
+    base = materialize(with_ride(with_local_creation(offer_event_aggregates(t, w), w.zone), t))
+    per_offer = with_ride_outcomes(base, t)
+    lists = matched_driver_lists(t, base, w.fleet_id)
     out = per_offer.join(lists, "offer_id", "left")
     return out.select(
         "ride_id",
@@ -447,7 +451,8 @@ def hourly_offer_quality(t: Tables, w: OfferWindow = DEFAULT_WINDOW) -> DataFram
 
 def daily_offer_outcomes(t: Tables, w: OfferWindow = DEFAULT_WINDOW) -> DataFrame:
     """Per local creation date: offers, accepted, and how their rides ended (counted per offer)."""
-    per_offer = with_ride_outcomes(with_ride(with_local_creation(offer_event_aggregates(t, w), w.zone), t), t)
+    base = materialize(with_ride(with_local_creation(offer_event_aggregates(t, w), w.zone), t))
+    per_offer = with_ride_outcomes(base, t)
     return per_offer.groupBy(F.col("created_date_local").alias("local_date")).agg(
         F.count(F.lit(1)).alias("offers"),
         F.count(F.when(F.col("offer_accepted") == 1, 1)).alias("accepted"),
@@ -474,15 +479,13 @@ def unanswered_offers(t: Tables, w: OfferWindow = DEFAULT_WINDOW) -> DataFrame:
 def protocol_failures_by_driver(t: Tables, w: OfferWindow = DEFAULT_WINDOW) -> DataFrame:
     """Per fleet driver code: offers it handled, and how many failed the check or went unanswered.
 
-    An offer counts for every code among its counted events.
+    An offer counts for every (fleet, code) pair among its counted events.
     """
-    rows = offer_event_rows(t, w)
-    pairs = rows.where(F.col("driver_id").isNotNull()).select(
-        F.col("ride_offer_id").alias("offer_id"), "fleet_id", "driver_id"
-    ).distinct()
-    verdicts = offer_event_aggregates(t, w).select("offer_id", "protocol_ok", "unanswered")
-    joined = pairs.join(verdicts, "offer_id", "inner")
-    counts = joined.groupBy("fleet_id", "driver_id").agg(
+    per_offer = offer_event_aggregates(t, w)
+    pairs = per_offer.select("protocol_ok", "unanswered", F.explode("fleet_codes").alias("code")).select(
+        "code.fleet_id", "code.driver_id", "protocol_ok", "unanswered"
+    )
+    counts = pairs.groupBy("fleet_id", "driver_id").agg(
         F.count(F.lit(1)).alias("offers"),
         F.count(F.when(F.col("protocol_ok") == 0, 1)).alias("failing"),
         F.count(F.when(F.col("unanswered") == 1, 1)).alias("unanswered"),

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ridelens.sources.tables import run_dir
+from ridelens.sources.tables import run_dir, shared_dir
 
 
 def write_table(
@@ -47,3 +47,14 @@ def store_table(
     target = path or run_dir(spark, job)
     write_table(df, target, partition_by)
     return spark.read.parquet(target)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Computes ``df`` once into the cluster's shared checkpoint folder and returns a frame over the result.
+
+    Used where one intermediate feeds several branches of a plan: the inputs
+    are scanned once, and the lineage is cut, so a lost executor recomputes
+    from the checkpoint rather than from the raw logs.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
