@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelens.functions.text import share
-from ridelens.functions.time import exact_seconds_between, seconds_between, to_local
+from ridelens.functions.time import exact_seconds_between, seconds_between, to_local, valid_zone_name
 from ridelens.operators.joins import join_dimension
 from ridelens.plans.dimensions import provider_zones
 from ridelens.plans.params import (
@@ -226,6 +226,36 @@ def offer_acceptance_by_provider_day(t: Tables) -> DataFrame:
     )
 
 
+def provider_zone_coverage(t: Tables) -> DataFrame:
+    """Per provider seen in the providers, offers or rides tables: its zone's state and how many offers
+    and rides the local-clock reports drop for it.
+
+    ``zone_state`` is ``valid``, ``no_zone_id``, ``unknown_zone_id`` (no zone row), ``invalid_name`` (the
+    row's name is NULL or not a zone id) or ``unknown_provider``.
+    """
+    zones = t.time_zones.select(F.col("id").alias("time_zone_id"), F.col("name").alias("zone_name"), F.lit(1).alias("_zone_row"))
+    providers = t.providers.select(F.col("id").alias("provider_id"), F.col("name").alias("provider_name"), "time_zone_id")
+    known = join_dimension(providers, zones, "time_zone_id", "left").withColumn("_provider_row", F.lit(1))
+    offers = t.ride_offers.groupBy("provider_id").agg(F.count(F.lit(1)).alias("offers"))
+    rides = t.rides.groupBy("provider_id").agg(F.count(F.lit(1)).alias("rides"))
+    out = known.join(offers, "provider_id", "full").join(rides, "provider_id", "full")
+    state = (
+        F.when(F.col("_provider_row").isNull(), "unknown_provider")
+        .when(F.col("time_zone_id").isNull(), "no_zone_id")
+        .when(F.col("_zone_row").isNull(), "unknown_zone_id")
+        .when(~valid_zone_name("zone_name"), "invalid_name")
+        .otherwise("valid")
+    )
+    return out.select(
+        "provider_id",
+        "provider_name",
+        "zone_name",
+        state.alias("zone_state"),
+        F.coalesce("offers", F.lit(0)).alias("offers"),
+        F.coalesce("rides", F.lit(0)).alias("rides"),
+    )
+
+
 # --------------------------------------------------------------------------
 # Entry points of (spark, root)
 # --------------------------------------------------------------------------
@@ -298,3 +328,7 @@ def import_source_tables_job(spark: SparkSession, root: str, output: str | None
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+def provider_zone_coverage_job(spark: SparkSession, root: str) -> DataFrame:
+    return provider_zone_coverage(Tables(spark, root))

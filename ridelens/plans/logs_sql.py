@@ -149,3 +149,22 @@ UNION ALL SELECT 'drivers', count(*) FROM drivers
 UNION ALL SELECT 'drivers_fleets', count(*) FROM drivers_fleets
 UNION ALL SELECT 'dispatch_event_types', count(*) FROM dispatch_event_types
 """
+
+PROVIDER_ZONE_COVERAGE_SQL = """
+WITH ids AS (
+    SELECT id AS provider_id FROM providers
+    UNION SELECT provider_id FROM ride_offers
+    UNION SELECT provider_id FROM rides
+)
+SELECT i.provider_id, p.name AS provider_name, z.name AS zone_name,
+       CASE WHEN p.id IS NULL THEN 'unknown_provider'
+            WHEN p.time_zone_id IS NULL THEN 'no_zone_id'
+            WHEN z.id IS NULL THEN 'unknown_zone_id'
+            WHEN z.name IS NULL OR z.name NOT IN (SELECT name FROM pg_timezone_names()) THEN 'invalid_name'
+            ELSE 'valid' END AS zone_state,
+       CAST((SELECT count(*) FROM ride_offers o WHERE o.provider_id = i.provider_id) AS BIGINT) AS offers,
+       CAST((SELECT count(*) FROM rides r WHERE r.provider_id = i.provider_id) AS BIGINT) AS rides
+FROM ids i
+LEFT JOIN providers p ON p.id = i.provider_id
+LEFT JOIN time_zones z ON z.id = p.time_zone_id
+"""
