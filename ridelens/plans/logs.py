@@ -3,9 +3,9 @@
 The dispatch and ride logs arrive with repeated rows (identical copies of an
 event). Jobs that group by a coarse key such as a fleet and day first keep one
 copy per event id, shuffling by id so that no fleet or day lands in one task,
-and then aggregate with map-side partial aggregation. Ingestion shuffles once
-by (event date, id bucket): that both drops copies and lays out the files so
-each date is written by a bounded number of tasks.
+and then aggregate with map-side partial aggregation. Ingestion writes its
+date partitions through a rebalance on the date, so adaptive execution splits
+a busy date over several tasks and packs quiet dates together.
 """
 
 from __future__ import annotations
@@ -29,8 +29,6 @@ from ridelens.sources.tables import Tables
 
 # A dispatch event is late when it reached the log more than this many seconds after it happened.
 LATE_AFTER_SECONDS = 300
-# Files written per event date by the ingestion jobs.
-FILES_PER_DATE = 8
 
 
 def _types(t: Tables) -> DataFrame:
@@ -47,23 +45,17 @@ def one_copy_per_event(events: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------
 
 
-def _dedupe_by_date(events: DataFrame, files_per_date: int) -> DataFrame:
-    bucket = F.pmod(F.xxhash64("id"), F.lit(files_per_date))
-    spread = events.withColumn("_bucket", bucket).repartition("event_date", "_bucket")
-    return spread.dropDuplicates(["event_date", "_bucket", "id"]).drop("_bucket")
-
-
-def ingest_dispatch_events(t: Tables, files_per_date: int = FILES_PER_DATE) -> DataFrame:
+def ingest_dispatch_events(t: Tables) -> DataFrame:
     """The dispatch log with one row per event id, its type description and its local event date."""
-    events = t.dispatch_events.withColumn("event_date", F.to_date("event_at_local"))
-    clean = join_dimension(_dedupe_by_date(events, files_per_date), _types(t), "dispatch_event_type_id", "left")
+    events = one_copy_per_event(t.dispatch_events).withColumn("event_date", F.to_date("event_at_local"))
+    clean = join_dimension(events, _types(t), "dispatch_event_type_id", "left")
     return clean.select(*DISPATCH_EVENTS.fieldNames(), "description", "event_date")
 
 
-def ingest_ride_events(t: Tables, files_per_date: int = FILES_PER_DATE) -> DataFrame:
+def ingest_ride_events(t: Tables) -> DataFrame:
     """The ride log with one row per event id and its UTC event date (NULL without a time)."""
-    events = t.ride_events.withColumn("event_date", F.to_date("event_at"))
-    return _dedupe_by_date(events, files_per_date).select("id", "ride_id", "name", "event_at", "event_date")
+    events = one_copy_per_event(t.ride_events).withColumn("event_date", F.to_date("event_at"))
+    return events.select("id", "ride_id", "name", "event_at", "event_date")
 
 
 # --------------------------------------------------------------------------

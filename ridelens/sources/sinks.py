@@ -43,8 +43,15 @@ def store_table(
     path: str | None = None,
     partition_by: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Write ``df`` to ``path`` (a fresh folder under the shared folder when None) and read it back."""
+    """Write ``df`` to ``path`` (a fresh folder under the shared folder when None) and read it back.
+
+    A partitioned table is written through a rebalance on its partition
+    columns: adaptive execution then splits a large partition value over
+    several tasks and packs small ones together, so file sizes follow the data.
+    """
     target = path or run_dir(spark, job)
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     write_table(df, target, partition_by)
     return spark.read.parquet(target)
 
