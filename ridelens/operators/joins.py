@@ -47,3 +47,17 @@ def join_dimension(
     """
     side = F.broadcast(dim) if fits_broadcast(dim, max_rows) else dim
     return fact.join(side, on, how)
+
+
+def left_join_nullable(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """Left join on a key that may be NULL, without sending every NULL-key row to one task.
+
+    Rows with a NULL key can match nothing; they bypass the join and get NULL
+    right-hand columns, so only matchable rows are shuffled by the key.
+    """
+    extra = [c for c in right.columns if c != key]
+    matchable = left.where(F.col(key).isNotNull()).join(right, key, "left")
+    unmatched = left.where(F.col(key).isNull())
+    for name in extra:
+        unmatched = unmatched.withColumn(name, F.lit(None).cast(right.schema[name].dataType))
+    return matchable.unionByName(unmatched)

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ridelens.functions.text import distinct_list, indicator, percent_label, share
 from ridelens.functions.time import ntz, report_window, timestamp_text, to_local, weekday_name
-from ridelens.operators.joins import join_dimension
+from ridelens.operators.joins import join_dimension, left_join_nullable
 from ridelens.plans.dimensions import provider_zones
 from ridelens.plans.params import (
     ACCEPT_EVENT,
@@ -167,7 +167,8 @@ def with_ride(per_offer: DataFrame, t: Tables) -> DataFrame:
         F.col("driver_name").alias("ride_driver_name"),
         F.col("ride_status_code").alias("ride_status"),
     )
-    return per_offer.join(strategies, "ride_offer_strategy_id", "left").join(rides, "ride_id", "left")
+    with_strategy = left_join_nullable(per_offer, strategies, "ride_offer_strategy_id")
+    return left_join_nullable(with_strategy, rides, "ride_id")
 
 
 def ride_event_flags(t: Tables, rides: DataFrame) -> DataFrame:
@@ -294,7 +295,7 @@ def offer_protocol_check(t: Tables, w: OfferWindow = DEFAULT_WINDOW) -> DataFram
 def offer_event_summary(t: Tables, w: OfferWindow = DEFAULT_WINDOW) -> DataFrame:
     """Per offer: local creation time and what its counted dispatch events were."""
     strategies = t.ride_offer_strategies.select(F.col("id").alias("ride_offer_strategy_id"), "ride_id")
-    per_offer = with_local_creation(offer_event_aggregates(t, w), w.zone).join(strategies, "ride_offer_strategy_id", "left")
+    per_offer = left_join_nullable(with_local_creation(offer_event_aggregates(t, w), w.zone), strategies, "ride_offer_strategy_id")
     return per_offer.select(
         "offer_id",
         "ride_id",

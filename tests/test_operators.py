@@ -105,3 +105,13 @@ def test_weekday_of_null_is_null(spark):
     df = spark.createDataFrame([(dt.date(2024, 3, 10),), (None,)], "d date")
     assert [r.w for r in df.select(weekday_name("d").alias("w")).collect()] == ["Sunday", None]
     assert F is not None
+
+
+def test_left_join_on_nullable_key_equals_plain_left_join(spark):
+    from ridelens.operators.joins import left_join_nullable
+
+    left = spark.createDataFrame([(1, 10), (2, None), (3, 30), (4, None), (5, 99)], "id int, k int")
+    right = spark.createDataFrame([(10, "a"), (30, "c"), (30, "c2")], "k int, v string")
+    got = sorted(map(tuple, left_join_nullable(left, right, "k").select("id", "k", "v").collect()), key=str)
+    expected = sorted(map(tuple, left.join(right, "k", "left").select("id", "k", "v").collect()), key=str)
+    assert got == expected
