@@ -17,11 +17,13 @@ from ridelens.functions.text import share
 from ridelens.functions.time import exact_seconds_between, seconds_between, to_local, valid_zone_name
 from ridelens.operators.joins import join_dimension
 from ridelens.plans.dimensions import provider_zones
+from ridelens.operators.distributions import quantile_summary
 from ridelens.plans.params import (
     ACCEPT_EVENT,
     AUTO_REJECT_EVENT,
     MANUAL_REJECT_EVENT,
     OFFER_EVENT,
+    RESPONSE_EVENTS,
 )
 from ridelens.sources.schemas import DISPATCH_EVENTS
 from ridelens.sources.sinks import store_table
@@ -218,6 +220,34 @@ def offer_acceptance_by_provider_day(t: Tables) -> DataFrame:
     )
 
 
+def dispatch_response_latency(t: Tables) -> DataFrame:
+    """Per fleet driver code: how long its drivers take to answer an offer, as the dispatch log itself records it.
+
+    For each offer with exactly one offer event (by distinct id), a driver code
+    on that event and at least one response event: signed whole seconds from
+    the offer event to the earliest response event. Per (fleet_id, driver_id)
+    of the offer event: offers, and the median and p90 of those seconds.
+    """
+    events = t.dispatch_events.select("id", "ride_offer_id", "dispatch_event_type_id", "fleet_id", "driver_id", "event_at_local")
+    events = events.repartition("ride_offer_id").dropDuplicates(["ride_offer_id", "id"])
+    events = join_dimension(events, _types(t), "dispatch_event_type_id", "left")
+    is_offer = F.col("description") == OFFER_EVENT
+    is_response = F.col("description").isin(list(RESPONSE_EVENTS))
+    per_offer = events.groupBy("ride_offer_id").agg(
+        F.count(F.when(is_offer, F.col("id"))).alias("offer_events"),
+        F.max(F.when(is_offer, F.col("event_at_local"))).alias("offer_at"),
+        F.max(F.when(is_offer, F.col("fleet_id"))).alias("fleet_id"),
+        F.max(F.when(is_offer, F.col("driver_id"))).alias("driver_id"),
+        F.min(F.when(is_response, F.col("event_at_local"))).alias("first_response_at"),
+    )
+    answered = per_offer.where(
+        (F.col("offer_events") == 1) & F.col("driver_id").isNotNull() & F.col("first_response_at").isNotNull()
+    ).withColumn("seconds", seconds_between("offer_at", "first_response_at"))
+    return quantile_summary(
+        answered, "seconds", {"median_seconds": 0.5, "p90_seconds": 0.9}, by=["fleet_id", "driver_id"], count_name="offers"
+    )
+
+
 def provider_zone_coverage(t: Tables) -> DataFrame:
     """Per provider seen in the providers, offers or rides tables: its zone's state and how many offers
     and rides the local-clock reports drop for it.
@@ -324,3 +354,7 @@ def import_source_tables_job(spark: SparkSession, root: str, output: str | None
 
 def provider_zone_coverage_job(spark: SparkSession, root: str) -> DataFrame:
     return provider_zone_coverage(Tables(spark, root))
+
+
+def dispatch_response_latency_job(spark: SparkSession, root: str) -> DataFrame:
+    return dispatch_response_latency(Tables(spark, root))

@@ -168,3 +168,30 @@ FROM ids i
 LEFT JOIN providers p ON p.id = i.provider_id
 LEFT JOIN time_zones z ON z.id = p.time_zone_id
 """
+
+DISPATCH_RESPONSE_LATENCY_SQL = """
+WITH events AS (
+    SELECT DISTINCT e.id, e.ride_offer_id, e.fleet_id, e.driver_id, e.event_at_local, t.description
+    FROM dispatch_events e LEFT JOIN dispatch_event_types t ON t.id = e.dispatch_event_type_id
+),
+offer_events AS (
+    SELECT ride_offer_id, count(*) AS n, max(event_at_local) AS offer_at, max(fleet_id) AS fleet_id,
+           max(driver_id) AS driver_id
+    FROM events WHERE description = 'Ride Offer'
+    GROUP BY ride_offer_id
+),
+responses AS (
+    SELECT ride_offer_id, min(event_at_local) AS first_response_at
+    FROM events WHERE description IN ('Accept', 'Ride Manual Reject', 'Ride Auto-Reject')
+    GROUP BY ride_offer_id
+),
+answered AS (
+    SELECT o.fleet_id, o.driver_id, CAST(trunc(epoch(r.first_response_at - o.offer_at)) AS BIGINT) AS seconds
+    FROM offer_events o JOIN responses r ON r.ride_offer_id = o.ride_offer_id
+    WHERE o.n = 1 AND o.driver_id IS NOT NULL
+)
+SELECT fleet_id, driver_id, CAST(count(*) AS BIGINT) AS offers,
+       quantile_cont(seconds, 0.5) AS median_seconds, quantile_cont(seconds, 0.9) AS p90_seconds
+FROM answered
+GROUP BY fleet_id, driver_id
+"""

@@ -28,17 +28,17 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def read_table_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read one table as a file stream.
 
-    Files of the table that land under ``root`` are picked up in arrival order;
-    a folder ``<name>.parquet`` is streamed whole, a single file through a glob
-    filter on its parent folder.
+    Files that land in the table's folder ``<root>/<name>.parquet`` are picked
+    up in arrival order. A table stored as one local file is streamed through
+    a glob filter on its parent folder.
     """
     path = table_path(root, name)
     reader = spark.readStream.schema(TABLE_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    if os.path.isdir(path):
-        return reader.parquet(path)
-    return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
+    if os.path.isfile(path):
+        return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
+    return reader.parquet(path)
 
 
 class Tables:
