@@ -4,7 +4,9 @@ bin edges, Gaussian kernel densities and least-squares lines.
 Each operator takes a DataFrame, a value column and optional group keys and
 returns a DataFrame of numbers; nothing is collected to the driver. Per-group
 parameters (bin edges, bandwidths, grids) are computed as columns of a small
-per-group table and joined back, so any number of groups is served by one plan.
+per-group table, materialized once, counted, and broadcast back to the values,
+so any number of groups is served by one plan and a group never lands in a
+single task because of a join on its key.
 """
 
 from __future__ import annotations
@@ -16,6 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ridelens.operators.joins import join_dimension
+from ridelens.sources.sinks import materialize
 
 # Tolerance that keeps a value lying on a bin's upper edge in that bin, despite
 # rounding in (x - lo) / w for widths such as 0.2 that binary cannot hold exactly.
@@ -137,6 +140,7 @@ def histogram(
         .withColumn("origin", F.when(constant, F.col("vmin")).otherwise(F.col("lo_idx") * F.col("width")))
         .withColumn("is_constant", constant)
     )
+    stats = materialize(stats)
 
     edges = stats.select(*by, "width", "origin", "bins")
     binned = join_dimension(vals, edges, by, "inner").select(
@@ -221,6 +225,7 @@ def kernel_density_fixed(
     params = weighted.groupBy(*by_all).agg(F.sum("c").alias("n")).select(
         *by_all, "n", F.lit(float(bandwidth)).alias("h"), F.lit(float(lo)).alias("grid_lo"), F.lit(float(hi)).alias("grid_hi")
     )
+    params = materialize(params)
     out = _density_on_grid(weighted, params, by_all, points)
     return out.select(*by_user, F.col("point").cast("int").alias("point"), "x", "density")
 
@@ -269,6 +274,7 @@ def kernel_density_auto(
         (F.col("vmin") - F.lit(cut) * F.col("h")).alias("grid_lo"),
         (F.col("vmax") + F.lit(cut) * F.col("h")).alias("grid_hi"),
     )
+    params = materialize(params)
     weighted = vals.groupBy(*by_all, "v").agg(F.count(F.lit(1)).alias("c"))
     out = _density_on_grid(weighted, params, by_all, points)
     return out.select(*by_user, F.col("point").cast("int").alias("point"), "x", "density", F.col("h").alias("bandwidth"))
