@@ -60,12 +60,15 @@ class Tables:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and intermediate tables.
 
-    It is read from ``spark.checkpoint.dir``. Only when the session names none
-    (a local test session) is a folder under the system temporary directory
-    chosen and recorded in the session, so later calls agree.
+    It is read from ``spark.checkpoint.dir``. Only a local session that names
+    none gets a folder under the system temporary directory, recorded in the
+    session so later calls agree; a cluster session without one is an error,
+    because a machine-local folder is not shared between executors.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
         configured = os.path.join(os.environ.get("TMPDIR", "/tmp"), f"ridelens-{uuid.uuid4().hex[:12]}")
         spark.conf.set("spark.checkpoint.dir", configured)
     if spark.sparkContext.getCheckpointDir() is None:

@@ -60,3 +60,18 @@ def test_local_clock_crosses_daylight_saving(spark):
     )
     got = [r.local for r in df.select(to_local(F.col("ts"), "America/Chicago").alias("local")).collect()]
     assert got == [dt.datetime(2024, 3, 10, 1, 59, 59), dt.datetime(2024, 3, 10, 3, 0, 0)]
+
+
+def test_report_ignores_session_zone_and_partitioning(spark, sf001):
+    t = Tables(spark, sf001)
+    before = sorted(map(tuple, oq.daily_offer_quality(t).collect()))
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    parts = spark.conf.get("spark.sql.shuffle.partitions")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        spark.conf.set("spark.sql.shuffle.partitions", "3")
+        after = sorted(map(tuple, oq.daily_offer_quality(t).collect()))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        spark.conf.set("spark.sql.shuffle.partitions", parts)
+    assert before == after
