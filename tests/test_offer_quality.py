@@ -40,14 +40,11 @@ def test_report_counts_are_nested(spark, sf001):
 
 
 def test_percent_labels_round_half_away_from_zero(spark):
-    from pyspark.sql import functions as F
-
     from ridelens.functions.text import percent_label
 
     df = spark.createDataFrame([(1, 8), (23, 160), (0, 5), (1, 0)], "part long, whole long")
     got = [r.p for r in df.select(percent_label("part", "whole").alias("p")).collect()]
     assert got == ["12.50%", "14.38%", "0.00%", None]
-    assert F is not None
 
 
 def test_local_clock_crosses_daylight_saving(spark):

@@ -4,10 +4,8 @@ import datetime as dt
 import math
 
 import numpy as np
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
-from pyspark.sql import functions as F
 
 from ridelens.functions.time import seconds_between, valid_zone_name, weekday_name
 from ridelens.operators.distributions import (
@@ -104,7 +102,6 @@ def test_zone_names(spark):
 def test_weekday_of_null_is_null(spark):
     df = spark.createDataFrame([(dt.date(2024, 3, 10),), (None,)], "d date")
     assert [r.w for r in df.select(weekday_name("d").alias("w")).collect()] == ["Sunday", None]
-    assert F is not None
 
 
 def test_left_join_on_nullable_key_equals_plain_left_join(spark):
