@@ -103,6 +103,17 @@ def round_bin_width(lo: Column, hi: Column, target_bins: Column) -> Column:
     return base * mult
 
 
+def value_counts(df: DataFrame, value: str, by: list[str]) -> DataFrame:
+    """``by..., v, c``: each distinct non-NULL value of a group and how often it occurs, materialized.
+
+    One pass over the input with map-side partial aggregation; every statistic
+    below is then computed from this table, whose size is the number of
+    distinct values (whole seconds, counts), not the number of rows.
+    """
+    vals = df.select(*by, F.col(value).cast("double").alias("v")).where(F.col("v").isNotNull())
+    return materialize(vals.groupBy(*by, "v").agg(F.count(F.lit(1)).alias("c")))
+
+
 def histogram(
     df: DataFrame,
     value: str,
@@ -119,10 +130,10 @@ def histogram(
     ``density = n / (total * width)``.
     """
     by_user = _keys(by)
-    vals = df.select(*by_user, F.col(value).cast("double").alias("v")).where(F.col("v").isNotNull())
-    vals, by = _with_group(vals, by_user)
+    df2, by = _with_group(df, by_user)
+    weighted = value_counts(df2, value, by)
 
-    stats = vals.groupBy(*by).agg(F.count("v").alias("total"), F.min("v").alias("vmin"), F.max("v").alias("vmax"))
+    stats = weighted.groupBy(*by).agg(F.sum("c").alias("total"), F.min("v").alias("vmin"), F.max("v").alias("vmax"))
     if target_bins is None:
         k = sturges_bins(F.col("total"))
     elif isinstance(target_bins, Column):
@@ -140,11 +151,11 @@ def histogram(
         .withColumn("origin", F.when(constant, F.col("vmin")).otherwise(F.col("lo_idx") * F.col("width")))
         .withColumn("is_constant", constant)
     )
-    stats = materialize(stats)
 
     edges = stats.select(*by, "width", "origin", "bins")
-    binned = join_dimension(vals, edges, by, "inner").select(
+    binned = join_dimension(weighted, edges, by, "inner").select(
         *by,
+        "c",
         F.greatest(
             F.lit(1),
             F.least(
@@ -153,7 +164,7 @@ def histogram(
             ),
         ).alias("bin"),
     )
-    counts = binned.groupBy(*by, "bin").agg(F.count(F.lit(1)).alias("n"))
+    counts = binned.groupBy(*by, "bin").agg(F.sum("c").alias("n"))
 
     spine = stats.select(*by, "total", "width", "lo_idx", "origin", "is_constant", F.explode(F.sequence(F.lit(1), F.col("bins"))).alias("bin"))
     out = spine.join(counts, [*by, "bin"], "left").select(
@@ -200,11 +211,6 @@ def _density_on_grid(weighted: DataFrame, params: DataFrame, by: list[str], poin
     return summed.withColumn("density", F.col("_k") / (F.col("n") * F.col("h") * F.lit(math.sqrt(2.0 * math.pi))))
 
 
-def _weighted_values(df: DataFrame, value: str, by: list[str]) -> DataFrame:
-    vals = df.select(*by, F.col(value).cast("double").alias("v")).where(F.col("v").isNotNull())
-    return vals.groupBy(*by, "v").agg(F.count(F.lit(1)).alias("c"))
-
-
 def kernel_density_fixed(
     df: DataFrame,
     value: str,
@@ -221,11 +227,10 @@ def kernel_density_fixed(
     """
     by_user = _keys(by)
     df2, by_all = _with_group(df, by_user)
-    weighted = _weighted_values(df2, value, by_all)
+    weighted = value_counts(df2, value, by_all)
     params = weighted.groupBy(*by_all).agg(F.sum("c").alias("n")).select(
         *by_all, "n", F.lit(float(bandwidth)).alias("h"), F.lit(float(lo)).alias("grid_lo"), F.lit(float(hi)).alias("grid_hi")
     )
-    params = materialize(params)
     out = _density_on_grid(weighted, params, by_all, points)
     return out.select(*by_user, F.col("point").cast("int").alias("point"), "x", "density")
 
@@ -246,14 +251,19 @@ def kernel_density_auto(
     """
     by_user = _keys(by)
     df2, by_all = _with_group(df, by_user)
-    vals = df2.select(*by_all, F.col(value).cast("double").alias("v")).where(F.col("v").isNotNull())
-    stats = vals.groupBy(*by_all).agg(
-        F.count("v").alias("n"),
-        F.stddev_samp("v").alias("sd"),
-        F.percentile("v", [0.25, 0.75]).alias("q"),
+    weighted = value_counts(df2, value, by_all)
+    moments = weighted.groupBy(*by_all).agg(
+        F.sum("c").alias("n"),
+        (F.sum(F.col("c") * F.col("v")) / F.sum("c")).alias("mean"),
+        F.percentile("v", [0.25, 0.75], F.col("c")).alias("q"),
         F.min("v").alias("vmin"),
         F.max("v").alias("vmax"),
     ).where(F.col("n") >= 2)
+    # Two passes over the small value table keep the sample variance exact.
+    spread = weighted.join(moments.select(*by_all, "mean"), by_all, "inner").groupBy(*by_all).agg(
+        F.sum(F.col("c") * F.pow(F.col("v") - F.col("mean"), 2)).alias("ss")
+    )
+    stats = moments.join(spread, by_all, "inner").withColumn("sd", F.sqrt(F.col("ss") / (F.col("n") - 1)))
     lo_scale = F.least(F.col("sd"), (F.col("q")[1] - F.col("q")[0]) / F.lit(1.34))
     fallback = (
         F.when(lo_scale != 0, lo_scale)
@@ -274,8 +284,6 @@ def kernel_density_auto(
         (F.col("vmin") - F.lit(cut) * F.col("h")).alias("grid_lo"),
         (F.col("vmax") + F.lit(cut) * F.col("h")).alias("grid_hi"),
     )
-    params = materialize(params)
-    weighted = vals.groupBy(*by_all, "v").agg(F.count(F.lit(1)).alias("c"))
     out = _density_on_grid(weighted, params, by_all, points)
     return out.select(*by_user, F.col("point").cast("int").alias("point"), "x", "density", F.col("h").alias("bandwidth"))
 
