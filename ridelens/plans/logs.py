@@ -229,7 +229,7 @@ def dispatch_response_latency(t: Tables) -> DataFrame:
     of the offer event: offers, and the median and p90 of those seconds.
     """
     events = t.dispatch_events.select("id", "ride_offer_id", "dispatch_event_type_id", "fleet_id", "driver_id", "event_at_local")
-    events = events.repartition("ride_offer_id").dropDuplicates(["ride_offer_id", "id"])
+    events = events.dropDuplicates(["ride_offer_id", "id"])
     events = join_dimension(events, _types(t), "dispatch_event_type_id", "left")
     is_offer = F.col("description") == OFFER_EVENT
     is_response = F.col("description").isin(list(RESPONSE_EVENTS))

@@ -77,11 +77,12 @@ def window_offers(t: Tables, w: OfferWindow = DEFAULT_WINDOW) -> DataFrame:
 
 
 def offer_event_rows(t: Tables, w: OfferWindow = DEFAULT_WINDOW) -> DataFrame:
-    """One row per (offer, distinct counted event), partitioned by offer id.
+    """One row per (offer, distinct counted event).
 
-    Copies of an event are identical rows, so dropping repeated
-    ``(ride_offer_id, id)`` pairs inside the offer-id partitioning leaves each
-    event once without another shuffle.
+    Copies of an event are identical rows. They are dropped by a partial
+    aggregate inside each scan task before anything is shuffled, so a group of
+    copies, however large, reaches the shuffle as at most one row per task and
+    never piles up in the task that owns its offer id.
     """
     start, end = report_window(w.as_of, w.days, w.floor)
     events = t.dispatch_events.where(
@@ -91,7 +92,7 @@ def offer_event_rows(t: Tables, w: OfferWindow = DEFAULT_WINDOW) -> DataFrame:
     )
     # Copies are dropped before the description is attached, so reports that
     # read only counts deduplicate on fixed-width columns with a hash aggregate.
-    events = events.repartition("ride_offer_id").dropDuplicates(["ride_offer_id", "id"])
+    events = events.dropDuplicates(["ride_offer_id", "id"])
     types = t.dispatch_event_types.select(F.col("id").alias("dispatch_event_type_id"), "description")
     events = join_dimension(events, types, "dispatch_event_type_id", "left")
     return events.join(window_offers(t, w), F.col("ride_offer_id") == F.col("offer_id"), "inner")
@@ -171,17 +172,17 @@ def with_ride(per_offer: DataFrame, t: Tables) -> DataFrame:
     return left_join_nullable(with_strategy, rides, "ride_id")
 
 
-def ride_event_flags(t: Tables, rides: DataFrame) -> DataFrame:
-    """Per ride in ``rides``: which outcome events its ride log holds, by distinct event id.
+def ride_event_flags(t: Tables) -> DataFrame:
+    """Per ride with an outcome event: which outcome events its ride log holds, by distinct event id.
 
-    The ride log has no time limit here, so it is narrowed by event name at the
-    scan and by a semi-join to the rides in question before it is aggregated.
+    The ride log is narrowed by event name at the scan; copies are dropped and
+    each ride's events reduced inside every scan task before the shuffle, so a
+    ride with a very long log reaches the join as one row. Callers narrow the
+    result to their rides by joining on ``ride_id``.
     """
     names = [RIDER_CANCEL, NO_SHOW, RAPID_METER, DIFFERENT_PICKUP]
-    events = t.ride_events.where(F.col("name").isin(names)).select("ride_id", "id", "name")
-    wanted = rides.select("ride_id").where(F.col("ride_id").isNotNull()).distinct()
-    distinct_events = events.join(wanted, "ride_id", "left_semi").distinct()
-    return distinct_events.groupBy("ride_id").agg(
+    events = t.ride_events.where(F.col("name").isin(names)).select("ride_id", "id", "name").distinct()
+    return events.groupBy("ride_id").agg(
         F.max(indicator(F.col("name") == RIDER_CANCEL)).alias("has_cancel_event"),
         F.max(indicator(F.col("name") == NO_SHOW)).alias("has_no_show_event"),
         F.count(F.when(F.col("name") == RAPID_METER, F.col("id"))).alias("rapid_meter_events"),
@@ -191,7 +192,7 @@ def ride_event_flags(t: Tables, rides: DataFrame) -> DataFrame:
 
 def with_ride_outcomes(per_offer_with_ride: DataFrame, t: Tables) -> DataFrame:
     """Adds acceptance and ride outcome flags to offers that carry ``ride_id`` and ``ride_status``."""
-    flags = ride_event_flags(t, per_offer_with_ride)
+    flags = ride_event_flags(t)
     out = per_offer_with_ride.join(flags, "ride_id", "left")
     status = F.col("ride_status")
     cancel = F.coalesce(F.col("has_cancel_event"), F.lit(0)) == 1
@@ -530,7 +531,7 @@ def daily_offer_quality_range(t: Tables, first: dt.date, last: dt.date, w: Offer
     events = events.where(lo <= hi).withColumn("as_of", F.explode(F.sequence(lo, hi)))
     types = t.dispatch_event_types.select(F.col("id").alias("dispatch_event_type_id"), "description")
     events = join_dimension(events, types, "dispatch_event_type_id", "left")
-    events = events.repartition("ride_offer_id").dropDuplicates(["as_of", "ride_offer_id", "id"])
+    events = events.dropDuplicates(["as_of", "ride_offer_id", "id"])
     rows = events.join(window_offers(t, w), F.col("ride_offer_id") == F.col("offer_id"), "inner")
     per_offer = with_local_creation(aggregate_offer_events(rows, ("as_of",)), w.zone)
     per_offer = per_offer.withColumn("local_date", F.col("created_date_local"))

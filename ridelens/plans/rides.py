@@ -26,7 +26,7 @@ from ridelens.operators.distributions import (
     pair_counts,
     quantile_summary,
 )
-from ridelens.operators.joins import join_dimension
+from ridelens.operators.joins import join_dimension, left_join_nullable
 from ridelens.plans.dimensions import real_providers
 from ridelens.plans.params import ASSIGNED, RIDER_CANCEL, AssignCohort, RideCohort
 from ridelens.sources.sinks import store_table, write_table
@@ -41,33 +41,41 @@ DEFAULT_ASSIGN = AssignCohort()
 # --------------------------------------------------------------------------
 
 
-def ride_offer_counts(t: Tables, rides: DataFrame | None = None) -> DataFrame:
-    """``ride_id, offer_count`` for rides with at least one strategy (all rides when None).
+def ride_offer_counts(t: Tables) -> DataFrame:
+    """``ride_id, offer_count`` for rides with at least one strategy.
 
     Offers are counted over all strategies of the ride; a strategy without
     offers contributes 0. Offer ids are unique, so a count is a distinct count.
+    Offers are first counted per strategy and strategies then summed per ride,
+    each step pre-aggregated inside the scan tasks, so neither a strategy with
+    very many offers nor a ride with very many strategies forms a large group
+    in one task. Callers narrow the result to their rides by joining on
+    ``ride_id``.
     """
+    offers = t.ride_offers.groupBy(F.col("ride_offer_strategy_id").alias("strategy_id")).agg(
+        F.count("id").alias("offers")
+    )
     strategies = t.ride_offer_strategies.select(F.col("id").alias("strategy_id"), "ride_id")
-    if rides is not None:
-        strategies = strategies.join(rides.select("ride_id"), "ride_id", "left_semi")
-    offers = t.ride_offers.select(F.col("id").alias("offer_id"), F.col("ride_offer_strategy_id").alias("strategy_id"))
-    joined = strategies.join(offers, "strategy_id", "left")
-    return joined.groupBy("ride_id").agg(F.count("offer_id").alias("offer_count"))
+    joined = left_join_nullable(strategies, offers.where(F.col("strategy_id").isNotNull()), "strategy_id")
+    return joined.groupBy("ride_id").agg(F.sum(F.coalesce(F.col("offers"), F.lit(0))).alias("offer_count"))
 
 
-def ride_log_summary(t: Tables, rides: DataFrame | None = None) -> DataFrame:
+def ride_log_summary(t: Tables) -> DataFrame:
     """Per ride with an assignment or rider-cancel event: counts and first and last times.
 
     ``assigned_count`` counts distinct assignment ids; the times skip NULLs.
     """
-    return summarize_ride_log(t.ride_events, rides)
+    return summarize_ride_log(t.ride_events)
+
 
+def summarize_ride_log(ride_events: DataFrame) -> DataFrame:
+    """:func:`ride_log_summary` over any frame of ride-log rows (``id, ride_id, name, event_at``).
 
-def summarize_ride_log(ride_events: DataFrame, rides: DataFrame | None = None) -> DataFrame:
-    """:func:`ride_log_summary` over any frame of ride-log rows (``id, ride_id, name, event_at``)."""
+    Copies are dropped and each ride's events reduced inside every scan task
+    before the shuffle, so a ride with a very long log reaches its join as one
+    row. Callers narrow the result to their rides by joining on ``ride_id``.
+    """
     events = ride_events.where(F.col("name").isin(ASSIGNED, RIDER_CANCEL)).select("ride_id", "id", "name", "event_at")
-    if rides is not None:
-        events = events.join(rides.select("ride_id"), "ride_id", "left_semi")
     events = events.distinct()
     assigned = F.col("name") == ASSIGNED
     cancel = F.col("name") == RIDER_CANCEL
@@ -97,7 +105,7 @@ def immediate_rides(t: Tables, c: RideCohort = DEFAULT_RIDES) -> DataFrame:
 def ride_facts(t: Tables, c: RideCohort = DEFAULT_RIDES) -> DataFrame:
     """Per immediate ride: dispatch mode, offer count, assignment count and seconds to rider cancel."""
     rides = immediate_rides(t, c)
-    return assemble_ride_facts(rides, ride_offer_counts(t, rides), ride_log_summary(t, rides))
+    return assemble_ride_facts(rides, ride_offer_counts(t), ride_log_summary(t))
 
 
 def assemble_ride_facts(rides: DataFrame, counts: DataFrame, log: DataFrame) -> DataFrame:
@@ -245,7 +253,7 @@ def cancel_time_summary_by_provider(t: Tables, c: RideCohort = DEFAULT_RIDES) ->
     """Per provider: n, median, p75, p90 and p95 of seconds to rider cancel of cancelled rides."""
     rides = immediate_rides(t, c)
     rides = rides.where(F.col("ride_status_code") == "canceled")
-    log = ride_log_summary(t, rides)
+    log = ride_log_summary(t)
     timed = rides.join(log, "ride_id", "inner").withColumn(
         "seconds_to_cancel", seconds_between("created_at", "first_cancel_at")
     )
@@ -270,10 +278,12 @@ def time_to_assign(t: Tables, c: AssignCohort = DEFAULT_ASSIGN) -> DataFrame:
     )
     rides = rides.select(F.col("id").alias("ride_id"), "provider_id", "created_at", "pickup_time_local")
     rides = join_dimension(rides, real_providers(t), "provider_id", "inner")
-    strategies = t.ride_offer_strategies.select("ride_id")
-    rides = rides.join(strategies, "ride_id", "left_semi")
-    assigned = t.ride_events.where((F.col("name") == ASSIGNED) & F.col("event_at").isNotNull()).select("ride_id", "event_at")
-    assigned = assigned.join(rides.select("ride_id"), "ride_id", "left_semi")
+    # Strategies and assignments are reduced to one row per ride inside the
+    # scan tasks before they are shuffled, so a ride with very many of either
+    # is never a large group in the joins.
+    with_strategy = t.ride_offer_strategies.select("ride_id").distinct()
+    rides = rides.join(with_strategy, "ride_id", "left_semi")
+    assigned = t.ride_events.where((F.col("name") == ASSIGNED) & F.col("event_at").isNotNull())
     last = assigned.groupBy("ride_id").agg(F.max("event_at").alias("last_assign_at"))
     out = rides.join(last, "ride_id", "inner")
     return out.select(
@@ -391,7 +401,7 @@ def ride_reassignments(t: Tables) -> DataFrame:
 def cancel_before_assign(t: Tables) -> DataFrame:
     """Per provider: cancelled rides split by whether the rider cancelled before a driver was assigned."""
     rides = t.rides.where(F.col("ride_status_code") == "canceled").select(F.col("id").alias("ride_id"), "provider_id")
-    log = ride_log_summary(t, rides)
+    log = ride_log_summary(t)
     out = rides.join(log, "ride_id", "left")
     cancel, assign = F.col("first_cancel_at"), F.col("first_assign_at")
     has_cancel = cancel.isNotNull()

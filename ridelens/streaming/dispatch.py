@@ -102,7 +102,7 @@ class OfferQualityTables:
         if not dates:
             return
         rows = spark.read.parquet(self.store).where(F.col("local_date").isin(dates))
-        rows = rows.repartition("ride_offer_id").dropDuplicates(["ride_offer_id", "id"])
+        rows = rows.dropDuplicates(["ride_offer_id", "id"])
         per_offer = aggregate_offer_events(rows, ("local_date",))
         replace_partitions(per_offer.select(*PROTOCOL_COLUMNS, "local_date"), self.protocol, ["local_date"])
         stored = spark.read.parquet(self.protocol).where(F.col("local_date").isin(dates))

@@ -63,7 +63,7 @@ class RideFactsTable:
         return immediate_rides(self.t, self.c).withColumn("bucket", _bucket("ride_id", self.buckets))
 
     def _rebuild(self, rides: DataFrame, events: DataFrame) -> None:
-        facts = assemble_ride_facts(rides, ride_offer_counts(self.t, rides), summarize_ride_log(events, rides))
+        facts = assemble_ride_facts(rides, ride_offer_counts(self.t), summarize_ride_log(events))
         facts = facts.join(rides.select("ride_id", "bucket"), "ride_id")
         replace_partitions(facts, self.facts, ["bucket"])
 
