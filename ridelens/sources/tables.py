@@ -60,19 +60,25 @@ class Tables:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and intermediate tables.
 
-    It is read from ``spark.checkpoint.dir``. Only a local session that names
-    none gets a folder under the system temporary directory, recorded in the
-    session so later calls agree; a cluster session without one is an error,
-    because a machine-local folder is not shared between executors.
+    It is read from ``spark.checkpoint.dir``, or else from the checkpoint
+    folder already set on the session's context. Only a local session that
+    names neither gets a folder under the system temporary directory, set as
+    the context's checkpoint folder so later calls agree; a cluster session
+    without one is an error, because a machine-local folder is not shared
+    between executors.
     """
+    sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        if not spark.sparkContext.master.startswith("local"):
+        current = sc.getCheckpointDir()
+        if current is not None:
+            return current
+        if not sc.master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
-        configured = os.path.join(os.environ.get("TMPDIR", "/tmp"), f"ridelens-{uuid.uuid4().hex[:12]}")
-        spark.conf.set("spark.checkpoint.dir", configured)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(configured)
+        sc.setCheckpointDir(os.path.join(os.environ.get("TMPDIR", "/tmp"), f"ridelens-{uuid.uuid4().hex[:12]}"))
+        return sc.getCheckpointDir()
+    if sc.getCheckpointDir() is None:
+        sc.setCheckpointDir(configured)
     return configured
 
 
