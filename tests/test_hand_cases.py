@@ -105,3 +105,36 @@ def test_time_to_assign_uses_last_assignment_and_lead_limit(spark, tmp_path):
     )
     got = {r.ride_id: r.seconds_to_assign for r in rd.time_to_assign(t).collect()}
     assert got == {1: 120, 2: 120}
+
+
+def test_hot_groups_of_copies_and_a_busy_ride(spark, tmp_path):
+    # One offer event delivered thousands of times, and one ride with hundreds of offers and a long
+    # ride log with repeated assignment rows: results count each event once.
+    day = D(2024, 4, 10, 15, 0)
+    copies = [_event(1, 1, 1, day)] * 3000 + [_event(2, 1, 19, day)] * 7
+    others = [_event(10 + i, 2, 1, day) for i in range(3)]
+    created = D(2024, 4, 14, 12, 0, 0)
+    ride = (1, 3126, 5, 1, "completed", created, created, created, 41.0, -87.0, None, None, created)
+    strategies = [(10, 1, created), (11, 1, created)]
+    offers = [_offer(1, day), _offer(2, day)] + [
+        (1000 + i, 10 + i % 2, 3126, "rejected", created, created) for i in range(500)
+    ]
+    ride_log = [(7, 1, "assigned", D(2024, 4, 14, 12, 0, 30))] * 2000 + [
+        (8 + i, 1, "assigned", D(2024, 4, 14, 12, 1, i)) for i in range(3)
+    ]
+    t = _tables(
+        spark,
+        str(tmp_path),
+        rides=[ride],
+        ride_offer_strategies=strategies,
+        ride_offers=offers,
+        ride_events=ride_log,
+        dispatch_events=copies + others,
+        dispatch_event_types=TYPES,
+        providers=[(3126, "Summit Green Cab", 1, 0)],
+    )
+    checks = {r.offer_id: r for r in oq.offer_protocol_check(t).collect()}
+    assert (checks[1].n_offer_events, checks[1].n_response_events, checks[1].protocol_ok) == (1, 1, 1)
+    assert (checks[2].n_offer_events, checks[2].protocol_ok) == (3, 0)
+    row = rd.ride_facts(t).first()
+    assert (row.offer_count, row.assigned_count) == (500, 4)

@@ -49,9 +49,27 @@ def test_no_python_evaluation(spark, sf001, query, capsys):
     assert "PythonUDF" not in text and "EvalPython" not in text and "FlatMapGroupsInPandas" not in text
 
 
-def test_per_offer_aggregation_adds_no_shuffle(spark, sf001, capsys):
-    """Copies are dropped and offers aggregated inside the offer-id partitioning: one shuffle of the
-    events for both, and one more only for the per-date report."""
-    text = _formatted(offer_quality.daily_offer_quality(Tables(spark, sf001)), capsys)
-    exchanges = re.findall(r"^\(\d+\) Exchange", text, flags=re.M)
-    assert len(exchanges) <= 3
+HOT_KEY_QUERIES = [
+    offer_quality.daily_offer_quality,
+    offer_quality.offer_protocol_check,
+    offer_quality.offer_ride_outcomes,
+    rides.ride_facts,
+    rides.time_to_assign,
+    logs.dispatch_response_latency,
+]
+
+
+@pytest.mark.parametrize("query", HOT_KEY_QUERIES, ids=[q.__name__ for q in HOT_KEY_QUERIES])
+def test_log_shuffles_by_parent_key_move_pre_aggregated_rows(spark, sf001, query, capsys):
+    """Every shuffle by an offer, ride or strategy key is fed by a partial aggregate, so copies of an event
+    and the rows of a busy offer or ride are reduced inside the scan tasks before they move."""
+    query(Tables(spark, sf001)).explain()
+    lines = capsys.readouterr().out.splitlines()
+    keyed = [
+        i
+        for i, line in enumerate(lines)
+        if re.search(r"Exchange hashpartitioning\((ride_offer_id|ride_id|ride_offer_strategy_id)#", line)
+    ]
+    assert keyed
+    for i in keyed:
+        assert re.search(r"(Hash|ObjectHash|Sort)Aggregate\(", lines[i + 1]), lines[i + 1]
