@@ -26,7 +26,7 @@ from ridelens.operators.distributions import (
     pair_counts,
     quantile_summary,
 )
-from ridelens.operators.joins import join_dimension, left_join_nullable
+from ridelens.operators.joins import join_dimension
 from ridelens.plans.dimensions import real_providers
 from ridelens.plans.params import ASSIGNED, RIDER_CANCEL, AssignCohort, RideCohort
 from ridelens.sources.sinks import store_table, write_table
@@ -56,7 +56,7 @@ def ride_offer_counts(t: Tables) -> DataFrame:
         F.count("id").alias("offers")
     )
     strategies = t.ride_offer_strategies.select(F.col("id").alias("strategy_id"), "ride_id")
-    joined = left_join_nullable(strategies, offers.where(F.col("strategy_id").isNotNull()), "strategy_id")
+    joined = strategies.join(offers, "strategy_id", "left")
     return joined.groupBy("ride_id").agg(F.sum(F.coalesce(F.col("offers"), F.lit(0))).alias("offer_count"))
 
 
@@ -447,6 +447,60 @@ def approx_offer_count_quantiles(t: Tables) -> DataFrame:
     )
 
 
+
+def strategy_outcomes_by_provider(t: Tables) -> DataFrame:
+    """Per provider: how its offer strategies (dispatch attempts) end.
+
+    A strategy belongs to the provider of its ride. Per strategy: the offers it
+    made, whether one of them was accepted, and whole seconds from the
+    strategy's creation to the earliest answer (``updated_at``) of an accepted
+    offer. Per provider: strategies, strategies that made an offer, accepted
+    strategies and their share of all strategies, the median offers of the
+    strategies that made one, and the count, median and p90 of the seconds to
+    acceptance where that time is known.
+
+    Offers are reduced to one row per strategy inside the scan tasks before
+    they are shuffled, and the per-provider statistics come from one
+    aggregation whose quantiles skip the strategies they do not apply to.
+    """
+    accepted = F.col("status") == "accepted"
+    offers = t.ride_offers.groupBy(F.col("ride_offer_strategy_id").alias("strategy_id")).agg(
+        F.count("id").alias("offers"),
+        F.count(F.when(accepted, F.col("id"))).alias("accepted_offers"),
+        F.min(F.when(accepted, F.col("updated_at"))).alias("first_accept_at"),
+    )
+    strategies = t.ride_offer_strategies.select(
+        F.col("id").alias("strategy_id"), "ride_id", F.col("created_at").alias("strategy_created_at")
+    )
+    rides = t.rides.select(F.col("id").alias("ride_id"), "provider_id")
+    per_strategy = strategies.join(offers, "strategy_id", "left")
+    per_strategy = per_strategy.join(rides, "ride_id", "inner").select(
+        "provider_id",
+        F.coalesce(F.col("offers"), F.lit(0)).alias("offers"),
+        F.coalesce(F.col("accepted_offers"), F.lit(0)).alias("accepted_offers"),
+        seconds_between("strategy_created_at", "first_accept_at").alias("seconds_to_accept"),
+    )
+    made_offer = F.col("offers") > 0
+    grouped = per_strategy.groupBy("provider_id").agg(
+        F.count(F.lit(1)).alias("strategies"),
+        F.count(F.when(made_offer, 1)).alias("offering_strategies"),
+        F.count(F.when(F.col("accepted_offers") > 0, 1)).alias("accepted_strategies"),
+        F.percentile(F.when(made_offer, F.col("offers")), 0.5).alias("median_offers"),
+        F.count("seconds_to_accept").alias("timed_strategies"),
+        F.percentile(F.col("seconds_to_accept"), [0.5, 0.9]).alias("_q"),
+    )
+    return grouped.select(
+        "provider_id",
+        "strategies",
+        "offering_strategies",
+        "accepted_strategies",
+        share("accepted_strategies", "strategies").alias("accepted_share"),
+        "median_offers",
+        "timed_strategies",
+        F.col("_q")[0].alias("median_seconds_to_accept"),
+        F.col("_q")[1].alias("p90_seconds_to_accept"),
+    )
+
 # --------------------------------------------------------------------------
 # The whole analysis
 # --------------------------------------------------------------------------
@@ -538,6 +592,10 @@ def cancel_time_fit_job(spark: SparkSession, root: str) -> DataFrame:
     return cancel_time_fit(Tables(spark, root))
 
 
+def strategy_outcomes_by_provider_job(spark: SparkSession, root: str) -> DataFrame:
+    return strategy_outcomes_by_provider(Tables(spark, root))
+
+
 def offers_per_ride_by_provider_job(spark: SparkSession, root: str) -> DataFrame:
     return offers_per_ride_by_provider(Tables(spark, root))
 

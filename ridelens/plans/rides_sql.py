@@ -296,3 +296,28 @@ SELECT r.id AS ride_id, r.provider_id,
            AS seconds_to_first_accept
 FROM rides r
 """
+
+# Per strategy: offers, accepted offers and the first accepted answer; per provider of the strategy's ride.
+STRATEGY_OUTCOMES_BY_PROVIDER_SQL = f"""
+WITH per_strategy AS (
+    SELECT r.provider_id,
+           (SELECT count(o.id) FROM ride_offers o WHERE o.ride_offer_strategy_id = s.id) AS offers,
+           (SELECT count(o.id) FROM ride_offers o WHERE o.ride_offer_strategy_id = s.id AND o.status = 'accepted')
+               AS accepted_offers,
+           {_seconds('s.created_at', "(SELECT min(o.updated_at) FROM ride_offers o WHERE o.ride_offer_strategy_id = s.id AND o.status = 'accepted')")}
+               AS seconds_to_accept
+    FROM ride_offer_strategies s
+    JOIN rides r ON r.id = s.ride_id
+)
+SELECT provider_id,
+       CAST(count(*) AS BIGINT) AS strategies,
+       CAST(count(CASE WHEN offers > 0 THEN 1 END) AS BIGINT) AS offering_strategies,
+       CAST(count(CASE WHEN accepted_offers > 0 THEN 1 END) AS BIGINT) AS accepted_strategies,
+       CAST(count(CASE WHEN accepted_offers > 0 THEN 1 END) AS DOUBLE) / count(*) AS accepted_share,
+       quantile_cont(CASE WHEN offers > 0 THEN offers END, 0.5) AS median_offers,
+       CAST(count(seconds_to_accept) AS BIGINT) AS timed_strategies,
+       quantile_cont(seconds_to_accept, 0.5) AS median_seconds_to_accept,
+       quantile_cont(seconds_to_accept, 0.9) AS p90_seconds_to_accept
+FROM per_strategy
+GROUP BY provider_id
+"""
