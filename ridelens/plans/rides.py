@@ -414,17 +414,24 @@ def cancel_before_assign(t: Tables) -> DataFrame:
 
 
 def time_to_first_accept(t: Tables) -> DataFrame:
-    """Per ride: offers, accepted offers and seconds from booking to the first accepted offer's answer."""
-    strategies = t.ride_offer_strategies.select(F.col("id").alias("strategy_id"), "ride_id")
-    offers = t.ride_offers.select(
-        F.col("id").alias("offer_id"), F.col("ride_offer_strategy_id").alias("strategy_id"), "status", "updated_at"
-    )
+    """Per ride: offers, accepted offers and seconds from booking to the first accepted offer's answer.
+
+    Offer ids are unique, so offers are counted per strategy inside the scan
+    tasks and the strategy counts summed per ride; neither a strategy with
+    very many offers nor a ride with very many strategies forms a large group.
+    """
     accepted = F.col("status") == "accepted"
-    per_ride = strategies.join(offers, "strategy_id", "inner").groupBy("ride_id").agg(
-        F.count_distinct("offer_id").alias("offers"),
-        F.count(F.when(accepted, F.col("offer_id"))).alias("accepted_offers"),
+    offers = t.ride_offers.groupBy(F.col("ride_offer_strategy_id").alias("strategy_id")).agg(
+        F.count("id").alias("offers"),
+        F.count(F.when(accepted, F.col("id"))).alias("accepted_offers"),
         F.min(F.when(accepted, F.col("updated_at"))).alias("first_accept_at"),
     )
+    strategies = t.ride_offer_strategies.select(F.col("id").alias("strategy_id"), "ride_id")
+    per_ride = strategies.join(offers, "strategy_id", "inner").groupBy("ride_id").agg(
+        F.sum("offers").alias("offers"),
+        F.sum("accepted_offers").alias("accepted_offers"),
+        F.min("first_accept_at").alias("first_accept_at"),
+    )
     rides = t.rides.select(F.col("id").alias("ride_id"), "provider_id", "created_at")
     out = rides.join(per_ride, "ride_id", "left")
     return out.select(

@@ -55,6 +55,8 @@ HOT_KEY_QUERIES = [
     offer_quality.offer_ride_outcomes,
     rides.ride_facts,
     rides.time_to_assign,
+    rides.time_to_first_accept,
+    rides.strategy_outcomes_by_provider,
     logs.dispatch_response_latency,
 ]
 
