@@ -90,9 +90,10 @@ class OfferQualityTables:
         offers = with_local_creation(window_offers(self.t, self.w), self.w.zone).select(
             "offer_id", "ride_offer_strategy_id", "provider_id", "status", "offer_created_at", "created_date_local"
         )
-        counted = select_counted(batch, self.t, self.w)
+        # Copies within the batch are dropped before the join, reduced inside each task first.
+        counted = select_counted(batch, self.t, self.w).dropDuplicates(["ride_offer_id", "id"])
         rows = counted.join(offers, F.col("ride_offer_id") == F.col("offer_id"), "inner")
-        return rows.withColumnRenamed("created_date_local", "local_date").dropDuplicates(["ride_offer_id", "id"])
+        return rows.withColumnRenamed("created_date_local", "local_date")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Stores the batch's counted events, then rebuilds the dates it touched."""
