@@ -363,6 +363,39 @@ def provider_daily_kpis(t: Tables) -> DataFrame:
     )
 
 
+def dispatch_funnel_by_provider_day(t: Tables) -> DataFrame:
+    """Per provider and local pickup date: how far rides got through dispatch.
+
+    Counts rides, then those with an offer strategy, with an offer, with an
+    accepted offer, with an assignment in the ride log, and completed (exact
+    status), with the completed share of all rides. Each stage is reduced to
+    one row per ride inside the scan tasks before it meets the rides, so a
+    busy ride, strategy or log never forms a large group.
+    """
+    accepted = F.col("status") == "accepted"
+    per_strategy = t.ride_offers.groupBy(F.col("ride_offer_strategy_id").alias("strategy_id")).agg(
+        F.count("id").alias("offers"), F.count(F.when(accepted, F.col("id"))).alias("accepted_offers")
+    )
+    strategies = t.ride_offer_strategies.select(F.col("id").alias("strategy_id"), "ride_id")
+    per_ride = strategies.join(per_strategy, "strategy_id", "left").groupBy("ride_id").agg(
+        F.sum(F.coalesce(F.col("offers"), F.lit(0))).alias("offers"),
+        F.sum(F.coalesce(F.col("accepted_offers"), F.lit(0))).alias("accepted_offers"),
+    )
+    assigned = t.ride_events.where(F.col("name") == ASSIGNED).select("ride_id").distinct().withColumn("assigned", F.lit(1))
+    rides = t.rides.select(F.col("id").alias("ride_id"), "provider_id", "ride_status_code", "pickup_time_local")
+    out = rides.join(per_ride.withColumn("has_strategy", F.lit(1)), "ride_id", "left").join(assigned, "ride_id", "left")
+    completed = F.col("ride_status_code") == "completed"
+    grouped = out.groupBy("provider_id", F.to_date("pickup_time_local").alias("pickup_date")).agg(
+        F.count(F.lit(1)).alias("rides"),
+        F.count("has_strategy").alias("with_strategy"),
+        F.count(F.when(F.col("offers") > 0, 1)).alias("with_offer"),
+        F.count(F.when(F.col("accepted_offers") > 0, 1)).alias("with_accepted_offer"),
+        F.count("assigned").alias("assigned"),
+        F.count(F.when(completed, 1)).alias("completed"),
+    )
+    return grouped.withColumn("completed_share", share("completed", "rides"))
+
+
 def daily_ride_status_counts(t: Tables) -> DataFrame:
     """Per provider and local pickup date: rides by exact final status, and the cancel share."""
     status = F.col("ride_status_code")
@@ -639,6 +672,10 @@ def assign_time_by_local_hour_job(spark: SparkSession, root: str) -> DataFrame:
     return assign_time_by_local_hour(Tables(spark, root))
 
 
+def dispatch_funnel_by_provider_day_job(spark: SparkSession, root: str) -> DataFrame:
+    return dispatch_funnel_by_provider_day(Tables(spark, root))
+
+
 def provider_daily_kpis_job(spark: SparkSession, root: str) -> DataFrame:
     return provider_daily_kpis(Tables(spark, root))
 

@@ -321,3 +321,27 @@ SELECT provider_id,
 FROM per_strategy
 GROUP BY provider_id
 """
+
+# Per ride: dispatch stages reached, as existence tests over the raw tables.
+DISPATCH_FUNNEL_BY_PROVIDER_DAY_SQL = """
+WITH per_ride AS (
+    SELECT r.provider_id, CAST(r.pickup_time_local AS DATE) AS pickup_date, r.ride_status_code,
+           EXISTS (SELECT 1 FROM ride_offer_strategies s WHERE s.ride_id = r.id) AS has_strategy,
+           EXISTS (SELECT 1 FROM ride_offer_strategies s JOIN ride_offers o ON o.ride_offer_strategy_id = s.id
+                   WHERE s.ride_id = r.id) AS has_offer,
+           EXISTS (SELECT 1 FROM ride_offer_strategies s JOIN ride_offers o ON o.ride_offer_strategy_id = s.id
+                   WHERE s.ride_id = r.id AND o.status = 'accepted') AS has_accepted,
+           EXISTS (SELECT 1 FROM ride_events e WHERE e.ride_id = r.id AND e.name = 'assigned') AS has_assigned
+    FROM rides r
+)
+SELECT provider_id, pickup_date,
+       CAST(count(*) AS BIGINT) AS rides,
+       CAST(count(CASE WHEN has_strategy THEN 1 END) AS BIGINT) AS with_strategy,
+       CAST(count(CASE WHEN has_offer THEN 1 END) AS BIGINT) AS with_offer,
+       CAST(count(CASE WHEN has_accepted THEN 1 END) AS BIGINT) AS with_accepted_offer,
+       CAST(count(CASE WHEN has_assigned THEN 1 END) AS BIGINT) AS assigned,
+       CAST(count(CASE WHEN ride_status_code = 'completed' THEN 1 END) AS BIGINT) AS completed,
+       count(CASE WHEN ride_status_code = 'completed' THEN 1 END) / count(*) AS completed_share
+FROM per_ride
+GROUP BY 1, 2
+"""

@@ -57,6 +57,7 @@ HOT_KEY_QUERIES = [
     rides.time_to_assign,
     rides.time_to_first_accept,
     rides.strategy_outcomes_by_provider,
+    rides.dispatch_funnel_by_provider_day,
     logs.dispatch_response_latency,
 ]
 
