@@ -260,7 +260,7 @@ def kernel_density_auto(
         F.max("v").alias("vmax"),
     ).where(F.col("n") >= 2)
     # Two passes over the small value table keep the sample variance exact.
-    spread = weighted.join(moments.select(*by_all, "mean"), by_all, "inner").groupBy(*by_all).agg(
+    spread = join_dimension(weighted, moments.select(*by_all, "mean"), by_all, "inner").groupBy(*by_all).agg(
         F.sum(F.col("c") * F.pow(F.col("v") - F.col("mean"), 2)).alias("ss")
     )
     stats = moments.join(spread, by_all, "inner").withColumn("sd", F.sqrt(F.col("ss") / (F.col("n") - 1)))

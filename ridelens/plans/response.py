@@ -173,7 +173,8 @@ def offers_per_day(t: Tables, c: ResponseCohort = DEFAULT_COHORT) -> DataFrame:
     total = counts.agg(F.sum("n").alias("total"))
     spine = day_spine(counts)
     out = spine.join(counts, "day", "left").withColumn("n", F.coalesce(F.col("n"), F.lit(0)).cast("long"))
-    out = out.withColumn("_all", F.lit(0)).join(total.withColumn("_all", F.lit(0)), "_all")
+    # The one-row total is broadcast to every day, so no day waits on a shuffle by a constant key.
+    out = join_dimension(out.withColumn("_all", F.lit(0)), total.withColumn("_all", F.lit(0)), "_all", "inner")
     return out.select("day", "n", (F.col("n") / F.col("total")).alias("share"))
 
 
