@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ridelens.functions.text import distinct_list, indicator, percent_label, share
 from ridelens.functions.time import ntz, report_window, timestamp_text, to_local, weekday_name
-from ridelens.operators.joins import join_dimension, left_join_nullable
+from ridelens.operators.joins import DEFAULT_BROADCAST_ROWS, fits_broadcast, join_dimension, left_join_nullable
 from ridelens.plans.dimensions import provider_zones
 from ridelens.plans.params import (
     ACCEPT_EVENT,
@@ -76,8 +76,8 @@ def window_offers(t: Tables, w: OfferWindow = DEFAULT_WINDOW) -> DataFrame:
     )
 
 
-def offer_event_rows(t: Tables, w: OfferWindow = DEFAULT_WINDOW) -> DataFrame:
-    """One row per (offer, distinct counted event).
+def counted_event_copies_dropped(t: Tables, w: OfferWindow = DEFAULT_WINDOW) -> DataFrame:
+    """The window's counted dispatch events, each once, with its type description.
 
     Copies of an event are identical rows. They are dropped by a partial
     aggregate inside each scan task before anything is shuffled, so a group of
@@ -94,25 +94,48 @@ def offer_event_rows(t: Tables, w: OfferWindow = DEFAULT_WINDOW) -> DataFrame:
     # read only counts deduplicate on fixed-width columns with a hash aggregate.
     events = events.dropDuplicates(["ride_offer_id", "id"])
     types = t.dispatch_event_types.select(F.col("id").alias("dispatch_event_type_id"), "description")
-    events = join_dimension(events, types, "dispatch_event_type_id", "left")
-    return events.join(window_offers(t, w), F.col("ride_offer_id") == F.col("offer_id"), "inner")
+    return join_dimension(events, types, "dispatch_event_type_id", "left")
 
 
 def _is(description: str):
     return F.col("description") == F.lit(description)
 
 
-def offer_event_aggregates(t: Tables, w: OfferWindow = DEFAULT_WINDOW) -> DataFrame:
+def offer_event_aggregates(
+    t: Tables, w: OfferWindow = DEFAULT_WINDOW, broadcast_rows: int = DEFAULT_BROADCAST_ROWS
+) -> DataFrame:
     """Per offer with a counted event: event counts, kinds, flags and lists.
 
+    When the window's offers pass the broadcast size check, they are broadcast
+    to the events, which drops other offers' events before anything is
+    shuffled. Otherwise the events are aggregated per offer first (partially
+    inside the scan tasks, so a busy offer reaches the shuffle as one row per
+    task) and the per-offer rows are joined to the offers afterwards.
     Columns not read downstream are pruned from the aggregation by Catalyst,
     so reports that need only the counts do not build the lists.
     """
-    return aggregate_offer_events(offer_event_rows(t, w))
+    offers = window_offers(t, w)
+    events = counted_event_copies_dropped(t, w)
+    if fits_broadcast(offers, broadcast_rows):
+        rows = events.join(F.broadcast(offers), F.col("ride_offer_id") == F.col("offer_id"), "inner")
+        return aggregate_offer_events(rows)
+    per_offer = aggregate_offer_events(events, carry=())
+    measures = [c for c in per_offer.columns if c != "offer_id"]
+    return per_offer.join(offers, "offer_id", "inner").select("offer_id", *OFFER_COLUMNS, *measures)
+
+
+# Offer columns carried through the per-offer aggregation; an offer id determines them.
+OFFER_COLUMNS = ("ride_offer_strategy_id", "provider_id", "status", "offer_created_at")
 
 
-def aggregate_offer_events(rows: DataFrame, keys: tuple[str, ...] = ()) -> DataFrame:
-    """Aggregates rows of (offer, distinct counted event) per offer and any extra ``keys``."""
+def aggregate_offer_events(
+    rows: DataFrame, keys: tuple[str, ...] = (), carry: tuple[str, ...] = OFFER_COLUMNS
+) -> DataFrame:
+    """Aggregates rows of (offer, distinct counted event) per offer and any extra ``keys``.
+
+    ``carry`` names columns of ``rows`` that the offer id determines; they are
+    kept as grouping columns.
+    """
     is_offer = _is(OFFER_EVENT)
     is_response = F.col("description").isin(list(RESPONSE_EVENTS))
     has = {
@@ -122,7 +145,7 @@ def aggregate_offer_events(rows: DataFrame, keys: tuple[str, ...] = ()) -> DataF
         "has_auto_reject": AUTO_REJECT_EVENT,
         "has_meter_on": METER_ON_EVENT,
     }
-    agg = rows.groupBy(*keys, "ride_offer_id", "ride_offer_strategy_id", "provider_id", "status", "offer_created_at").agg(
+    agg = rows.groupBy(*keys, "ride_offer_id", *carry).agg(
         F.count(F.when(is_offer, F.col("id"))).alias("n_offer_events"),
         F.count(F.when(is_response, F.col("id"))).alias("n_response_events"),
         *[F.max(indicator(_is(desc))).alias(name) for name, desc in has.items()],
@@ -510,13 +533,21 @@ def driver_name_mismatches(t: Tables, w: OfferWindow = DEFAULT_WINDOW) -> DataFr
 # --------------------------------------------------------------------------
 
 
-def daily_offer_quality_range(t: Tables, first: dt.date, last: dt.date, w: OfferWindow = DEFAULT_WINDOW) -> DataFrame:
+def daily_offer_quality_range(
+    t: Tables,
+    first: dt.date,
+    last: dt.date,
+    w: OfferWindow = DEFAULT_WINDOW,
+    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+) -> DataFrame:
     """The daily report for every as-of date from ``first`` to ``last``, in one job.
 
     An event at time ``e`` is counted for the as-of dates in
-    ``(date(e), date(e) + days]`` (and not before the floor), so each event is
-    expanded to at most ``days`` as-of dates, then the offers are aggregated per
-    (as-of date, offer) exactly as in :func:`daily_offer_quality`.
+    ``(date(e), date(e) + days]`` (and not before the floor). The counted
+    events are first reduced to one row per (offer, event date), with copies
+    dropped and each row pre-aggregated inside the scan tasks; only those rows
+    are expanded to their as-of dates (at most ``days`` each) and summed per
+    (as-of date, offer), so the expansion never multiplies raw log rows.
     """
     start, _ = report_window(first, w.days, w.floor)
     _, end = report_window(last, w.days, w.floor)
@@ -525,16 +556,39 @@ def daily_offer_quality_range(t: Tables, first: dt.date, last: dt.date, w: Offer
         & (F.col("event_at_local") >= ntz(start))
         & (F.col("event_at_local") < ntz(end))
     )
-    event_day = F.to_date("event_at_local")
-    lo = F.greatest(F.date_add(event_day, 1), F.lit(first))
-    hi = F.least(F.date_add(event_day, w.days), F.lit(last))
-    events = events.where(lo <= hi).withColumn("as_of", F.explode(F.sequence(lo, hi)))
+    events = events.dropDuplicates(["ride_offer_id", "id"])
     types = t.dispatch_event_types.select(F.col("id").alias("dispatch_event_type_id"), "description")
     events = join_dimension(events, types, "dispatch_event_type_id", "left")
-    events = events.dropDuplicates(["as_of", "ride_offer_id", "id"])
-    rows = events.join(window_offers(t, w), F.col("ride_offer_id") == F.col("offer_id"), "inner")
-    per_offer = with_local_creation(aggregate_offer_events(rows, ("as_of",)), w.zone)
-    per_offer = per_offer.withColumn("local_date", F.col("created_date_local"))
+    offers = window_offers(t, w).select(F.col("offer_id").alias("ride_offer_id"), "offer_created_at")
+    measures = [
+        F.count(F.when(_is(OFFER_EVENT), F.col("id"))).alias("offer_events"),
+        F.count(F.when(F.col("description").isin(list(RESPONSE_EVENTS)), F.col("id"))).alias("response_events"),
+        F.max(indicator(_is(METER_ON_EVENT))).alias("meter_on"),
+    ]
+    event_date = F.to_date("event_at_local").alias("event_date")
+    # As in offer_event_aggregates: broadcast offers that pass the size check,
+    # else reduce events per (offer, date) before joining the offers.
+    if fits_broadcast(offers, broadcast_rows):
+        per_day = events.join(F.broadcast(offers), "ride_offer_id", "inner").groupBy(
+            "ride_offer_id", "offer_created_at", event_date
+        ).agg(*measures)
+    else:
+        per_day = events.groupBy("ride_offer_id", event_date).agg(*measures).join(offers, "ride_offer_id", "inner")
+    offer_keys = ["ride_offer_id", "offer_created_at"]
+    lo = F.greatest(F.date_add(F.col("event_date"), 1), F.lit(first))
+    hi = F.least(F.date_add(F.col("event_date"), w.days), F.lit(last))
+    expanded = per_day.where(lo <= hi).withColumn("as_of", F.explode(F.sequence(lo, hi)))
+    per_offer = expanded.groupBy("as_of", *offer_keys).agg(
+        F.sum("offer_events").alias("n_offer_events"),
+        F.sum("response_events").alias("n_response_events"),
+        F.max("meter_on").alias("has_meter_on"),
+    )
+    per_offer = per_offer.select(
+        "*",
+        indicator((F.col("n_offer_events") == 1) & (F.col("n_response_events") == 1)).alias("protocol_ok"),
+        indicator((F.col("n_offer_events") == 1) & (F.col("n_response_events") == 0)).alias("unanswered"),
+    )
+    per_offer = with_local_creation(per_offer, w.zone).withColumn("local_date", F.col("created_date_local"))
     keys = ["as_of", "local_date"]
     return quality_report(quality_counts(per_offer, keys), keys)
 

@@ -34,3 +34,11 @@ def test_single_as_of_equals_daily_report(spark, sf001):
     ranged = oq.daily_offer_quality_range(t, dt.date(2024, 4, 16), dt.date(2024, 4, 16)).drop("as_of")
     daily = oq.daily_offer_quality(t)
     assert sorted(map(tuple, ranged.collect())) == sorted(map(tuple, daily.collect()))
+
+
+def test_range_is_the_same_with_or_without_broadcast_offers(spark, odd):
+    t = Tables(spark, odd)
+    first, last = dt.date(2024, 4, 1), dt.date(2024, 4, 16)
+    broadcast = oq.daily_offer_quality_range(t, first, last)
+    shuffled = oq.daily_offer_quality_range(t, first, last, broadcast_rows=0)
+    assert sorted(map(tuple, shuffled.collect())) == sorted(map(tuple, broadcast.collect()))

@@ -72,3 +72,19 @@ def test_report_ignores_session_zone_and_partitioning(spark, sf001):
         spark.conf.set("spark.sql.session.timeZone", zone)
         spark.conf.set("spark.sql.shuffle.partitions", parts)
     assert before == after
+
+
+def _rows(df):
+    return sorted((tuple(r) for r in df.collect()), key=lambda r: tuple((x is None, str(x)) for x in r))
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+@pytest.mark.parametrize("provider", [3126, None])
+def test_per_offer_table_is_the_same_with_or_without_broadcast_offers(spark, request, which, provider):
+    """Offers too many to broadcast are joined after the per-offer aggregation; the rows do not change."""
+    t = Tables(spark, request.getfixturevalue(which))
+    w = oq.OfferWindow(provider_id=provider)
+    broadcast = oq.offer_event_aggregates(t, w)
+    shuffled = oq.offer_event_aggregates(t, w, broadcast_rows=0)
+    assert shuffled.columns == broadcast.columns
+    assert _rows(shuffled) == _rows(broadcast)
