@@ -38,8 +38,14 @@ def _types(t: Tables) -> DataFrame:
 
 
 def one_copy_per_event(events: DataFrame) -> DataFrame:
-    """Keeps one row per event id; copies of an event are identical rows."""
-    return events.dropDuplicates(["id"])
+    """Keeps one row per event id; copies of an event are identical rows.
+
+    Because copies are whole-row equal, dropping repeated rows keeps exactly
+    one row per id. Spark plans that as a hash aggregate on the row, partially
+    inside each scan task; dropping repeated ids instead would have to carry
+    the string columns through a sort-based aggregate and sort the whole log.
+    """
+    return events.distinct()
 
 
 # --------------------------------------------------------------------------
