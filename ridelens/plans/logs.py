@@ -234,8 +234,9 @@ def dispatch_response_latency(t: Tables) -> DataFrame:
     the offer event to the earliest response event. Per (fleet_id, driver_id)
     of the offer event: offers, and the median and p90 of those seconds.
     """
-    events = t.dispatch_events.select("id", "ride_offer_id", "dispatch_event_type_id", "fleet_id", "driver_id", "event_at_local")
-    events = events.dropDuplicates(["ride_offer_id", "id"])
+    events = one_copy_per_event(
+        t.dispatch_events.select("id", "ride_offer_id", "dispatch_event_type_id", "fleet_id", "driver_id", "event_at_local")
+    )
     events = join_dimension(events, _types(t), "dispatch_event_type_id", "left")
     is_offer = F.col("description") == OFFER_EVENT
     is_response = F.col("description").isin(list(RESPONSE_EVENTS))
