@@ -92,6 +92,11 @@ class OfferQualityTables:
         )
         # Copies within the batch are dropped before the join, reduced inside each task first.
         counted = select_counted(batch, self.t, self.w).dropDuplicates(["ride_offer_id", "id"])
+        # A batch refers to a narrow range of offer ids; bounding the offers by
+        # it lets the Parquet scan skip row groups outside the range.
+        lo, hi = counted.agg(F.min("ride_offer_id"), F.max("ride_offer_id")).first()
+        if lo is not None:
+            offers = offers.where(F.col("offer_id").between(lo, hi))
         rows = counted.join(offers, F.col("ride_offer_id") == F.col("offer_id"), "inner")
         return rows.withColumnRenamed("created_date_local", "local_date")
 
