@@ -52,11 +52,15 @@ def ride_offer_counts(t: Tables) -> DataFrame:
     in one task. Callers narrow the result to their rides by joining on
     ``ride_id``.
     """
-    offers = t.ride_offers.groupBy(F.col("ride_offer_strategy_id").alias("strategy_id")).agg(
+    return count_offers_per_ride(t.ride_offer_strategies, t.ride_offers)
+
+
+def count_offers_per_ride(strategies: DataFrame, offers: DataFrame) -> DataFrame:
+    """:func:`ride_offer_counts` over any frames of strategy rows and offer rows."""
+    per_strategy = offers.groupBy(F.col("ride_offer_strategy_id").alias("strategy_id")).agg(
         F.count("id").alias("offers")
     )
-    strategies = t.ride_offer_strategies.select(F.col("id").alias("strategy_id"), "ride_id")
-    joined = strategies.join(offers, "strategy_id", "left")
+    joined = strategies.select(F.col("id").alias("strategy_id"), "ride_id").join(per_strategy, "strategy_id", "left")
     return joined.groupBy("ride_id").agg(F.sum(F.coalesce(F.col("offers"), F.lit(0))).alias("offer_count"))
 
 

@@ -2,10 +2,13 @@
 per-provider response-time summary kept current as rows arrive.
 
 Ride facts: each batch of ride events goes to an event store under
-``batch=N`` with a bucket of its ride id; the facts of the rides in the
-buckets the batch touched are rebuilt from the store and the static tables
-and replace those buckets of the result. Repeated events are harmless because
-the rebuild counts distinct event ids.
+``batch=N`` with the bucket of its ride id, a fixed-width range of ride ids.
+The facts of the rides in the buckets the batch touched are rebuilt from the
+store and the static tables and replace those buckets of the result. Ride ids
+grow with time and a batch of the ride log concerns recent rides, so it
+touches few buckets, and each rebuild reads only the rides, strategies and
+offers of those id ranges, through filters pushed into the scans. Repeated
+events are harmless because the rebuild counts distinct event ids.
 
 Response summary: offers are deduplicated by id in streaming state, then
 folded into exact counts per (provider, status, second). Quantiles are exact
@@ -19,18 +22,21 @@ from __future__ import annotations
 import os
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ridelens.functions.time import seconds_between
 from ridelens.plans.params import CLOSED_OFFER_STATUSES, RideCohort
-from ridelens.plans.rides import DEFAULT_RIDES, assemble_ride_facts, immediate_rides, ride_offer_counts, summarize_ride_log
+from ridelens.plans.rides import DEFAULT_RIDES, assemble_ride_facts, count_offers_per_ride, immediate_rides, summarize_ride_log
 from ridelens.sources.schemas import RIDE_EVENTS
 from ridelens.sources.tables import Tables, run_dir
 from ridelens.streaming.store import checkpoint_dir, replace_partitions, store_batch, touched
 
-RIDE_BUCKETS = 32
+# Ride ids per bucket of the ride-facts table and its event store.
+RIDE_BUCKET_WIDTH = 1 << 16
+# Most separate id ranges spelled out in a scan filter; beyond it one covering range is used.
+MAX_SCAN_RANGES = 64
 FACT_COLUMNS = [
     "ride_id",
     "provider_id",
@@ -47,23 +53,50 @@ FACT_COLUMNS = [
 SUMMARY_PROBS = [0.5, 0.75, 0.95, 0.99]
 
 
-def _bucket(column: str, buckets: int):
-    return F.pmod(F.xxhash64(column), F.lit(buckets)).cast("int")
+def _bucket(column: str, width: int) -> Column:
+    return F.floor(F.col(column) / F.lit(width)).cast("long")
+
+
+def in_buckets(column: str, buckets: list[int], width: int) -> Column:
+    """``column`` lies in one of ``buckets``: exact bucket membership, plus id ranges a Parquet scan can use."""
+    runs: list[list[int]] = []
+    for b in sorted(buckets):
+        if runs and b == runs[-1][1] + 1:
+            runs[-1][1] = b
+        else:
+            runs.append([b, b])
+    if len(runs) > MAX_SCAN_RANGES:
+        runs = [[runs[0][0], runs[-1][1]]]
+    ranges = [F.col(column).between(lo * width, (hi + 1) * width - 1) for lo, hi in runs]
+    covered = ranges[0]
+    for r in ranges[1:]:
+        covered = covered | r
+    return covered & _bucket(column, width).isin(buckets)
 
 
 class RideFactsTable:
-    """The per-ride facts table under ``root``, bucketed by ride id and fed by batches of the ride log."""
+    """The per-ride facts table under ``root``, bucketed by ride-id range and fed by batches of the ride log."""
 
-    def __init__(self, t: Tables, root: str, c: RideCohort = DEFAULT_RIDES, buckets: int = RIDE_BUCKETS):
-        self.t, self.c, self.buckets = t, c, buckets
+    def __init__(self, t: Tables, root: str, c: RideCohort = DEFAULT_RIDES, bucket_width: int = RIDE_BUCKET_WIDTH):
+        self.t, self.c, self.width = t, c, bucket_width
         self.store = os.path.join(root, "ride_events")
         self.facts = os.path.join(root, "ride_facts")
 
     def _rides(self) -> DataFrame:
-        return immediate_rides(self.t, self.c).withColumn("bucket", _bucket("ride_id", self.buckets))
-
-    def _rebuild(self, rides: DataFrame, events: DataFrame) -> None:
-        facts = assemble_ride_facts(rides, ride_offer_counts(self.t), summarize_ride_log(events))
+        return immediate_rides(self.t, self.c).withColumn("bucket", _bucket("ride_id", self.width))
+
+    def _rebuild(self, events: DataFrame, buckets: list[int] | None = None) -> None:
+        """Rebuilds the facts of the rides in ``buckets`` (all rides when None) from ride-log rows ``events``."""
+        rides, strategies, offers = self._rides(), self.t.ride_offer_strategies, self.t.ride_offers
+        if buckets is not None:
+            rides = rides.where(in_buckets("ride_id", buckets, self.width))
+            strategies = strategies.where(in_buckets("ride_id", buckets, self.width))
+            # The offers of these strategies lie within the strategies' id range.
+            lo, hi = strategies.agg(F.min("id"), F.max("id")).first()
+            in_range = F.col("ride_offer_strategy_id").between(lo, hi) if lo is not None else F.lit(False)
+            offers = offers.where(in_range)
+        counts = count_offers_per_ride(strategies, offers)
+        facts = assemble_ride_facts(rides, counts, summarize_ride_log(events))
         facts = facts.join(rides.select("ride_id", "bucket"), "ride_id")
         replace_partitions(facts, self.facts, ["bucket"])
 
@@ -74,18 +107,17 @@ class RideFactsTable:
             return
         except AnalysisException:
             pass
-        self._rebuild(self._rides(), spark.createDataFrame([], RIDE_EVENTS))
+        self._rebuild(spark.createDataFrame([], RIDE_EVENTS))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        events = batch.select(*RIDE_EVENTS.fieldNames()).withColumn("bucket", _bucket("ride_id", self.buckets))
-        store_batch(events.dropDuplicates(["id"]), self.store, batch_id, partition_by=["bucket"])
+        events = batch.select(*RIDE_EVENTS.fieldNames()).withColumn("bucket", _bucket("ride_id", self.width))
+        store_batch(events.distinct(), self.store, batch_id, partition_by=["bucket"])
         buckets = touched(spark, self.store, batch_id, "bucket")
         if not buckets:
             return
-        rides = self._rides().where(F.col("bucket").isin(buckets))
         stored = spark.read.parquet(self.store).where(F.col("bucket").isin(buckets)).select(*RIDE_EVENTS.fieldNames())
-        self._rebuild(rides, stored)
+        self._rebuild(stored, buckets)
 
     def start(self, events: DataFrame, checkpoint: str, available_now: bool = True, interval: str = "1 minute") -> StreamingQuery:
         self.bootstrap(events.sparkSession)
