@@ -95,14 +95,19 @@ def orphan_links(t: Tables) -> DataFrame:
             events.join(offers.select(F.col("id").alias("ride_offer_id")), "ride_offer_id", "left_anti"),
         ),
         count("ride_event_unknown_ride", ride_log.join(rides.select(F.col("id").alias("ride_id")), "ride_id", "left_anti")),
+        # Links into the driver tables are checked against them as size-checked lookups, so the dispatch log
+        # is not shuffled by driver code, a key that one busy driver can dominate.
         count(
             "membership_unknown_driver",
-            members.join(drivers.select(F.col("user_id").alias("driver_id")), "driver_id", "left_anti"),
+            join_dimension(members, drivers.select(F.col("user_id").alias("driver_id")), "driver_id", "left_anti"),
         ),
         count(
             "dispatch_unknown_code",
-            coded.join(
-                members.select(F.col("driver_code").alias("driver_id"), "fleet_id"), ["driver_id", "fleet_id"], "left_anti"
+            join_dimension(
+                coded,
+                members.select(F.col("driver_code").alias("driver_id"), "fleet_id"),
+                ["driver_id", "fleet_id"],
+                "left_anti",
             ),
         ),
     ]
