@@ -76,3 +76,17 @@ def test_log_shuffles_by_parent_key_move_pre_aggregated_rows(spark, sf001, query
     assert keyed
     for i in keyed:
         assert re.search(r"(Hash|ObjectHash|Sort)Aggregate\(", lines[i + 1]), lines[i + 1]
+
+
+def test_link_checks_do_not_shuffle_the_dispatch_log_by_driver_code(spark, sf001, capsys):
+    """Driver tables that pass the size check are broadcast lookups, so no task collects one busy code's events."""
+    # Spark's own size estimate is switched off, so only the library's size check can choose a broadcast.
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        logs.orphan_links(Tables(spark, sf001)).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    text = capsys.readouterr().out
+    assert "BroadcastHashJoin" in text
+    assert not re.search(r"Exchange hashpartitioning\(driver_id#", text)
