@@ -99,10 +99,10 @@ class ByteHashes:
     def between(self, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
         return mix((self._sums[ends] - self._sums[starts]) * self._down[starts])
 
-    def every(self, size: int) -> np.ndarray:
-        """Of all stretches of ``size`` bytes, by start."""
+    def rolled(self, size: int) -> np.ndarray:
+        """Of all stretches of ``size`` bytes, by start, before the last mixing: only the high bits are random."""
         count = len(self._sums) - size
-        return mix((self._sums[size:] - self._sums[:count]) * self._down[:count]) if count > 0 else np.zeros(0, np.uint64)
+        return (self._sums[size:] - self._sums[:count]) * self._down[:count] if count > 0 else np.zeros(0, np.uint64)
 
 
 def words(texts: pa.Array, in_word: np.ndarray = SPACED) -> Words:
