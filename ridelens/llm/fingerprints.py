@@ -83,8 +83,8 @@ def compared_with_edits(docs: DataFrame, *, id_col: str = "doc_id", text_col: st
     """Fingerprints of every document and of an edited version of it, and how alike they and their neighbours are.
 
     The edit replaces the last third of the characters by as many from the start of the next document, in descending
-    order of ids (the first follows the last). Returns ``id_col, n_chars, edited_text, fingerprint,
-    edited_fingerprint, near_edited, near_next``. Null texts are empty. Rows that share an id follow one another in the
+    order of ids (the first follows the last). Returns ``id_col, n_chars, edited_sha256, fingerprint,
+    edited_fingerprint, near_edited, near_next``, with a digest in place of the edited text. Null texts are empty. Rows that share an id follow one another in the
     order of their texts; rows with a null id are left out. Ids are integers. Other columns are ignored.
     """
     given = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text")).where("id is not null")
@@ -107,4 +107,5 @@ def compared_with_edits(docs: DataFrame, *, id_col: str = "doc_id", text_col: st
         "block", "row", as_text(F.col("first")).alias("fingerprint"), as_text(F.col("second")).alias("edited_fingerprint"),
         likeness(F.col("first"), F.col("second")).alias("near_edited"), likeness(F.col("first"), F.col("next")).alias("near_next"),
     )
-    return edited.where("not lent").select("block", "row", F.col("id").alias(id_col), "n_chars", "edited_text").join(results, ["block", "row"]).drop("block", "row")
+    digest = F.sha2(F.col("edited_text").cast("binary"), 256).alias("edited_sha256")
+    return edited.where("not lent").select("block", "row", F.col("id").alias(id_col), "n_chars", digest).join(results, ["block", "row"]).drop("block", "row")

@@ -77,8 +77,7 @@ def contamination_job(spark: SparkSession, root: str) -> DataFrame:
 
 def fingerprints_job(spark: SparkSession, root: str) -> DataFrame:
     """Fingerprints of every document and of an edited copy, and how alike they and neighbouring documents are."""
-    found = fingerprints.compared_with_edits(_table(spark, root, "documents"))
-    return found.select("doc_id", "n_chars", F.sha2(F.col("edited_text").cast("binary"), 256).alias("edited_sha256"), "fingerprint", "edited_fingerprint", "near_edited", "near_next")
+    return fingerprints.compared_with_edits(_table(spark, root, "documents"))
 
 
 def personal_data_job(spark: SparkSession, root: str) -> DataFrame:

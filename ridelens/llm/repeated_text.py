@@ -28,6 +28,8 @@ from ridelens.llm.texts import ByteHashes, blocks, mix, text_bytes
 from ridelens.sources.tables import shared_dir
 
 MATCH_BYTES = 100
+#: A run of repeated starts is stored as its first start times this number, plus their count.
+MOST_STARTS = 1 << 20
 
 
 class Phrases(NamedTuple):
@@ -90,7 +92,7 @@ def repeated_spans(docs: DataFrame, *, match_bytes: int = MATCH_BYTES, id_col: s
 
     A byte is removed when a stretch of ``match_bytes`` UTF-8 bytes around it also starts earlier: in a document with a
     smaller id, or further to the front of the same one. Stretches never cross documents and are judged on the whole
-    input. Null texts are empty. Ids are integers; rows that share an id are treated alike, and count as one place in
+    input; they are shorter than ``MOST_STARTS``. Null texts are empty. Ids are integers; rows that share an id are treated alike, and count as one place in
     the corpus order. Rows with a null id are returned whole. Other columns are ignored.
     """
     shared_dir(docs.sparkSession)
@@ -132,7 +134,8 @@ def repeated_spans(docs: DataFrame, *, match_bytes: int = MATCH_BYTES, id_col: s
     entries = context.broadcast(key_filter(partly.mapInArrow(entry_keys, "entry long")))
 
     def suffixes(p: Phrases, ids: np.ndarray) -> dict[str, np.ndarray]:
-        k = np.flatnonzero(may_hold(entries.value, _entry_keys(p.phrases, ids[p.documents].view(np.uint64))))
+        first = ~_again(p.phrases, p.documents)
+        k = np.flatnonzero(first & may_hold(entries.value, _entry_keys(p.phrases, ids[p.documents].view(np.uint64))))
         document = np.repeat(p.documents[k], p.counts[k])
         start = np.repeat(p.starts[k] - np.cumsum(p.counts[k]) + p.counts[k], p.counts[k]) + np.arange(len(document))
         at = p.offsets[document] + start
@@ -142,7 +145,7 @@ def repeated_spans(docs: DataFrame, *, match_bytes: int = MATCH_BYTES, id_col: s
     first_id = F.first("id").over(Window.partitionBy("head").orderBy("id"))
     heads = parsed(suffixes, "head long, id long, start long, again boolean").withColumn("first_id", first_id)
     single = heads.where("again or id > first_id").select("id", "start", F.lit(1).cast("long").alias("n"))
-    runs = whole.unionByName(single).groupBy("id").agg(F.collect_list(F.struct("start", "n")).alias("runs")).checkpoint()
+    runs = whole.unionByName(single).groupBy("id").agg(F.collect_list(F.col("start") * MOST_STARTS + F.col("n")).alias("runs")).checkpoint()
     with_runs = context.broadcast(key_filter(runs.select("id")))
 
     def has_runs(batch: pa.RecordBatch) -> np.ndarray:
@@ -167,7 +170,7 @@ def repeated_spans(docs: DataFrame, *, match_bytes: int = MATCH_BYTES, id_col: s
                 data = np.frombuffer((text.as_py() or "").encode(), np.uint8)
                 change = np.zeros(len(data) + 1, np.int64)
                 if found.is_valid:
-                    start, n = (found.values.field(k).to_numpy() for k in ("start", "n"))
+                    start, n = np.divmod(found.values.to_numpy(), MOST_STARTS)
                     np.add.at(change, start, 1)
                     np.add.at(change, start + n - 1 + match_bytes, -1)
                 gone = np.cumsum(change)[:-1] > 0

@@ -1,3 +1,4 @@
+import hashlib
 import math
 import random
 from collections import Counter
@@ -30,7 +31,7 @@ def test_edits_and_likeness(spark, monkeypatch):
             text, following = text or "", following or ""
             third = len(text) // 3
             edited = text[: len(text) - third] + following[:third]
-            assert (got[i].n_chars, got[i].edited_text) == (len(text), edited)
+            assert (got[i].n_chars, got[i].edited_sha256) == (len(text), hashlib.sha256(edited.encode()).hexdigest())
             errors += [got[i].near_edited - true_similarity(text, edited), got[i].near_next - true_similarity(text, following)]
         assert len(got) == len(rows) and max(map(abs, errors)) < 0.25 and abs(sum(errors) / len(errors)) < 0.02
 
