@@ -75,8 +75,8 @@ def _in_blocks(docs: DataFrame) -> DataFrame:
     placed = docs.withColumn("place", F.col("id").cast("double"))
     inner = sorted(set(placed.approxQuantile("place", [k / blocks for k in range(1, blocks)], 1 / (4 * blocks)))) if blocks > 1 else []
     if not inner:
-        return docs.withColumn("block", F.lit(0.0))
-    return Bucketizer(splits=[-float("inf"), *inner, float("inf")], inputCol="place", outputCol="block").transform(placed).drop("place")
+        return docs.withColumn("block", F.lit(0))
+    return Bucketizer(splits=[-float("inf"), *inner, float("inf")], inputCol="place", outputCol="block").transform(placed).drop("place").withColumn("block", F.col("block").cast("int"))
 
 
 def compared_with_edits(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -100,12 +100,17 @@ def compared_with_edits(docs: DataFrame, *, id_col: str = "doc_id", text_col: st
     third = F.floor(length / 3).cast("int")
     edited = rows.withColumn("n_chars", length.cast("long")).withColumn("edited_text", F.concat(F.substring("text", F.lit(1), length - third), F.substring("next", F.lit(1), third)))
 
-    keys = ["block", "row", "lent", "id"]
+    edited = edited.withColumn("digest", F.unhex(F.sha2(F.col("edited_text").cast("binary"), 256)))
+
+    keys = ["block", "row", "lent", "id", "n_chars", "digest"]
     both = edited.select(*keys, F.posexplode(F.array("text", "edited_text")).alias("which", "text"))
     sampled = fingerprints(both, keys).withColumn("next", F.lead("first").over(Window.partitionBy("block").orderBy("row"))).where("not lent")
-    results = sampled.select(
-        "block", "row", as_text(F.col("first")).alias("fingerprint"), as_text(F.col("second")).alias("edited_fingerprint"),
-        likeness(F.col("first"), F.col("second")).alias("near_edited"), likeness(F.col("first"), F.col("next")).alias("near_next"),
+    return sampled.select(
+        F.col("id").alias(id_col),
+        "n_chars",
+        F.lower(F.hex("digest")).alias("edited_sha256"),
+        as_text(F.col("first")).alias("fingerprint"),
+        as_text(F.col("second")).alias("edited_fingerprint"),
+        likeness(F.col("first"), F.col("second")).alias("near_edited"),
+        likeness(F.col("first"), F.col("next")).alias("near_next"),
     )
-    digest = F.sha2(F.col("edited_text").cast("binary"), 256).alias("edited_sha256")
-    return edited.where("not lent").select("block", "row", F.col("id").alias(id_col), "n_chars", digest).join(results, ["block", "row"]).drop("block", "row")
