@@ -92,15 +92,3 @@ def ntz(value: dt.datetime | dt.date) -> Column:
     if not isinstance(value, dt.datetime):
         value = dt.datetime.combine(value, dt.time())
     return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
-
-
-def wall_clock_as_instant(ts: Column | str) -> Column:
-    """A ``timestamp_ntz`` read as UTC and returned as a zoned ``timestamp``, whatever the session zone.
-
-    Streaming watermarks need zoned timestamps; reading the wall clock as UTC
-    keeps its order and spacing exactly.
-    """
-    ts = _col(ts)
-    return F.make_timestamp(
-        F.year(ts), F.month(ts), F.dayofmonth(ts), F.hour(ts), F.minute(ts), F.extract(F.lit("SECOND"), ts), F.lit("UTC")
-    )

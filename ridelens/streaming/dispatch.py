@@ -2,10 +2,10 @@
 per-offer protocol table and daily offer-quality report kept current as events
 arrive.
 
-The log arrives in arrival order and ``logged_at_local`` is the arrival time,
-so copies of an event are caught by deduplicating within a watermark on
-arrival time: state stays bounded, and an event that happened long ago but
-arrives now is still kept, because lateness is measured on arrival.
+Copies of an event may arrive any time apart, and fleets in different zones
+write different clocks, so no watermark can tell when an event id is done with.
+Each batch is therefore compared with the ids already stored, and no event is
+dropped for being late.
 
 The quality tables are maintained in ``foreachBatch``: the batch's counted
 events (joined to the provider's offers, read whole) go to an event store
@@ -22,7 +22,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ridelens.functions.time import wall_clock_as_instant
 from ridelens.plans.offer_quality import (
     DEFAULT_WINDOW,
     aggregate_offer_events,
@@ -34,10 +33,7 @@ from ridelens.plans.offer_quality import (
 )
 from ridelens.plans.params import OfferWindow
 from ridelens.sources.tables import Tables, run_dir
-from ridelens.streaming.store import checkpoint_dir, replace_partitions, store_batch, touched
-
-# How far behind the latest arrival time a repeated delivery is still recognised.
-DEDUP_DELAY = "1 hour"
+from ridelens.streaming.store import BATCH, checkpoint_dir, replace_partitions, store_batch, stored_rows, touched
 
 PROTOCOL_COLUMNS = [
     "offer_id",
@@ -51,29 +47,32 @@ PROTOCOL_COLUMNS = [
 ]
 
 
-def dedupe_dispatch_log(events: DataFrame, delay: str = DEDUP_DELAY) -> DataFrame:
-    """One copy per event id, tracked for ``delay`` of arrival time; the stored columns unchanged."""
-    columns = events.columns
-    arrivals = events.withColumn("_arrival", wall_clock_as_instant("logged_at_local"))
-    deduped = arrivals.withWatermark("_arrival", delay).dropDuplicatesWithinWatermark(["id"])
-    return deduped.select(*columns)
-
-
 def _trigger(writer, available_now: bool, interval: str):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
 
 
-def start_dispatch_dedup(
-    events: DataFrame, output: str, checkpoint: str, available_now: bool = True, interval: str = "1 minute"
-) -> StreamingQuery:
-    """Appends each new event once to the Parquet table at ``output``."""
-    writer = (
-        dedupe_dispatch_log(events)
-        .writeStream.format("parquet")
-        .outputMode("append")
-        .option("checkpointLocation", checkpoint)
-    )
-    return _trigger(writer, available_now, interval).start(output)
+class DeduplicatedLog:
+    """The dispatch log at ``path`` with each event once, fed by batches that may repeat events."""
+
+    def __init__(self, path: str):
+        self.path = path
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        """Stores the batch's events whose ids no earlier batch has stored."""
+        new = batch.dropDuplicates(["id"])
+        earlier = stored_rows(batch.sparkSession, self.path, batch.schema, before=batch_id)
+        lo, hi = batch.agg(F.min("id"), F.max("id")).first()
+        if lo is not None:
+            # The range reaches the scan, which skips files and row groups of other ids.
+            new = new.join(earlier.where(F.col("id").between(lo, hi)).select("id"), "id", "left_anti")
+        store_batch(new.select(*batch.columns), self.path, batch_id)
+
+    def start(self, events: DataFrame, checkpoint: str, available_now: bool = True, interval: str = "1 minute") -> StreamingQuery:
+        writer = events.writeStream.foreachBatch(self.process).option("checkpointLocation", checkpoint)
+        return _trigger(writer, available_now, interval).start()
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        return spark.read.parquet(self.path).drop(BATCH)
 
 
 class OfferQualityTables:
@@ -116,7 +115,7 @@ class OfferQualityTables:
         replace_partitions(report, self.report, ["local_date"])
 
     def start(self, events: DataFrame, checkpoint: str, available_now: bool = True, interval: str = "1 minute") -> StreamingQuery:
-        writer = dedupe_dispatch_log(events).writeStream.foreachBatch(self.process).option("checkpointLocation", checkpoint)
+        writer = events.writeStream.foreachBatch(self.process).option("checkpointLocation", checkpoint)
         return _trigger(writer, available_now, interval).start()
 
     def read_report(self, spark: SparkSession) -> DataFrame:
@@ -135,9 +134,9 @@ class OfferQualityTables:
 def dispatch_event_dedup_stream_job(spark: SparkSession, root: str) -> DataFrame:
     """Streams the dispatch log into a deduplicated table and returns that table."""
     out = run_dir(spark, "dispatch_event_dedup_stream")
-    query = start_dispatch_dedup(Tables(spark, root).stream("dispatch_events"), out, checkpoint_dir(spark, os.path.basename(out)))
-    query.awaitTermination()
-    return spark.read.parquet(out)
+    log = DeduplicatedLog(out)
+    log.start(Tables(spark, root).stream("dispatch_events"), checkpoint_dir(spark, os.path.basename(out))).awaitTermination()
+    return log.read(spark)
 
 
 def offer_quality_stream_job(spark: SparkSession, root: str) -> DataFrame:

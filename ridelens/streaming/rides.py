@@ -10,11 +10,11 @@ touches few buckets, and each rebuild reads only the rides, strategies and
 offers of those id ranges, through filters pushed into the scans. Repeated
 events are harmless because the rebuild counts distinct event ids.
 
-Response summary: offers are deduplicated by id in streaming state, then
-folded into exact counts per (provider, status, second). Quantiles are exact
-weighted percentiles over those counts, so a provider's summary is rebuilt
-from a table whose size is bounded by the distinct response times, not by the
-number of offers.
+Response summary: an offer arrives when it is made and again when it is
+answered. Every version goes to a store by id range; for the ranges a batch
+touches, the latest version of each offer is folded into exact counts per
+(provider, status, second). The summary is a weighted aggregate over those
+counts, whose number is bounded by the distinct response times and id ranges.
 """
 
 from __future__ import annotations
@@ -31,12 +31,15 @@ from ridelens.plans.params import CLOSED_OFFER_STATUSES, RideCohort
 from ridelens.plans.rides import DEFAULT_RIDES, assemble_ride_facts, count_offers_per_ride, immediate_rides, summarize_ride_log
 from ridelens.sources.schemas import RIDE_EVENTS
 from ridelens.sources.tables import Tables, run_dir
-from ridelens.streaming.store import checkpoint_dir, replace_partitions, store_batch, touched
+from ridelens.streaming.store import BATCH, checkpoint_dir, replace_partitions, store_batch, touched
 
 # Ride ids per bucket of the ride-facts table and its event store.
 RIDE_BUCKET_WIDTH = 1 << 16
 # Most separate id ranges spelled out in a scan filter; beyond it one covering range is used.
 MAX_SCAN_RANGES = 64
+# Offer ids per range of the response-summary store.
+OFFER_BUCKET_WIDTH = 1 << 20
+OFFER_COLUMNS = ["id", "provider_id", "status", "created_at", "updated_at"]
 FACT_COLUMNS = [
     "ride_id",
     "provider_id",
@@ -130,48 +133,46 @@ class RideFactsTable:
 
 
 class ResponseSummaryTable:
-    """Per-provider and status response-time summary under ``root``, fed by batches of offers."""
+    """Per-provider and status response-time summary under ``root``, fed by batches of offers in any of their versions."""
 
     def __init__(self, root: str, below: int = 200, statuses: tuple[str, ...] = CLOSED_OFFER_STATUSES):
         self.below, self.statuses = below, statuses
+        self.versions = os.path.join(root, "offer_versions")
         self.counts = os.path.join(root, "response_counts")
-        self.summary = os.path.join(root, "response_summary")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        """Stores the batch's offer versions, then recounts the id ranges it touched."""
         spark = batch.sparkSession
-        secs = seconds_between("created_at", "updated_at")
-        timed = batch.where(F.col("status").isin(list(self.statuses))).withColumn("seconds", secs)
-        timed = timed.where(F.col("seconds").isNotNull() & (F.col("seconds") < F.lit(self.below)))
-        counts = timed.groupBy("provider_id", "status", "seconds").agg(F.count(F.lit(1)).alias("c"))
-        store_batch(counts, self.counts, batch_id, partition_by=["provider_id"])
-        providers = touched(spark, self.counts, batch_id, "provider_id")
-        if not providers:
+        rows = batch.select(*OFFER_COLUMNS).distinct().withColumn("bucket", _bucket("id", OFFER_BUCKET_WIDTH))
+        buckets = [r.bucket for r in rows.select("bucket").distinct().collect()]
+        store_batch(rows, self.versions, batch_id, partition_by=["bucket"])
+        if not buckets:
             return
-        stored = spark.read.parquet(self.counts).where(F.col("provider_id").isin(providers))
-        merged = stored.groupBy("provider_id", "status", "seconds").agg(F.sum("c").alias("c"))
-        summary = merged.groupBy("provider_id", "status").agg(
-            F.sum("c").alias("n"),
-            (F.sum(F.col("seconds") * F.col("c")) / F.sum("c")).alias("mean"),
-            F.percentile(F.col("seconds"), SUMMARY_PROBS, F.col("c")).alias("q"),
-        )
-        summary = summary.select(
-            "provider_id",
-            "status",
-            F.col("n").cast("long").alias("n"),
-            F.col("mean").cast("double").alias("mean"),
-            *[F.col("q")[i].alias(name) for i, name in enumerate(["median", "p75", "p95", "p99"])],
-        )
-        replace_partitions(summary, self.summary, ["provider_id"])
+        stored = spark.read.parquet(self.versions).where(F.col("bucket").isin(buckets))
+        version = F.struct("updated_at", BATCH, "status", "provider_id", "created_at")
+        latest = stored.groupBy("bucket", "id").agg(F.max(version).alias("v")).select("bucket", "v.*")
+        # Offers outside the summary are counted without a time, so that a range never loses its last row.
+        secs = seconds_between("created_at", "updated_at")
+        timed = F.when(F.col("status").isin(list(self.statuses)) & (secs < F.lit(self.below)), secs)
+        counts = latest.groupBy("bucket", "provider_id", "status", timed.alias("seconds")).agg(F.count(F.lit(1)).alias("c"))
+        replace_partitions(counts, self.counts, ["bucket"])
 
     def start(self, offers: DataFrame, checkpoint: str, available_now: bool = True, interval: str = "1 minute") -> StreamingQuery:
-        writer = offers.dropDuplicates(["id"]).writeStream.foreachBatch(self.process).option("checkpointLocation", checkpoint)
+        writer = offers.writeStream.foreachBatch(self.process).option("checkpointLocation", checkpoint)
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
         return writer.start()
 
     def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.summary).select(
-            "provider_id", "status", "n", "mean", "median", "p75", "p95", "p99"
+        """The summary of all offers counted so far."""
+        counts = spark.read.parquet(self.counts).where("seconds is not null")
+        merged = counts.groupBy("provider_id", "status", "seconds").agg(F.sum("c").alias("c"))
+        summary = merged.groupBy("provider_id", "status").agg(
+            F.sum("c").cast("long").alias("n"),
+            (F.sum(F.col("seconds") * F.col("c")) / F.sum("c")).cast("double").alias("mean"),
+            F.percentile(F.col("seconds"), SUMMARY_PROBS, F.col("c")).alias("q"),
         )
+        quantiles = [F.col("q")[i].alias(name) for i, name in enumerate(["median", "p75", "p95", "p99"])]
+        return summary.select("provider_id", "status", "n", "mean", *quantiles)
 
 
 def ride_facts_upsert_job(spark: SparkSession, root: str) -> DataFrame:

@@ -41,7 +41,7 @@ def store_batch(rows: DataFrame, store: str, batch_id: int, partition_by: Sequen
 
 def stored_rows(spark: SparkSession, store: str, schema: StructType, before: int | None = None) -> DataFrame:
     """Rows of the event store, optionally only those of batches before ``before``."""
-    full = StructType([*schema.fields]).add(BATCH, "int")
+    full = StructType([*schema.fields]).add(BATCH, "integer")
     rows = read_or_empty(spark, store, full)
     if before is not None:
         rows = rows.where(F.col(BATCH) < F.lit(int(before)))

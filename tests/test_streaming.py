@@ -1,6 +1,7 @@
 """Streams fed file by file, stopped midway and restarted, must end equal to the batch results."""
 
 import os
+from datetime import datetime
 
 import pyarrow.parquet as pq
 import pytest
@@ -8,7 +9,7 @@ import pytest
 from oracle import assert_same
 from ridelens.plans import offer_quality_sql, response_sql, rides_sql
 from ridelens.sources.tables import Tables, read_table_stream
-from ridelens.streaming.dispatch import OfferQualityTables, start_dispatch_dedup
+from ridelens.streaming.dispatch import DeduplicatedLog, OfferQualityTables
 from ridelens.streaming.rides import RIDE_BUCKET_WIDTH, RideFactsTable, ResponseSummaryTable, in_buckets
 
 PARTS = 6
@@ -46,19 +47,49 @@ def _run_in_two_halves(spark, sf001, tmp_path, name, start):
     start(read_table_stream(spark, landing, name, max_files_per_trigger=1), checkpoint).awaitTermination()
 
 
-def test_dedup_stream_keeps_each_event_once_across_restart(spark, sf001, tmp_path):
-    out = str(tmp_path / "out")
-    _run_in_two_halves(
-        spark, sf001, tmp_path, "dispatch_events", lambda events, ckpt: start_dispatch_dedup(events, out, ckpt)
-    )
-    assert_same(spark.read.parquet(out), "SELECT DISTINCT * FROM dispatch_events", sf001)
+@pytest.fixture(params=["sf0.01", "odd"])
+def root(request, data_root):
+    return os.path.join(data_root, request.param)
 
 
-def test_offer_quality_tables_across_restart(spark, sf001, tmp_path):
-    tables = OfferQualityTables(Tables(spark, sf001), str(tmp_path / "tables"))
-    _run_in_two_halves(spark, sf001, tmp_path, "dispatch_events", tables.start)
-    assert_same(tables.read_report(spark), offer_quality_sql.DAILY_OFFER_QUALITY_SQL, sf001)
-    assert_same(tables.read_protocol(spark), offer_quality_sql.OFFER_PROTOCOL_CHECK_SQL, sf001)
+def test_dedup_stream_keeps_each_event_once_across_restart(spark, root, tmp_path):
+    log = DeduplicatedLog(str(tmp_path / "out"))
+    _run_in_two_halves(spark, root, tmp_path, "dispatch_events", log.start)
+    got = log.read(spark)
+    ids = spark.read.parquet(os.path.join(root, "dispatch_events.parquet")).select("id").distinct()
+    assert got.count() == ids.count() == got.join(ids, "id").count()
+    if root.endswith("sf0.01"):
+        assert_same(got, "SELECT DISTINCT * FROM dispatch_events", root)
+
+
+def test_offer_quality_tables_across_restart(spark, root, tmp_path):
+    tables = OfferQualityTables(Tables(spark, root), str(tmp_path / "tables"))
+    _run_in_two_halves(spark, root, tmp_path, "dispatch_events", tables.start)
+    assert_same(tables.read_report(spark), offer_quality_sql.DAILY_OFFER_QUALITY_SQL, root)
+    assert_same(tables.read_protocol(spark), offer_quality_sql.OFFER_PROTOCOL_CHECK_SQL, root)
+
+
+def test_events_of_a_fleet_three_zones_west_arrive_last_and_stay(spark, tmp_path):
+    """Made-up events: the later batch is stamped three hours earlier and repeats one event of the first."""
+    log = DeduplicatedLog(str(tmp_path / "out"))
+    schema = "id long, logged_at_local timestamp_ntz"
+    east, west = datetime(2024, 3, 1, 12), datetime(2024, 3, 1, 9)
+    log.process(spark.createDataFrame([(1, east), (3, east)], schema), 0)
+    log.process(spark.createDataFrame([(2, west), (3, east), (4, west), (4, west)], schema), 1)
+    log.process(spark.createDataFrame([(2, west), (3, east), (4, west), (4, west)], schema), 1)
+    log.process(spark.createDataFrame([], schema), 2)
+    assert sorted(r.id for r in log.read(spark).collect()) == [1, 2, 3, 4]
+
+
+def test_an_offer_counts_once_with_its_answer(spark, tmp_path):
+    """Made-up offers: one is pending in the first batch and accepted in the second; its first version comes again."""
+    table = ResponseSummaryTable(str(tmp_path / "tables"))
+    at = lambda second: datetime(2024, 3, 1, 12, 0, second)
+    schema = "id long, provider_id long, status string, created_at timestamp_ntz, updated_at timestamp_ntz"
+    table.process(spark.createDataFrame([(1, 7, "pending", at(0), None), (2, 7, "accepted", at(0), at(10))], schema), 0)
+    table.process(spark.createDataFrame([(1, 7, "accepted", at(0), at(30))], schema), 1)
+    table.process(spark.createDataFrame([(1, 7, "pending", at(0), None)], schema), 2)
+    assert [(r.status, r.n, r.mean) for r in table.read(spark).collect()] == [("accepted", 2, 20.0)]
 
 
 @pytest.mark.parametrize("width", [RIDE_BUCKET_WIDTH, 256])
