@@ -18,8 +18,8 @@ _checked: dict[tuple[str, int, int], tuple[float, bool]] = {}
 def fits_broadcast(dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bool:
     """True when ``dim`` has at most ``max_rows`` rows.
 
-    Counts at most ``max_rows + 1`` rows, so the check stays cheap even when the
-    side turns out to be large. The answer for the same plan is reused within a
+    Each task of the count sends one number, so the check moves no rows however
+    large the side turns out to be. The answer for the same plan is reused within a
     session for ``SIZE_CHECK_SECONDS``, after which the plan is counted again.
     """
     key = (dim.sparkSession.sparkContext.applicationId, dim.semanticHash(), max_rows)
@@ -27,7 +27,7 @@ def fits_broadcast(dim: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> bo
     seen = _checked.get(key)
     if seen is not None and now - seen[0] < SIZE_CHECK_SECONDS:
         return seen[1]
-    fits = dim.limit(max_rows + 1).count() <= max_rows
+    fits = dim.count() <= max_rows
     _checked[key] = (now, fits)
     return fits
 

@@ -12,7 +12,7 @@ from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructType, TimestampNTZType
 
 from ridelens.sources.schemas import TABLE_SCHEMAS
 from ridelens.sources.sinks import write_table
@@ -42,8 +42,11 @@ def jdbc_options(
     fetch_size: int = 10_000,
     properties: dict[str, str] | None = None,
 ) -> dict[str, str]:
-    """Options of a JDBC read; with a partition column the read is split into ``num_partitions`` id ranges."""
-    options = {"url": url, "dbtable": table, "fetchsize": str(fetch_size), **(properties or {})}
+    """Options of a JDBC read; with a partition column the read is split into ``num_partitions`` id ranges.
+
+    Date-times are read as the wall clock that the database stores, whatever the session's zone.
+    """
+    options = {"url": url, "dbtable": table, "fetchsize": str(fetch_size), "preferTimestampNTZ": "true", **(properties or {})}
     if partition_column is not None:
         if lower_bound is None or upper_bound is None or not num_partitions:
             raise ValueError("a partitioned read needs lower_bound, upper_bound and num_partitions")
@@ -83,8 +86,14 @@ def read_jdbc_table(
 
 
 def conform(df: DataFrame, schema: StructType) -> DataFrame:
-    """The declared columns in declared order and types; a column the source lacks becomes NULL."""
-    present = set(df.columns)
+    """The declared columns in declared order and types; a column the source lacks becomes NULL.
+
+    A zoned timestamp where a wall clock is declared is an error: casting it would shift it by the session's zone.
+    """
+    present = dict(df.dtypes)
+    zoned = [f.name for f in schema.fields if f.dataType == TimestampNTZType() and present.get(f.name) == "timestamp"]
+    if zoned:
+        raise ValueError(f"zoned timestamps where wall clocks are declared: {', '.join(zoned)}")
     return df.select(
         *[
             (F.col(f.name) if f.name in present else F.lit(None)).cast(f.dataType).alias(f.name)

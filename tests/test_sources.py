@@ -4,6 +4,12 @@ import os
 import subprocess
 import sys
 import textwrap
+from datetime import datetime
+
+import pytest
+from pyspark.sql.types import StructField, StructType, TimestampNTZType
+
+from ridelens.sources.jdbc import conform, jdbc_options
 
 ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 
@@ -32,3 +38,12 @@ def test_local_session_without_checkpoint_folder_gets_one(tmp_path):
     done = subprocess.run([sys.executable, "-c", _SCRIPT], env=env, capture_output=True, text=True, timeout=300)
     assert done.returncode == 0, done.stderr[-2000:]
     assert done.stdout.strip().endswith("ok")
+
+
+def test_database_times_stay_wall_clocks(spark):
+    assert jdbc_options("jdbc:x", "rides")["preferTimestampNTZ"] == "true"
+    schema = StructType([StructField("created_at", TimestampNTZType())])
+    noon = spark.sql("select timestamp_ntz'2024-03-01 12:00:00' as created_at")
+    assert conform(noon, schema).first().created_at == datetime(2024, 3, 1, 12)
+    with pytest.raises(ValueError, match="created_at"):
+        conform(spark.sql("select timestamp'2024-03-01 12:00:00' as created_at"), schema)
