@@ -64,9 +64,10 @@ def fit(docs: DataFrame, labels: DataFrame, *, label_col: str = "toxic", max_row
     kind = sample.schema["id"].dataType.simpleString()
     table = sample.mapInArrow(slots, f"id {kind}, label int, slots array<int>").toArrow().sort_by([("id", "ascending"), ("label", "ascending")])
     intercept = 1 << FEATURE_BITS
-    examples = [np.append(x.values.to_numpy(), intercept) for x in table.column("slots")]
+    examples = [np.append(x.values.to_numpy(), np.int32(intercept)) for x in table.column("slots")]
+    ones = np.ones(max(map(len, examples), default=0))
     penalty = 1 + len(examples) / 2000
-    weights = ftrl.fit([(x, np.ones(len(x))) for x in examples], table.column("label").to_numpy(), intercept + 1, alpha=1.0, l1=penalty)[:, 0]
+    weights = ftrl.fit([(x, ones[: len(x)]) for x in examples], table.column("label").to_numpy(), intercept + 1, alpha=1.0, l1=penalty)[:, 0]
     used = np.flatnonzero(weights[:intercept])
     return Model(used, weights[used], float(weights[intercept]))
 
