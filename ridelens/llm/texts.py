@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 #: Texts are handled in blocks of about so many bytes, which bounds the memory of the arrays derived from them.
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 512 << 10
 
 _U64 = np.uint64
 _BASE = 0x9E3779B97F4A7C15
