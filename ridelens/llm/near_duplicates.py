@@ -167,7 +167,7 @@ def near_duplicate_groups(
     )
 
     def confirm(table: pa.Table) -> pa.Table:
-        sets = shingle_sets(table.column("text").combine_chunks(), shingle_words)
+        sets = [s for batch in blocks(table.to_batches(), "text") for s in shingle_sets(batch.column("text"), shingle_words)]
         group = linked_groups(sets, similarity, BANDS * rows)
         ids = table.column("id").combine_chunks()
         return pa.table({"id": ids, "first": ids.take(pa.array(group))})

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ridelens.llm.ftrl import sigmoid
+from ridelens.llm.texts import blocks
 
 #: Kinds of the fixed patterns, in the order in which spans are listed; credentials found by the classifier follow.
 KINDS = ("email", "ip", "card", "phone")
@@ -131,11 +132,11 @@ def fit(docs: DataFrame, *, text_col: str = "text") -> Model:
     """
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in blocks(batches, text_col):
             rows = [list(f) for t in batch.column(0) if (text := t.as_py()) and TOKEN.search(text) for *_, f in candidates(text, pattern_spans(text))]
             yield pa.RecordBatch.from_arrays([pa.array(rows, pa.list_(pa.int32()))], names=["features"])
 
-    counted = docs.select(F.col(text_col).cast("string")).mapInArrow(count, "features array<int>").groupBy("features").count().orderBy("features").collect()
+    counted = docs.select(F.col(text_col).cast("string").alias(text_col)).mapInArrow(count, "features array<int>").groupBy("features").count().orderBy("features").collect()
     if not counted:
         return Model(np.array([-10.0]))
     features, counts = np.array([r["features"] for r in counted]), np.array([r["count"] for r in counted], float)
@@ -172,7 +173,7 @@ def personal_data(docs: DataFrame, model: Model, *, id_col: str = "doc_id", text
     span = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in blocks(batches, "_text"):
             rows = [all_spans(text, model) if (text := t.as_py()) and _SUSPECT.search(text) else [] for t in batch.column(1)]
             spans = pa.array([[dict(zip(("kind", "start", "end"), s, strict=True)) for s in row] for row in rows], pa.list_(span))
             yield pa.RecordBatch.from_arrays([batch.column(0), spans], names=[id_col, "spans"])
@@ -194,7 +195,7 @@ def without_personal_data(docs: DataFrame, model: Model, *, text_col: str = "tex
     """``docs`` with every span in ``text_col`` redacted; all rows and columns stay, and null texts stay null."""
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in blocks(batches, text_col):
             at = batch.schema.get_field_index(text_col)
             texts = [redacted(t, all_spans(t, model)) if t and _SUSPECT.search(t) else t for t in batch.column(at).to_pylist()]
             yield batch.set_column(at, batch.schema.field(at), pa.array(texts, batch.schema.field(at).type))
