@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 
 def _col(c: Column | str) -> Column:
@@ -38,3 +42,16 @@ def indicator(condition: Column) -> Column:
 def share(part: Column | str, whole: Column | str) -> Column:
     """``part / whole`` as a double, NULL when ``whole`` is 0."""
     return F.try_divide(_col(part).cast("double"), _col(whole).cast("double"))
+
+
+@F.pandas_udf(StringType())
+def _composed(names: pd.Series) -> pd.Series:
+    return names.map(lambda s: unicodedata.normalize("NFC", " ".join(unicodedata.normalize("NFC", s).lower().split())), na_action="ignore")
+
+
+def name_key(name: Column | str) -> Column:
+    """A name in lower case with composed accents and single spaces; NULL if missing or blank.
+
+    Spark has no function that composes accents, so this runs in Python; apply it to distinct names.
+    """
+    return F.nullif(_composed(_col(name)), F.lit(""))

@@ -51,6 +51,11 @@ def to_local(ts: Column | str, zone: Column | str) -> Column:
     return F.convert_timezone(F.lit("UTC"), zone_col, _col(ts))
 
 
+def to_utc(ts: Column | str, zone: Column) -> Column:
+    """Wall clock of ``zone`` (a column of names, NULL or valid) to the UTC wall clock."""
+    return F.convert_timezone(zone, F.lit("UTC"), _col(ts))
+
+
 def seconds_between(start: Column | str, end: Column | str) -> Column:
     """Signed whole seconds from ``start`` to ``end``, truncated toward zero."""
     return (_col(end) - _col(start)).cast("long")

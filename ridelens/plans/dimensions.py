@@ -1,4 +1,4 @@
-"""Lookups over the small provider and zone dimensions."""
+"""Lookups over the small provider, zone and event-type dimensions."""
 
 from __future__ import annotations
 
@@ -27,3 +27,8 @@ def real_providers(t: Tables) -> DataFrame:
     return t.providers.where(F.col("virtual") == 0).select(
         F.col("id").alias("provider_id"), F.col("name").alias("provider_name")
     )
+
+
+def event_types(t: Tables) -> DataFrame:
+    """``dispatch_event_type_id, description`` of every type of dispatch event."""
+    return t.dispatch_event_types.select(F.col("id").alias("dispatch_event_type_id"), "description")

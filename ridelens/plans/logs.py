@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from ridelens.functions.text import share
 from ridelens.functions.time import exact_seconds_between, seconds_between, to_local, valid_zone_name
 from ridelens.operators.joins import join_dimension
-from ridelens.plans.dimensions import provider_zones
+from ridelens.plans.dimensions import event_types, provider_zones
 from ridelens.operators.distributions import quantile_summary
 from ridelens.plans.params import (
     ACCEPT_EVENT,
@@ -33,10 +33,6 @@ from ridelens.sources.tables import Tables
 LATE_AFTER_SECONDS = 300
 
 
-def _types(t: Tables) -> DataFrame:
-    return t.dispatch_event_types.select(F.col("id").alias("dispatch_event_type_id"), "description")
-
-
 def one_copy_per_event(events: DataFrame) -> DataFrame:
     """Keeps one row per event id; copies of an event are identical rows.
 
@@ -56,7 +52,7 @@ def one_copy_per_event(events: DataFrame) -> DataFrame:
 def ingest_dispatch_events(t: Tables) -> DataFrame:
     """The dispatch log with one row per event id, its type description and its local event date."""
     events = one_copy_per_event(t.dispatch_events).withColumn("event_date", F.to_date("event_at_local"))
-    clean = join_dimension(events, _types(t), "dispatch_event_type_id", "left")
+    clean = join_dimension(events, event_types(t), "dispatch_event_type_id", "left")
     return clean.select(*DISPATCH_EVENTS.fieldNames(), "description", "event_date")
 
 
@@ -136,7 +132,7 @@ def dispatch_event_type_daily(t: Tables) -> DataFrame:
     daily = events.groupBy("fleet_id", F.to_date("event_at_local").alias("event_date"), "dispatch_event_type_id").agg(
         F.count(F.lit(1)).alias("events"), F.count_distinct("driver_id").alias("drivers")
     )
-    out = join_dimension(daily, _types(t), "dispatch_event_type_id", "left")
+    out = join_dimension(daily, event_types(t), "dispatch_event_type_id", "left")
     return out.select("fleet_id", "event_date", "dispatch_event_type_id", "description", "events", "drivers")
 
 
@@ -164,7 +160,7 @@ def ambiguous_driver_codes(t: Tables) -> DataFrame:
 def offers_without_events(t: Tables) -> DataFrame:
     """Per provider and UTC creation date: offers, offers with no dispatch event, and offers with no offer event."""
     events = join_dimension(
-        t.dispatch_events.select("ride_offer_id", "dispatch_event_type_id"), _types(t), "dispatch_event_type_id", "left"
+        t.dispatch_events.select("ride_offer_id", "dispatch_event_type_id"), event_types(t), "dispatch_event_type_id", "left"
     )
     traces = events.groupBy("ride_offer_id").agg(
         F.max(F.when(F.col("description") == OFFER_EVENT, 1).otherwise(0)).alias("has_offer_event")
@@ -198,7 +194,7 @@ def driver_offer_stats(t: Tables) -> DataFrame:
     events = t.dispatch_events.where(F.col("driver_id").isNotNull()).select(
         "fleet_id", "driver_id", "ride_offer_id", "dispatch_event_type_id"
     )
-    events = join_dimension(events, _types(t), "dispatch_event_type_id", "left")
+    events = join_dimension(events, event_types(t), "dispatch_event_type_id", "left")
     kinds = {
         "offers": OFFER_EVENT,
         "accepts": ACCEPT_EVENT,
@@ -242,7 +238,7 @@ def dispatch_response_latency(t: Tables) -> DataFrame:
     events = one_copy_per_event(
         t.dispatch_events.select("id", "ride_offer_id", "dispatch_event_type_id", "fleet_id", "driver_id", "event_at_local")
     )
-    events = join_dimension(events, _types(t), "dispatch_event_type_id", "left")
+    events = join_dimension(events, event_types(t), "dispatch_event_type_id", "left")
     is_offer = F.col("description") == OFFER_EVENT
     is_response = F.col("description").isin(list(RESPONSE_EVENTS))
     per_offer = events.groupBy("ride_offer_id").agg(

@@ -18,6 +18,7 @@ ACCEPT_EVENT = "Accept"
 MANUAL_REJECT_EVENT = "Ride Manual Reject"
 AUTO_REJECT_EVENT = "Ride Auto-Reject"
 METER_ON_EVENT = "Meter On/Load"
+METER_OFF_EVENT = "Meter Off"
 
 # Ride log event names.
 ASSIGNED = "assigned"
