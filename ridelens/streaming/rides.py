@@ -56,7 +56,8 @@ FACT_COLUMNS = [
 SUMMARY_PROBS = [0.5, 0.75, 0.95, 0.99]
 
 
-def _bucket(column: str, width: int) -> Column:
+def id_bucket(column: str, width: int) -> Column:
+    """Number of the range of ``width`` ids that an id lies in."""
     return F.floor(F.col(column) / F.lit(width)).cast("long")
 
 
@@ -74,7 +75,7 @@ def in_buckets(column: str, buckets: list[int], width: int) -> Column:
     covered = ranges[0]
     for r in ranges[1:]:
         covered = covered | r
-    return covered & _bucket(column, width).isin(buckets)
+    return covered & id_bucket(column, width).isin(buckets)
 
 
 class RideFactsTable:
@@ -86,7 +87,7 @@ class RideFactsTable:
         self.facts = os.path.join(root, "ride_facts")
 
     def _rides(self) -> DataFrame:
-        return immediate_rides(self.t, self.c).withColumn("bucket", _bucket("ride_id", self.width))
+        return immediate_rides(self.t, self.c).withColumn("bucket", id_bucket("ride_id", self.width))
 
     def _rebuild(self, events: DataFrame, buckets: list[int] | None = None) -> None:
         """Rebuilds the facts of the rides in ``buckets`` (all rides when None) from ride-log rows ``events``."""
@@ -114,7 +115,7 @@ class RideFactsTable:
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        events = batch.select(*RIDE_EVENTS.fieldNames()).withColumn("bucket", _bucket("ride_id", self.width))
+        events = batch.select(*RIDE_EVENTS.fieldNames()).withColumn("bucket", id_bucket("ride_id", self.width))
         store_batch(events.distinct(), self.store, batch_id, partition_by=["bucket"])
         buckets = touched(spark, self.store, batch_id, "bucket")
         if not buckets:
@@ -143,7 +144,7 @@ class ResponseSummaryTable:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Stores the batch's offer versions, then recounts the id ranges it touched."""
         spark = batch.sparkSession
-        rows = batch.select(*OFFER_COLUMNS).distinct().withColumn("bucket", _bucket("id", OFFER_BUCKET_WIDTH))
+        rows = batch.select(*OFFER_COLUMNS).distinct().withColumn("bucket", id_bucket("id", OFFER_BUCKET_WIDTH))
         buckets = [r.bucket for r in rows.select("bucket").distinct().collect()]
         store_batch(rows, self.versions, batch_id, partition_by=["bucket"])
         if not buckets:
