@@ -69,6 +69,27 @@ def as_text(samples: Column) -> Column:
     return F.array_join(F.transform(samples, lambda s: F.lpad(F.lower(F.hex(s.cast("long"))), 4, "0")), "")
 
 
+def compared_versions(texts: DataFrame, keep: list[str]) -> DataFrame:
+    """Fingerprints of two versions of every text, and how alike the versions and neighbouring texts are.
+
+    Rows have ``text`` and ``other_text`` (null is empty), and their place as ``row`` in a ``block``. Where the last row
+    of a block has a neighbour in another one, a copy of that neighbour follows it, marked ``lent``; such copies are not
+    returned. Returns the columns ``keep``, ``fingerprint``, ``other_fingerprint``, ``near_other`` and ``near_next`` (null
+    without a next row); other columns are ignored.
+    """
+    keys = ["block", "row", "lent", *keep]
+    both = texts.select(*keys, F.posexplode(F.array("text", "other_text")).alias("which", "text"))
+    following = F.lead("first").over(Window.partitionBy("block").orderBy("row"))
+    sampled = fingerprints(both, keys).withColumn("next", following).where("not lent")
+    return sampled.select(
+        *keep,
+        as_text(F.col("first")).alias("fingerprint"),
+        as_text(F.col("second")).alias("other_fingerprint"),
+        likeness(F.col("first"), F.col("second")).alias("near_other"),
+        likeness(F.col("first"), F.col("next")).alias("near_next"),
+    )
+
+
 def _in_blocks(docs: DataFrame) -> DataFrame:
     """Adds ``block``, a number that rises with the id; blocks have about as many rows each."""
     blocks = min(max(docs.count() // BLOCK_ROWS, 1), MAX_BLOCKS)
@@ -102,15 +123,7 @@ def compared_with_edits(docs: DataFrame, *, id_col: str = "doc_id", text_col: st
 
     edited = edited.withColumn("digest", F.unhex(F.sha2(F.col("edited_text").cast("binary"), 256)))
 
-    keys = ["block", "row", "lent", "id", "n_chars", "digest"]
-    both = edited.select(*keys, F.posexplode(F.array("text", "edited_text")).alias("which", "text"))
-    sampled = fingerprints(both, keys).withColumn("next", F.lead("first").over(Window.partitionBy("block").orderBy("row"))).where("not lent")
-    return sampled.select(
-        F.col("id").alias(id_col),
-        "n_chars",
-        F.lower(F.hex("digest")).alias("edited_sha256"),
-        as_text(F.col("first")).alias("fingerprint"),
-        as_text(F.col("second")).alias("edited_fingerprint"),
-        likeness(F.col("first"), F.col("second")).alias("near_edited"),
-        likeness(F.col("first"), F.col("next")).alias("near_next"),
-    )
+    compared = compared_versions(edited.withColumnRenamed("edited_text", "other_text"), ["id", "n_chars", "digest"])
+    names = ["fingerprint", "other_fingerprint", "near_other", "near_next"]
+    out = ["fingerprint", "edited_fingerprint", "near_edited", "near_next"]
+    return compared.select(F.col("id").alias(id_col), "n_chars", F.lower(F.hex("digest")).alias("edited_sha256"), *(F.col(n).alias(o) for n, o in zip(names, out, strict=True)))
