@@ -8,7 +8,6 @@ as often as the weight they share is to the weight that either has: the generali
 
 from __future__ import annotations
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -17,9 +16,6 @@ BINS = 128
 #: Distinct samples that a bin can show; unequal ones look alike once in so many times.
 SAMPLES = 256
 SPACE = r"[\x20\x09-\x0D]+"
-#: Documents of one stretch of the id order, and the most stretches there are.
-BLOCK_ROWS = 2_000
-MAX_BLOCKS = 10_000
 
 
 def _uniform(key: Column, number: int) -> Column:
@@ -88,42 +84,3 @@ def compared_versions(texts: DataFrame, keep: list[str]) -> DataFrame:
         likeness(F.col("first"), F.col("second")).alias("near_other"),
         likeness(F.col("first"), F.col("next")).alias("near_next"),
     )
-
-
-def _in_blocks(docs: DataFrame) -> DataFrame:
-    """Adds ``block``, a number that rises with the id; blocks have about as many rows each."""
-    blocks = min(max(docs.count() // BLOCK_ROWS, 1), MAX_BLOCKS)
-    placed = docs.withColumn("place", F.col("id").cast("double"))
-    inner = sorted(set(placed.approxQuantile("place", [k / blocks for k in range(1, blocks)], 1 / (4 * blocks)))) if blocks > 1 else []
-    if not inner:
-        return docs.withColumn("block", F.lit(0))
-    return Bucketizer(splits=[-float("inf"), *inner, float("inf")], inputCol="place", outputCol="block").transform(placed).drop("place").withColumn("block", F.col("block").cast("int"))
-
-
-def compared_with_edits(docs: DataFrame, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Fingerprints of every document and of an edited version of it, and how alike they and their neighbours are.
-
-    The edit replaces the last third of the characters by as many from the start of the next document, in descending
-    order of ids (the first follows the last). Returns ``id_col, n_chars, edited_sha256, fingerprint,
-    edited_fingerprint, near_edited, near_next``, with a digest in place of the edited text. Null texts are empty. Rows that share an id follow one another in the
-    order of their texts; rows with a null id are left out. Ids are integers. Other columns are ignored.
-    """
-    given = docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(F.col(text_col).cast("string"), F.lit("")).alias("text")).where("id is not null")
-    placed = _in_blocks(given)
-    downward = Window.orderBy(F.desc("block"))
-    lenders = placed.groupBy("block").agg(F.max("id").alias("id")).select("id", F.coalesce(F.lag("block").over(downward), F.min("block").over(Window.partitionBy())).alias("borrower"))
-    own, lent = F.struct("block", F.lit(False).alias("lent")), F.struct(F.col("borrower").alias("block"), F.lit(True).alias("lent"))
-    spread = placed.join(F.broadcast(lenders), "id", "left").select("id", "text", F.explode(F.when(F.col("borrower").isNull(), F.array(own)).otherwise(F.array(own, lent))).alias("at"))
-
-    order = Window.partitionBy("block").orderBy("lent", F.desc("id"), "text")
-    rows = spread.select("at.block", "at.lent", "id", "text").select("*", F.row_number().over(order).alias("row"), F.lead("text", 1, "").over(order).alias("next"))
-    length = F.char_length("text")
-    third = F.floor(length / 3).cast("int")
-    edited = rows.withColumn("n_chars", length.cast("long")).withColumn("edited_text", F.concat(F.substring("text", F.lit(1), length - third), F.substring("next", F.lit(1), third)))
-
-    edited = edited.withColumn("digest", F.unhex(F.sha2(F.col("edited_text").cast("binary"), 256)))
-
-    compared = compared_versions(edited.withColumnRenamed("edited_text", "other_text"), ["id", "n_chars", "digest"])
-    names = ["fingerprint", "other_fingerprint", "near_other", "near_next"]
-    out = ["fingerprint", "edited_fingerprint", "near_edited", "near_next"]
-    return compared.select(F.col("id").alias(id_col), "n_chars", F.lower(F.hex("digest")).alias("edited_sha256"), *(F.col(n).alias(o) for n, o in zip(names, out, strict=True)))

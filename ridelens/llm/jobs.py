@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from ridelens.llm import decontamination, fingerprints, html_text, language, mixing, near_duplicates, pii, quality, repeated_text, toxicity
+from ridelens.llm import decontamination, html_text, language, mixing, near_duplicates, pii, quality, repeated_text, toxicity
 from ridelens.sources.tables import table_path
 
 #: Weights of the sources in order of their names, repeating.
@@ -75,11 +75,6 @@ def contamination_job(spark: SparkSession, root: str) -> DataFrame:
     return found.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), items.alias("items_sha256"), "contaminated", F.size("near_items").cast("long").alias("n_near_items"))
 
 
-def fingerprints_job(spark: SparkSession, root: str) -> DataFrame:
-    """Fingerprints of every document and of an edited copy, and how alike they and neighbouring documents are."""
-    return fingerprints.compared_with_edits(_table(spark, root, "documents"))
-
-
 def personal_data_job(spark: SparkSession, root: str) -> DataFrame:
     """Per document, counts of personal data that fixed patterns find, their digest, and all spans."""
     docs = _table(spark, root, "documents")

@@ -13,7 +13,6 @@ COLUMNS = {
     "language_job": ["doc_id", "held_out", "lang_pred", "score"],
     "quality_job": ["doc_id", "held_out", "score", "predicted"],
     "contamination_job": ["doc_id", "n_words", "n_hit", "n_items", "items_sha256", "contaminated", "n_near_items"],
-    "fingerprints_job": ["doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"],
     "personal_data_job": ["doc_id", "n_email", "n_ip", "n_card", "n_phone", "base_sha256", "spans"],
     "mixing_job": ["doc_id", "size", "source_size", "target", "taken"],
 }

@@ -1,11 +1,10 @@
-import hashlib
 import math
 import random
 from collections import Counter
 
 from ridelens.llm import fingerprints as fp
 
-SCHEMA = "doc_id long, text string, block string"
+SCHEMA = "block int, row int, lent boolean, doc_id long, text string, other_text string, n long"
 
 
 def true_similarity(a, b):
@@ -17,33 +16,31 @@ def true_similarity(a, b):
 def made_up(n, seed=4):
     rng = random.Random(seed)
     vocabulary = [f"wörd{k}" for k in range(300)]
-    return [(k * k - 40, " ".join(rng.choices(vocabulary, [1 / (j + 1) for j in range(300)], k=rng.choice([1, 4, 50, 600]))), "c") for k in range(n)]
+    return [" ".join(rng.choices(vocabulary, [1 / (j + 1) for j in range(300)], k=rng.choice([1, 4, 50, 600]))) for _ in range(n)]
 
 
-def test_edits_and_likeness(spark, monkeypatch):
-    for block_rows in (fp.BLOCK_ROWS, 7):
-        monkeypatch.setattr(fp, "BLOCK_ROWS", block_rows)
-        rows = [*made_up(60), (-100, None, "c"), (-101, "", "c"), (-102, " \n", "c")]
-        got = {r.doc_id: r for r in fp.compared_with_edits(spark.createDataFrame(rows, SCHEMA).repartition(5)).collect()}
-        order = sorted(rows, reverse=True)
-        errors = []
-        for (i, text, _), (_, following, _) in zip(order, [*order[1:], order[0]], strict=True):
-            text, following = text or "", following or ""
-            third = len(text) // 3
-            edited = text[: len(text) - third] + following[:third]
-            assert (got[i].n_chars, got[i].edited_sha256) == (len(text), hashlib.sha256(edited.encode()).hexdigest())
-            errors += [got[i].near_edited - true_similarity(text, edited), got[i].near_next - true_similarity(text, following)]
-        assert len(got) == len(rows) and max(map(abs, errors)) < 0.25 and abs(sum(errors) / len(errors)) < 0.02
+def compared(spark, pairs, lent=None):
+    rows = [(0, k, k == lent, k, a, b, 7) for k, (a, b) in enumerate(pairs)]
+    return {r.doc_id: r for r in fp.compared_versions(spark.createDataFrame(rows, SCHEMA).repartition(5), ["doc_id"]).collect()}
+
+
+def test_likeness_estimates_similarity(spark):
+    texts = [*made_up(80), None, "", " \n"]
+    others = [t and t[: len(t) * 2 // 3] + u[: len(t) // 3] for t, u in zip(texts, [*made_up(80, 5), "", "", ""], strict=True)]
+    got = compared(spark, [*zip(texts, others, strict=True), (texts[0], None)], lent=len(texts))
+    errors = [got[k].near_other - true_similarity(a or "", b or "") for k, (a, b) in enumerate(zip(texts, others, strict=True))]
+    errors += [got[k].near_next - true_similarity(a or "", b or "") for k, (a, b) in enumerate(zip(texts, [*texts[1:], texts[0]], strict=True))]
+    assert len(got) == len(texts) and max(map(abs, errors)) < 0.25 and abs(sum(errors) / len(errors)) < 0.02
 
 
 def test_equal_texts_have_equal_fingerprints(spark):
-    got = fp.compared_with_edits(spark.createDataFrame([(1, "a b a", "c"), (2, "x", "c"), (3, "a b a", "c"), (3, "a b a", "c"), (None, "a", "c")], SCHEMA)).collect()
-    prints = {(r.doc_id, r.fingerprint) for r in got}
-    assert len(got) == 4 and len(prints) == 3 and len({p for _, p in prints}) == 2
+    got = compared(spark, [("a b a", "x"), ("x", "b a a"), ("a b a", None)])
+    assert got[0].fingerprint == got[2].fingerprint == got[1].other_fingerprint != got[1].fingerprint == got[0].other_fingerprint
+    assert got[2].other_fingerprint == "" and got[2].near_next is None
 
 
 def test_empty_table_and_only_built_in_functions(spark):
-    result = fp.compared_with_edits(spark.createDataFrame([], SCHEMA))
+    result = fp.compared_versions(spark.createDataFrame([], SCHEMA), ["doc_id"])
     assert result.count() == 0
     plan = result._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "Arrow" not in plan
