@@ -70,7 +70,7 @@ def compared_versions(texts: DataFrame, keep: list[str]) -> DataFrame:
 
     Rows have ``text`` and ``other_text`` (null is empty), and their place as ``row`` in a ``block``. Where the last row
     of a block has a neighbour in another one, a copy of that neighbour follows it, marked ``lent``; such copies are not
-    returned. Returns the columns ``keep``, ``fingerprint``, ``other_fingerprint``, ``near_other`` and ``near_next`` (null
+    returned. Returns the columns ``keep``, ``fingerprint``, ``other_fingerprint``, ``near_other`` and ``near_next`` (0
     without a next row); other columns are ignored.
     """
     keys = ["block", "row", "lent", *keep]

@@ -36,7 +36,7 @@ def test_likeness_estimates_similarity(spark):
 def test_equal_texts_have_equal_fingerprints(spark):
     got = compared(spark, [("a b a", "x"), ("x", "b a a"), ("a b a", None)])
     assert got[0].fingerprint == got[2].fingerprint == got[1].other_fingerprint != got[1].fingerprint == got[0].other_fingerprint
-    assert got[2].other_fingerprint == "" and got[2].near_next is None
+    assert got[2].other_fingerprint == "" and got[2].near_next == 0
 
 
 def test_empty_table_and_only_built_in_functions(spark):
