@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import time
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Largest dimension, in rows, that is shipped whole to every executor.
@@ -61,3 +61,13 @@ def left_join_nullable(left: DataFrame, right: DataFrame, key: str) -> DataFrame
     for name in extra:
         unmatched = unmatched.withColumn(name, F.lit(None).cast(right.schema[name].dataType))
     return matchable.unionByName(unmatched)
+
+
+def id_range(df: DataFrame, key: str) -> Column:
+    """The condition that ``key`` lies between the least and greatest ``key`` of ``df``.
+
+    Rows outside it cannot join with ``df`` on ``key``. As ids grow with time, the condition keeps the scan of a large
+    table to the recent part that a report needs. It computes ``df`` once, so give it a filtered scan or stored rows.
+    """
+    lo, hi = df.agg(F.min(key), F.max(key)).first()
+    return F.lit(False) if lo is None else F.col(key).between(lo, hi)

@@ -72,40 +72,27 @@ def orphan_links(t: Tables) -> DataFrame:
     offers, strategies, rides = t.ride_offers, t.ride_offer_strategies, t.rides
     events, ride_log, members, drivers = t.dispatch_events, t.ride_events, t.drivers_fleets, t.drivers
 
-    def count(name: str, failing: DataFrame) -> DataFrame:
-        return failing.agg(F.count_distinct("id").alias("rows")).select(F.lit(name).alias("check"), "rows")
-
-    with_strategy = offers.where(F.col("ride_offer_strategy_id").isNotNull())
-    coded = events.where(F.col("driver_id").isNotNull())
+    def unlinked(name: str, rows: DataFrame, keys: list[str], parents: DataFrame) -> DataFrame:
+        """Rows by distinct id whose ``keys`` no parent has; they are counted per key before they meet the parents."""
+        counts = rows.select("id", *keys).distinct().groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
+        missing = counts.join(parents.toDF(*keys), keys, "left_anti")
+        return missing.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("rows")).select(F.lit(name).alias("check"), "rows")
+
+    def unknown_driver(name: str, rows: DataFrame, keys: list[str], lookup: DataFrame) -> DataFrame:
+        """The same against the driver tables, size-checked lookups: the log is not shuffled by a busy driver's code."""
+        missing = join_dimension(rows, lookup.toDF(*keys), keys, "left_anti")
+        return missing.agg(F.count_distinct("id").alias("rows")).select(F.lit(name).alias("check"), "rows")
+
+    strategy = F.col("ride_offer_strategy_id")
+    no_strategy = offers.where(strategy.isNull()).agg(F.count_distinct("id").alias("rows"))
     checks = [
-        count("offer_without_strategy", offers.where(F.col("ride_offer_strategy_id").isNull())),
-        count(
-            "offer_unknown_strategy",
-            with_strategy.join(
-                strategies.select(F.col("id").alias("ride_offer_strategy_id")), "ride_offer_strategy_id", "left_anti"
-            ),
-        ),
-        count("strategy_unknown_ride", strategies.join(rides.select(F.col("id").alias("ride_id")), "ride_id", "left_anti")),
-        count(
-            "dispatch_unknown_offer",
-            events.join(offers.select(F.col("id").alias("ride_offer_id")), "ride_offer_id", "left_anti"),
-        ),
-        count("ride_event_unknown_ride", ride_log.join(rides.select(F.col("id").alias("ride_id")), "ride_id", "left_anti")),
-        # Links into the driver tables are checked against them as size-checked lookups, so the dispatch log
-        # is not shuffled by driver code, a key that one busy driver can dominate.
-        count(
-            "membership_unknown_driver",
-            join_dimension(members, drivers.select(F.col("user_id").alias("driver_id")), "driver_id", "left_anti"),
-        ),
-        count(
-            "dispatch_unknown_code",
-            join_dimension(
-                coded,
-                members.select(F.col("driver_code").alias("driver_id"), "fleet_id"),
-                ["driver_id", "fleet_id"],
-                "left_anti",
-            ),
-        ),
+        no_strategy.select(F.lit("offer_without_strategy").alias("check"), "rows"),
+        unlinked("offer_unknown_strategy", offers.where(strategy.isNotNull()), ["ride_offer_strategy_id"], strategies.select("id")),
+        unlinked("strategy_unknown_ride", strategies, ["ride_id"], rides.select("id")),
+        unlinked("dispatch_unknown_offer", events, ["ride_offer_id"], offers.select("id")),
+        unlinked("ride_event_unknown_ride", ride_log, ["ride_id"], rides.select("id")),
+        unknown_driver("membership_unknown_driver", members, ["driver_id"], drivers.select("user_id")),
+        unknown_driver("dispatch_unknown_code", events.where(F.col("driver_id").isNotNull()), ["driver_id", "fleet_id"], members.select("driver_code", "fleet_id")),
     ]
     out = checks[0]
     for check in checks[1:]:

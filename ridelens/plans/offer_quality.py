@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ridelens.functions.text import distinct_list, indicator, percent_label, share
 from ridelens.functions.time import ntz, report_window, timestamp_text, to_local, weekday_name
-from ridelens.operators.joins import DEFAULT_BROADCAST_ROWS, fits_broadcast, join_dimension, left_join_nullable
+from ridelens.operators.joins import DEFAULT_BROADCAST_ROWS, fits_broadcast, id_range, join_dimension, left_join_nullable
 from ridelens.plans.dimensions import provider_zones
 from ridelens.plans.params import (
     ACCEPT_EVENT,
@@ -180,20 +180,34 @@ def with_local_creation(per_offer: DataFrame, zone) -> DataFrame:
     )
 
 
-def with_ride(per_offer: DataFrame, t: Tables) -> DataFrame:
-    """Adds the offer's ride (through its strategy) and the ride's driver and status."""
+def stored_offers(per_offer: DataFrame, *columns: str) -> DataFrame:
+    """The given columns of per-offer rows, computed once for the several uses that :func:`with_ride` makes of them."""
+    return materialize(per_offer.select("offer_id", "ride_offer_strategy_id", *columns))
+
+
+def with_ride(per_offer: DataFrame, t: Tables, events: bool = False) -> DataFrame:
+    """Adds the offer's ride (through its strategy), the ride's driver and status, and with ``events`` its outcome events.
+
+    ``per_offer`` should be stored; only the id ranges that it refers to are read from the other tables.
+    """
     strategies = t.ride_offer_strategies.select(F.col("id").alias("ride_offer_strategy_id"), "ride_id")
+    strategies = strategies.where(id_range(per_offer, "ride_offer_strategy_id"))
+    referred = id_range(strategies, "ride_id")
     rides = t.rides.select(
         F.col("id").alias("ride_id"),
         F.col("driver_id").alias("ride_driver_id"),
         F.col("driver_name").alias("ride_driver_name"),
         F.col("ride_status_code").alias("ride_status"),
-    )
-    with_strategy = left_join_nullable(per_offer, strategies, "ride_offer_strategy_id")
-    return left_join_nullable(with_strategy, rides, "ride_id")
+    ).where(referred)
+    # Offers without a known strategy have no ride. They stay out of these joins, where a missing key would pile them up.
+    linked = per_offer.select("offer_id", "ride_offer_strategy_id").join(strategies, "ride_offer_strategy_id")
+    linked = linked.drop("ride_offer_strategy_id").join(rides, "ride_id", "left")
+    if events:
+        linked = linked.join(ride_event_flags(t.ride_events.where(referred)), "ride_id", "left")
+    return per_offer.join(linked, "offer_id", "left")
 
 
-def ride_event_flags(t: Tables) -> DataFrame:
+def ride_event_flags(ride_events: DataFrame) -> DataFrame:
     """Per ride with an outcome event: which outcome events its ride log holds, by distinct event id.
 
     The ride log is narrowed by event name at the scan; copies are dropped and
@@ -202,7 +216,7 @@ def ride_event_flags(t: Tables) -> DataFrame:
     result to their rides by joining on ``ride_id``.
     """
     names = [RIDER_CANCEL, NO_SHOW, RAPID_METER, DIFFERENT_PICKUP]
-    events = t.ride_events.where(F.col("name").isin(names)).select("ride_id", "id", "name").distinct()
+    events = ride_events.where(F.col("name").isin(names)).select("ride_id", "id", "name").distinct()
     return events.groupBy("ride_id").agg(
         F.max(indicator(F.col("name") == RIDER_CANCEL)).alias("has_cancel_event"),
         F.max(indicator(F.col("name") == NO_SHOW)).alias("has_no_show_event"),
@@ -211,10 +225,9 @@ def ride_event_flags(t: Tables) -> DataFrame:
     )
 
 
-def with_ride_outcomes(per_offer_with_ride: DataFrame, t: Tables) -> DataFrame:
-    """Adds acceptance and ride outcome flags to offers that carry ``ride_id`` and ``ride_status``."""
-    flags = ride_event_flags(t)
-    out = per_offer_with_ride.join(flags, "ride_id", "left")
+def with_ride_outcomes(per_offer: DataFrame, t: Tables) -> DataFrame:
+    """Adds the offer's ride, acceptance and ride outcome flags to stored per-offer rows with a ``status``."""
+    out = with_ride(per_offer, t, events=True)
     status = F.col("ride_status")
     cancel = F.coalesce(F.col("has_cancel_event"), F.lit(0)) == 1
     no_show_event = F.coalesce(F.col("has_no_show_event"), F.lit(0))
@@ -343,9 +356,9 @@ def offer_event_summary(t: Tables, w: OfferWindow = DEFAULT_WINDOW) -> DataFrame
 def offer_driver_identity(t: Tables, w: OfferWindow = DEFAULT_WINDOW) -> DataFrame:
     """Per offer: the dispatch log's driver codes resolved to profiles in one fleet,
     and whether the dispatch driver names equal the ride's driver name."""
-    per_offer = materialize(with_ride(offer_event_aggregates(t, w), t))
+    per_offer = stored_offers(offer_event_aggregates(t, w), "driver_codes", "event_driver_names")
     lists = matched_driver_lists(t, per_offer, w.fleet_id)
-    out = per_offer.join(lists, "offer_id", "left")
+    out = with_ride(per_offer, t).join(lists, "offer_id", "left")
     return out.select(
         "offer_id",
         "driver_code",
@@ -364,7 +377,7 @@ def offer_driver_identity(t: Tables, w: OfferWindow = DEFAULT_WINDOW) -> DataFra
 
 def offer_ride_outcomes(t: Tables, w: OfferWindow = DEFAULT_WINDOW) -> DataFrame:
     """Per offer: whether it was accepted and how its ride ended."""
-    per_offer = with_ride_outcomes(materialize(with_ride(offer_event_aggregates(t, w), t)), t)
+    per_offer = with_ride_outcomes(stored_offers(offer_event_aggregates(t, w), "status"), t)
     return per_offer.select(
         "offer_id",
         "ride_id",
@@ -383,7 +396,7 @@ def offer_ride_outcomes(t: Tables, w: OfferWindow = DEFAULT_WINDOW) -> DataFrame
 
 def offer_facts(t: Tables, w: OfferWindow = DEFAULT_WINDOW) -> DataFrame:
     """The whole per-offer table: event summary, protocol check, driver identity and ride outcomes."""
-    base = materialize(with_ride(with_local_creation(offer_event_aggregates(t, w), w.zone), t))
+    base = materialize(with_local_creation(offer_event_aggregates(t, w), w.zone))
     per_offer = with_ride_outcomes(base, t)
     lists = matched_driver_lists(t, base, w.fleet_id)
     out = per_offer.join(lists, "offer_id", "left")
@@ -474,7 +487,7 @@ def hourly_offer_quality(t: Tables, w: OfferWindow = DEFAULT_WINDOW) -> DataFram
 
 def daily_offer_outcomes(t: Tables, w: OfferWindow = DEFAULT_WINDOW) -> DataFrame:
     """Per local creation date: offers, accepted, and how their rides ended (counted per offer)."""
-    base = materialize(with_ride(with_local_creation(offer_event_aggregates(t, w), w.zone), t))
+    base = stored_offers(with_local_creation(offer_event_aggregates(t, w), w.zone), "status", "created_date_local")
     per_offer = with_ride_outcomes(base, t)
     return per_offer.groupBy(F.col("created_date_local").alias("local_date")).agg(
         F.count(F.lit(1)).alias("offers"),
@@ -518,11 +531,10 @@ def protocol_failures_by_driver(t: Tables, w: OfferWindow = DEFAULT_WINDOW) -> D
 
 def driver_name_mismatches(t: Tables, w: OfferWindow = DEFAULT_WINDOW) -> DataFrame:
     """Offers whose dispatch driver names differ from the driver name stored on the ride."""
-    per_offer = with_ride(offer_event_aggregates(t, w), t)
+    named = offer_event_aggregates(t, w).where(F.col("event_driver_names").isNotNull())
+    per_offer = with_ride(stored_offers(named, "event_driver_names", "driver_name_count"), t)
     return per_offer.where(
-        F.col("event_driver_names").isNotNull()
-        & F.col("ride_driver_name").isNotNull()
-        & (F.col("event_driver_names") != F.col("ride_driver_name"))
+        F.col("ride_driver_name").isNotNull() & (F.col("event_driver_names") != F.col("ride_driver_name"))
     ).select("offer_id", "ride_id", "event_driver_names", "ride_driver_name", F.col("driver_name_count").alias("name_count"))
 
 

@@ -3,10 +3,11 @@ assignment takes, and per-provider ride KPIs.
 
 Each log is reduced to one row per ride before it meets the rides: offers are
 counted per ride through their strategies, the ride log is narrowed by event
-name at the scan, semi-joined to the rides in question, freed of copies and
-aggregated per ride (first cancel, first and last assignment, assignment
-count). The ride selections are plain filters on stored columns, so they reach
-the Parquet scan, and the small provider table is joined after a size check.
+name at the scan, freed of copies and aggregated per ride (first cancel, first
+and last assignment, assignment count). Reports on recent rides read only the
+id range of these rides from the logs. The ride selections are plain filters on
+stored columns, so they reach the Parquet scan, and the small provider table is
+joined after a size check.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from ridelens.operators.distributions import (
     pair_counts,
     quantile_summary,
 )
-from ridelens.operators.joins import join_dimension
+from ridelens.operators.joins import id_range, join_dimension
 from ridelens.plans.dimensions import real_providers
 from ridelens.plans.params import ASSIGNED, RIDER_CANCEL, AssignCohort, RideCohort
 from ridelens.sources.sinks import store_table, write_table
@@ -109,7 +110,10 @@ def immediate_rides(t: Tables, c: RideCohort = DEFAULT_RIDES) -> DataFrame:
 def ride_facts(t: Tables, c: RideCohort = DEFAULT_RIDES) -> DataFrame:
     """Per immediate ride: dispatch mode, offer count, assignment count and seconds to rider cancel."""
     rides = immediate_rides(t, c)
-    return assemble_ride_facts(rides, ride_offer_counts(t), ride_log_summary(t))
+    recent = id_range(rides, "ride_id")
+    strategies = t.ride_offer_strategies.where(recent)
+    offers = t.ride_offers.where(id_range(strategies.withColumnRenamed("id", "ride_offer_strategy_id"), "ride_offer_strategy_id"))
+    return assemble_ride_facts(rides, count_offers_per_ride(strategies, offers), summarize_ride_log(t.ride_events.where(recent)))
 
 
 def assemble_ride_facts(rides: DataFrame, counts: DataFrame, log: DataFrame) -> DataFrame:
@@ -257,7 +261,7 @@ def cancel_time_summary_by_provider(t: Tables, c: RideCohort = DEFAULT_RIDES) ->
     """Per provider: n, median, p75, p90 and p95 of seconds to rider cancel of cancelled rides."""
     rides = immediate_rides(t, c)
     rides = rides.where(F.col("ride_status_code") == "canceled")
-    log = ride_log_summary(t)
+    log = summarize_ride_log(t.ride_events.where(id_range(rides, "ride_id")))
     timed = rides.join(log, "ride_id", "inner").withColumn(
         "seconds_to_cancel", seconds_between("created_at", "first_cancel_at")
     )
@@ -285,9 +289,10 @@ def time_to_assign(t: Tables, c: AssignCohort = DEFAULT_ASSIGN) -> DataFrame:
     # Strategies and assignments are reduced to one row per ride inside the
     # scan tasks before they are shuffled, so a ride with very many of either
     # is never a large group in the joins.
-    with_strategy = t.ride_offer_strategies.select("ride_id").distinct()
+    recent = id_range(rides, "ride_id")
+    with_strategy = t.ride_offer_strategies.where(recent).select("ride_id").distinct()
     rides = rides.join(with_strategy, "ride_id", "left_semi")
-    assigned = t.ride_events.where((F.col("name") == ASSIGNED) & F.col("event_at").isNotNull())
+    assigned = t.ride_events.where(recent & (F.col("name") == ASSIGNED) & F.col("event_at").isNotNull())
     last = assigned.groupBy("ride_id").agg(F.max("event_at").alias("last_assign_at"))
     out = rides.join(last, "ride_id", "inner")
     return out.select(

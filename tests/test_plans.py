@@ -59,6 +59,7 @@ HOT_KEY_QUERIES = [
     rides.strategy_outcomes_by_provider,
     rides.dispatch_funnel_by_provider_day,
     logs.dispatch_response_latency,
+    logs.orphan_links,
 ]
 
 
@@ -90,3 +91,15 @@ def test_link_checks_do_not_shuffle_the_dispatch_log_by_driver_code(spark, sf001
     text = capsys.readouterr().out
     assert "BroadcastHashJoin" in text
     assert not re.search(r"Exchange hashpartitioning\(driver_id#", text)
+
+
+@pytest.mark.parametrize("query", [rides.ride_facts, rides.time_to_assign, offer_quality.offer_ride_outcomes], ids=lambda q: q.__name__)
+def test_reports_on_recent_rides_read_a_range_of_the_ride_log(spark, sf001, query, capsys):
+    text = _formatted(query(Tables(spark, sf001)), capsys)
+    scans = [part for part in text.split("Scan parquet") if "ride_events.parquet" in part.split("ReadSchema")[0]]
+    assert scans and all("GreaterThanOrEqual(ride_id," in s and "LessThanOrEqual(ride_id," in s for s in scans)
+
+
+def test_ride_outcomes_store_no_names(spark, sf001, capsys):
+    text = _formatted(offer_quality.offer_ride_outcomes(Tables(spark, sf001)), capsys)
+    assert "event_driver_names" not in text
