@@ -3,8 +3,8 @@
 A page is read as a stream of parser events and becomes a list of blocks, each with its text, its number of tags and
 the elements around it. A block's ratio is its text length over its tags; blocks inside menus, adverts and the like
 have none. The ratios, smoothed by a Gaussian, rise over the article. Neighbouring blocks above a threshold form
-clusters and the cluster with most text marks the region. The element that the region fills is taken as the article,
-which brings in its short paragraphs too.
+clusters, which together are the region. An ``article`` or ``main`` element that holds most of the largest cluster is
+taken as the article, else the element around the whole region, which brings in its short paragraphs and lists too.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 #: Standard deviation of the smoothing, in blocks, and the threshold as a share of the mean smoothed ratio.
 SMOOTHING = 1.5
 THRESHOLD = 0.5
-#: An element is filled by the region when it holds this share of the region's text and the region this share of its.
+#: An element holds most of a cluster when it has this share of its text, and is filled when the region is this share of the element's text.
 FILLED_SHARE = 0.7
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
@@ -155,17 +155,18 @@ def main_text(html: str | None) -> str:
     skipped = np.array([skip for *_, skip in blocks])
     runs = np.cumsum(~high & ~skipped)
     lengths = np.array([len(text) for text, *_ in blocks]) * high
-    region = (runs == np.argmax(np.bincount(runs, lengths))) & high
-    held, whole = Counter(), Counter()
-    for (text, _, around, skip), inside in zip(blocks, region, strict=True):
+    largest = (runs == np.argmax(np.bincount(runs, lengths))) & high
+    clustered, held, whole = Counter(), Counter(), Counter()
+    for (text, _, around, skip), in_largest, in_region in zip(blocks, largest, high, strict=True):
         for element in around:
-            held[element] += len(text) * inside
+            clustered[element] += len(text) * in_largest
+            held[element] += len(text) * in_region
             whole[element] += len(text) * (not skip)
-    total = sum(len(text) for (text, *_), inside in zip(blocks, region, strict=True) if inside)
-    most = [element for element in held if held[element] >= FILLED_SHARE * total]
-    meant = [element for element in most if element in parser.meant]
-    filled = [element for element in most if held[element] >= FILLED_SHARE * whole[element]]
-    article = max(meant, default=None) or min(filled, default=None) or max(most, default=None)
+    article = max((element for element in parser.meant if clustered[element] >= FILLED_SHARE * lengths[largest].sum()), default=None)
+    if article is None:
+        enclosing = [element for element in held if held[element] == lengths.sum()]
+        filled = [element for element in enclosing if held[element] >= FILLED_SHARE * whole[element]]
+        article = min(filled, default=None) or max(enclosing, default=None)
     return "\n".join(text for text, _, around, skip in blocks if not skip and (article is None or article in around))
 
 

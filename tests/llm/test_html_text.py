@@ -16,6 +16,12 @@ def test_article_without_what_surrounds_it(wrap):
     assert main_text(page).split("\n") == expected
 
 
+def test_sections_split_by_a_list_all_stay():
+    parts = [[LONG.strip()] * 4, ["short item"] * 20, [LONG.strip()] * 3]
+    sections = "".join(f"<section>{''.join(f'<p>{text}</p>' for text in part)}</section>" for part in parts)
+    assert main_text(f'<body><nav>Menu</nav><div id="content">{sections}</div><footer>us</footer></body>').split("\n") == sum(parts, [])
+
+
 @pytest.mark.parametrize("page", [None, "", " ", "<html><body></body></html>", "<nav>Menu</nav>", "<script>x", "<!-- <p>x</p> -->"])
 def test_pages_without_text(page):
     assert main_text(page) == ""
