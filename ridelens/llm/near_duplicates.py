@@ -32,8 +32,9 @@ BANDS = 40
 MANTISSA_BITS = 10
 #: Chance that two documents right at the threshold share no band.
 MISS = 1e-5
-#: Shingles of one chunk of a cluster.
+#: Shingles and documents of one chunk of a cluster, about. Short texts have few shingles, but each has a full signature.
 CHUNK_SHINGLES = 2_000_000
+CHUNK_DOCUMENTS = 5_000
 
 
 def band_rows(similarity: float, bands: int = BANDS, miss: float = MISS) -> int:
@@ -157,7 +158,8 @@ def near_duplicate_groups(
     clusters = connected_components(keyed.join(shared, "band").where("id <> first").select("id", "first").distinct()).checkpoint()
 
     sized = clusters.join(found.select(F.col("id").alias("node"), "n_shingles").distinct(), "node")
-    chunks = sized.groupBy("component").agg(F.ceil(F.sum("n_shingles") / CHUNK_SHINGLES).cast("int").alias("chunks"))
+    needed = F.greatest(F.ceil(F.sum("n_shingles") / CHUNK_SHINGLES), F.ceil(F.count("*") / CHUNK_DOCUMENTS)).cast("int")
+    chunks = sized.groupBy("component").agg(needed.alias("chunks"))
     own = F.pmod(F.xxhash64("node"), F.col("chunks")).cast("int")
     dealt = (
         clusters.join(chunks, "component")

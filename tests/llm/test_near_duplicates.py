@@ -59,6 +59,21 @@ def test_groups_equal_comparing_all_pairs(spark, monkeypatch, size, percent, chu
     assert all(r.kept == (r.doc_id == r.component_id) for r in got)
 
 
+def test_many_short_texts_of_one_template_are_dealt_over_tasks(spark, monkeypatch):
+    compare = nd.linked_groups
+
+    def compare_few(sets, *options):
+        assert len(sets) <= 100, "too many texts in one task"
+        return compare(sets, *options)
+
+    monkeypatch.setattr(nd, "linked_groups", compare_few)
+    monkeypatch.setattr(nd, "CHUNK_DOCUMENTS", 30, raising=False)
+    same = "your driver has accepted the offer and will arrive at the main station entrance in about"
+    rows = [(k, f"{same} {k} minutes", "") for k in range(300)]
+    got = nd.near_duplicate_groups(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert {r.doc_id: (r.n_shingles, r.component_id) for r in got} == brute_force(rows, 5, 80)
+
+
 def test_one_document_of_each_group_stays_with_its_columns(spark):
     text = "the quick brown fox jumps over the lazy dog again"
     rows = [(5, text, "a"), (3, text, "b"), (9, "something else", "c"), (9, "something else", "c"), (None, text, "d")]
