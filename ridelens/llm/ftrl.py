@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 
 def fit(
@@ -48,10 +49,21 @@ def softmax(scores: np.ndarray) -> np.ndarray:
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label_col: str, max_rows: int, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``id, text, label`` of at most ``max_rows`` labelled documents, the same ones on every run.
+    """``id, text, label, weight`` of at most ``max_rows`` labelled documents, the same ones on every run.
 
-    The rows are chosen by a hash of their id before any text is read, so only that many ids are broadcast.
+    Every label gives about as many rows, or all that it has, so that rare ones are learned too; ``weight`` is how many
+    labelled documents of its label a row stands for. The rows are chosen by a hash of their id before any text is read,
+    so only that many ids are broadcast.
     """
-    chosen = labels.where(F.col(id_col).isNotNull() & F.col(label_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(label_col).alias("label"))
-    chosen = chosen.orderBy(F.xxhash64("id"), "id", "label").limit(max_rows)
+    given = labels.where(F.col(id_col).isNotNull() & F.col(label_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(label_col).alias("label"))
+    sizes = given.groupBy("label").agg(F.count("*").alias("n"))
+    place_in_label = (F.xxhash64("id") / F.lit(2.0**64) + 0.5) * F.col("n")
+    chosen = given.join(F.broadcast(sizes), "label").orderBy(place_in_label, "id", "label").limit(max_rows)
+    chosen = chosen.select("id", "label", (F.col("n") / F.count("*").over(Window.partitionBy("label"))).alias("weight"))
     return docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text")).join(F.broadcast(chosen), "id")
+
+
+def intercept_shift(labels: np.ndarray, weights: np.ndarray) -> float:
+    """What to add to the intercept of a model of 0/1 labels so that it holds for all labelled documents, not just the sample."""
+    ones, zeros = weights[labels == 1], weights[labels == 0]
+    return float(np.log(ones[0] / zeros[0])) if len(ones) and len(zeros) else 0.0

@@ -29,12 +29,16 @@ UNDETERMINED = "und"
 
 
 class Model(NamedTuple):
-    """Languages, and for each used slot its weights times its inverse document frequency, by language."""
+    """Languages, and for each used slot its weights times its inverse document frequency, by language.
+
+    ``shifts`` are added to the languages' scores: logarithms of how many documents each one in the sample stands for.
+    """
 
     languages: list[str]
     slots: np.ndarray
     weights: np.ndarray
     temperature: float
+    shifts: np.ndarray
 
 
 @cache
@@ -99,7 +103,9 @@ def fit(docs: DataFrame, *, lang_col: str = "lang", max_rows: int = MAX_TRAINING
     rows = ftrl.labelled_sample(given, given.select("id", "lang"), "lang", max_rows, id_col="id").toArrow().sort_by([("id", "ascending"), ("label", "ascending")]).combine_chunks()
     languages = sorted(set(rows.column("label").to_pylist()))
     if not languages:
-        return Model([], np.zeros(0, np.int64), np.zeros((0, 0)), 1.0)
+        return Model([], np.zeros(0, np.int64), np.zeros((0, 0)), 1.0, np.zeros(0))
+    stands_for = dict(zip(rows.column("label").to_pylist(), rows.column("weight").to_pylist(), strict=True))
+    shifts = np.log([stands_for[name] for name in languages])
     idf = np.log((frequencies.max() + 1) / (frequencies + 1)) + 1
     examples, labels = [], []
     for batch in blocks(rows.to_batches(), "text"):
@@ -118,7 +124,7 @@ def fit(docs: DataFrame, *, lang_col: str = "lang", max_rows: int = MAX_TRAINING
     grid = np.geomspace(0.1, 10, 60)
     loss = [-np.log(ftrl.softmax(scores[held] / t)[np.arange(held.sum()), y[held]] + 1e-12).sum() for t in grid]
     used = np.flatnonzero(weights.any(axis=1))
-    return Model(languages, used, weights[used] * idf[used, None], float(grid[np.argmin(loss)]))
+    return Model(languages, used, weights[used] * idf[used, None], float(grid[np.argmin(loss)]), shifts)
 
 
 def predicted_languages(docs: DataFrame, model: Model, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -140,7 +146,7 @@ def predicted_languages(docs: DataFrame, model: Model, *, id_col: str = "doc_id"
             best, score = np.full(len(batch), len(m.languages)), np.zeros(len(batch))
             if m.languages:
                 sums = np.stack([np.bincount(document, row[slots], len(batch)) for row in table], axis=1)
-                chances = ftrl.softmax(sums / grams[:, None] / m.temperature)
+                chances = ftrl.softmax(sums / grams[:, None] / m.temperature + m.shifts)
                 some = letters > 0
                 best[some], score[some] = chances[some].argmax(axis=1), chances[some].max(axis=1)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(names[best], pa.string()), pa.array(score)], names=[id_col, "lang_pred", "score"])

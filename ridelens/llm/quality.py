@@ -16,7 +16,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ridelens.llm.ftrl import labelled_sample, sigmoid
+from ridelens.llm.ftrl import intercept_shift, labelled_sample, sigmoid
 
 #: Labelled documents that dictionaries and curve are fitted on, at most, and bytes of text used of them.
 MAX_TRAINING_ROWS = 8_000
@@ -84,14 +84,15 @@ def fit(docs: DataFrame, labels: DataFrame, *, label_col: str = "quality", max_r
     """
     sample = labelled_sample(docs, labels, label_col, max_rows, id_col=id_col, text_col=text_col).where("text is not null")
     share = MAX_TRAINING_BYTES / max(sample.agg(F.sum(F.octet_length("text"))).first()[0] or 0, MAX_TRAINING_BYTES)
-    rows = sample.where(F.pmod(F.xxhash64(F.lit(1), "id"), F.lit(10_000)) < 10_000 * share).select("id", F.col("text").cast("binary"), F.col("label").cast("int")).collect()
+    rows = sample.where(F.pmod(F.xxhash64(F.lit(1), "id"), F.lit(10_000)) < 10_000 * share).select("id", F.col("text").cast("binary"), F.col("label").cast("int"), "weight").collect()
     rows.sort(key=lambda r: (r.id, r.label))
     texts, y = [bytes(r.text) for r in rows], np.array([r.label for r in rows], int)
     dictionaries = tuple(build_dictionary([t for t, k in zip(texts[::2], y[::2], strict=True) if k == label]) for label in (0, 1))
     if len(rows) < 2:
         return Model(dictionaries, (0.0, 0.0))
     pair = compressors(dictionaries)
-    return Model(dictionaries, fit_curve(np.array([size_difference(t, pair) for t in texts[1::2]]), y[1::2]))
+    intercept, slope = fit_curve(np.array([size_difference(t, pair) for t in texts[1::2]]), y[1::2])
+    return Model(dictionaries, (intercept + intercept_shift(y, np.array([r.weight for r in rows])), slope))
 
 
 def quality_scores(docs: DataFrame, model: Model, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

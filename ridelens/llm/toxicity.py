@@ -58,18 +58,20 @@ def fit(docs: DataFrame, labels: DataFrame, *, label_col: str = "toxic", max_row
             found = hashed_features(batch.column("text"))
             cuts = np.searchsorted(found, np.arange(len(batch) + 1) << FEATURE_BITS).astype(np.int32)
             lists = pa.ListArray.from_arrays(cuts, pa.array((found & ((1 << FEATURE_BITS) - 1)).astype(np.int32)))
-            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("label"), lists], names=["id", "label", "slots"])
+            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("label"), batch.column("weight"), lists], names=["id", "label", "weight", "slots"])
 
     sample = ftrl.labelled_sample(docs, labels, label_col, max_rows, id_col=id_col, text_col=text_col).withColumn("label", F.col("label").cast("int"))
     kind = sample.schema["id"].dataType.simpleString()
-    table = sample.mapInArrow(slots, f"id {kind}, label int, slots array<int>").toArrow().sort_by([("id", "ascending"), ("label", "ascending")])
+    table = sample.mapInArrow(slots, f"id {kind}, label int, weight double, slots array<int>").toArrow().sort_by([("id", "ascending"), ("label", "ascending")])
     intercept = 1 << FEATURE_BITS
     examples = [np.append(x.values.to_numpy(), np.int32(intercept)) for x in table.column("slots")]
     ones = np.ones(max(map(len, examples), default=0))
     penalty = 1 + len(examples) / 2000
-    weights = ftrl.fit([(x, ones[: len(x)]) for x in examples], table.column("label").to_numpy(), intercept + 1, alpha=1.0, l1=penalty)[:, 0]
+    labels = table.column("label").to_numpy()
+    weights = ftrl.fit([(x, ones[: len(x)]) for x in examples], labels, intercept + 1, alpha=1.0, l1=penalty)[:, 0]
+    shift = ftrl.intercept_shift(labels, table.column("weight").to_numpy())
     used = np.flatnonzero(weights[:intercept])
-    return Model(used, weights[used], float(weights[intercept]))
+    return Model(used, weights[used], float(weights[intercept]) + shift)
 
 
 def score_texts(texts: pa.Array, model: Model) -> np.ndarray:

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from ridelens.llm import language, quality, toxicity
+from ridelens.llm import ftrl, language, quality, toxicity
 from ridelens.llm.jobs import in_fold
 
 SCHEMA = "doc_id long, text string, lang string, score string"
@@ -61,3 +61,18 @@ def test_nothing_to_learn_from(corpus):
     assert quality.quality_scores(docs, quality.fit(docs, labels.limit(0))).where("score <> 0.5").count() == 0
     assert language.predicted_languages(docs, language.fit(none)).where("lang_pred <> 'und'").count() == 0
     assert toxicity.toxicity_scores(none, toxicity.fit(docs, labels)).count() == 0
+
+
+def test_rare_labels_are_in_the_sample(spark):
+    labels = spark.range(3000).selectExpr("id as doc_id", "cast(id % 600 = 7 as int) as toxic")
+    rows = ftrl.labelled_sample(labels.selectExpr("doc_id", "'a' as text"), labels, "toxic", 100).collect()
+    assert len(rows) == 100 and sum(r.label for r in rows) == 5
+    assert {r.label: r.weight for r in rows} == {0: 2995 / 95, 1: 1}
+    assert sum(r.weight for r in rows) == pytest.approx(3000)
+
+
+def test_rare_language_is_predicted(spark, corpus):
+    rare = [(20_000 + k, " ".join(["quixo", "zyx", "quizy", "xozy"][k % 4 :] * 9), "dd", "c") for k in range(4)]
+    docs = corpus[0].where("doc_id < 10000").unionByName(spark.createDataFrame(rare, SCHEMA))
+    got = language.predicted_languages(docs, language.fit(docs.where("doc_id <> 20003"), max_rows=45)).where("doc_id >= 20000").collect()
+    assert [r.lang_pred for r in got] == ["dd"] * 4
