@@ -25,6 +25,8 @@ SLOT_BITS = 16
 SIZES = (2, 3)
 #: Documents that the weights and the temperature are fitted on, at most.
 MAX_TRAINING_ROWS = 6_000
+#: Distinct slots of all these documents together, at most; beyond it each language keeps a share of its documents.
+MAX_TRAINING_SLOTS = 40_000_000
 UNDETERMINED = "und"
 
 
@@ -93,14 +95,35 @@ def document_frequencies(texts: DataFrame) -> np.ndarray:
     return out
 
 
+def slot_counts(sample: DataFrame) -> DataFrame:
+    """``id, label, weight, slots, counts`` of a labelled sample: tasks count the slots, so that no text leaves them."""
+    most = F.least(F.char_length("text") * len(SIZES), F.lit(1 << SLOT_BITS))
+    sizes = {r.label: r.n for r in sample.groupBy("label").agg(F.sum(most).alias("n")).collect()}
+    if sum(sizes.values()) > MAX_TRAINING_SLOTS:
+        shares = [(label, min(1.0, MAX_TRAINING_SLOTS / len(sizes) / max(n, 1))) for label, n in sizes.items()]
+        sample = sample.join(F.broadcast(sample.sparkSession.createDataFrame(shares, "label string, share double")), "label")
+        sample = sample.where(F.pmod(F.xxhash64(F.lit(1), "id"), F.lit(10_000)) < 10_000 * F.col("share")).withColumn("weight", F.col("weight") / F.col("share"))
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in blocks(batches, "text"):
+            slots, document, _ = character_slots(batch.column("text"))
+            found, counts = np.unique(document << SLOT_BITS | slots, return_counts=True)
+            cuts = np.searchsorted(found, np.arange(len(batch) + 1) << SLOT_BITS).astype(np.int32)
+            lists = [pa.ListArray.from_arrays(cuts, pa.array(x.astype(np.int32))) for x in (found & ((1 << SLOT_BITS) - 1), counts)]
+            yield pa.RecordBatch.from_arrays([*(batch.column(c) for c in ("id", "label", "weight")), *lists], names=["id", "label", "weight", "slots", "counts"])
+
+    kind = sample.schema["id"].dataType.simpleString()
+    return sample.mapInArrow(count, f"id {kind}, label string, weight double, slots array<int>, counts array<int>")
+
+
 def fit(docs: DataFrame, *, lang_col: str = "lang", max_rows: int = MAX_TRAINING_ROWS, id_col: str = "doc_id", text_col: str = "text") -> Model:
     """A model of the languages in ``lang_col``; rows without a language or text are left out.
 
-    Frequencies cover all rows, the weights at most ``max_rows`` of them. Without any row every text is undetermined.
+    Frequencies cover all rows, the weights at most ``max_rows`` of them, of which tasks send slot counts. Without any row every text is undetermined.
     """
     given = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"), F.col(lang_col).cast("string").alias("lang")).where("lang is not null and text is not null")
     frequencies = document_frequencies(given)
-    rows = ftrl.labelled_sample(given, given.select("id", "lang"), "lang", max_rows, id_col="id").toArrow().sort_by([("id", "ascending"), ("label", "ascending")]).combine_chunks()
+    rows = slot_counts(ftrl.labelled_sample(given, given.select("id", "lang"), "lang", max_rows, id_col="id")).toArrow().sort_by([("id", "ascending"), ("label", "ascending")])
     languages = sorted(set(rows.column("label").to_pylist()))
     if not languages:
         return Model([], np.zeros(0, np.int64), np.zeros((0, 0)), 1.0, np.zeros(0))
@@ -108,15 +131,11 @@ def fit(docs: DataFrame, *, lang_col: str = "lang", max_rows: int = MAX_TRAINING
     shifts = np.log([stands_for[name] for name in languages])
     idf = np.log((frequencies.max() + 1) / (frequencies + 1)) + 1
     examples, labels = [], []
-    for batch in blocks(rows.to_batches(), "text"):
-        slots, document, _ = character_slots(batch.column("text"))
-        order = np.argsort(document, kind="stable")
-        cuts = np.searchsorted(document[order], np.arange(len(batch) + 1))
-        for a, b, name in zip(cuts, cuts[1:], batch.column("label").to_pylist(), strict=False):
-            if b > a:
-                used, counts = np.unique(slots[order[a:b]], return_counts=True)
-                examples.append((used, counts / (b - a) * idf[used]))
-                labels.append(languages.index(name))
+    for used, counts, name in zip(rows.column("slots"), rows.column("counts"), rows.column("label").to_pylist(), strict=True):
+        if len(used):
+            used, counts = used.values.to_numpy(), counts.values.to_numpy()
+            examples.append((used, counts / counts.sum() * idf[used]))
+            labels.append(languages.index(name))
     held, y = np.arange(len(examples)) % 5 == 0, np.array(labels, int)
     train = np.flatnonzero(~held) if len(examples) >= 50 else np.arange(len(examples))
     weights = ftrl.fit([examples[k] for k in train], y[train], 1 << SLOT_BITS, len(languages), alpha=20.0, l1=0.02, l2=0.001)

@@ -76,3 +76,14 @@ def test_rare_language_is_predicted(spark, corpus):
     docs = corpus[0].where("doc_id < 10000").unionByName(spark.createDataFrame(rare, SCHEMA))
     got = language.predicted_languages(docs, language.fit(docs.where("doc_id <> 20003"), max_rows=45)).where("doc_id >= 20000").collect()
     assert [r.lang_pred for r in got] == ["dd"] * 4
+
+
+@pytest.mark.parametrize("most", [40_000_000, 1_000_000])
+def test_long_texts_stay_in_the_tasks(spark, monkeypatch, most):
+    monkeypatch.setattr(language, "MAX_TRAINING_SLOTS", most, raising=False)
+    docs = spark.range(40).selectExpr("id as doc_id", "repeat(if(id % 2 = 0, 'balo mi ', 'schung er '), 20000) as text", "if(id % 2 = 0, 'aa', 'bb') as lang")
+    sent, to_arrow = [], type(docs).toArrow
+    monkeypatch.setattr(type(docs), "toArrow", lambda self: sent.append(to_arrow(self)) or sent[-1])
+    model = language.fit(docs)
+    assert sum(table.nbytes for table in sent) < 100_000
+    assert {(r.doc_id % 2, r.lang_pred) for r in language.predicted_languages(docs, model).collect()} == {(0, "aa"), (1, "bb")}
