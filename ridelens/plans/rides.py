@@ -94,7 +94,12 @@ def summarize_ride_log(ride_events: DataFrame) -> DataFrame:
 
 def immediate_rides(t: Tables, c: RideCohort = DEFAULT_RIDES) -> DataFrame:
     """Immediate rides of listed channels and final statuses of real providers, picked up after the cutoff."""
-    rides = t.rides.where(
+    return select_immediate(t.rides.withColumnRenamed("id", "ride_id"), t, c)
+
+
+def select_immediate(rides: DataFrame, t: Tables, c: RideCohort = DEFAULT_RIDES) -> DataFrame:
+    """The rows of ``rides`` that :func:`immediate_rides` selects; their id is ``ride_id``."""
+    rides = rides.where(
         (F.col("pickup_now") == 1)
         & F.col("booking_channel_id").isin(list(c.channels))
         & F.col("ride_status_code").isin(list(c.statuses))
@@ -103,8 +108,7 @@ def immediate_rides(t: Tables, c: RideCohort = DEFAULT_RIDES) -> DataFrame:
     if c.providers is not None:
         rides = rides.where(F.col("provider_id").isin(list(c.providers)))
     real = real_providers(t).select("provider_id")
-    rides = join_dimension(rides.withColumnRenamed("id", "ride_id"), real, "provider_id", "left_semi")
-    return rides
+    return join_dimension(rides, real, "provider_id", "left_semi")
 
 
 def ride_facts(t: Tables, c: RideCohort = DEFAULT_RIDES) -> DataFrame:

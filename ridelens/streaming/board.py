@@ -1,72 +1,94 @@
-"""A board of each ride's dispatch state, kept current while its offers are made and answered.
-
-Offers arrive in numbered versions, possibly repeated or out of order. Every version goes to a store under ``batch=N``
-by the range of its ride id; the rides in the ranges that a batch touches are then rebuilt from the highest version of
-each of their offers. A retried batch rewrites the same partitions, so a stop and restart counts no offer twice.
-"""
+"""Each ride's dispatch state and the rides that wait too long, kept current while all logs stream in."""
 
 from __future__ import annotations
 
 import os
+from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
-from ridelens.streaming.rides import RIDE_BUCKET_WIDTH, id_bucket
-from ridelens.streaming.store import replace_partitions, store_batch
+from ridelens.plans.params import ASSIGNED, RIDER_CANCEL
+from ridelens.sources.tables import Tables, run_dir
+from ridelens.streaming.ride_tables import RIDE_BUCKET_WIDTH, Rides, RideTable, combined_stream
 
-BOARD_COLUMNS = ["ride_id", "offers", "open_offers", "accepted_offers", "latest_offer_id", "latest_status", "last_answer_at"]
+PENDING = "if(status = 'pending', 1, null)"
 
 
-class DispatchBoard:
-    """One row per ride with offers under ``root``; ``strategies`` says which ride an offer belongs to.
+class DispatchBoard(RideTable):
+    """One row per ride with offers: how many, how many open and accepted, the latest one, and the latest answer.
 
-    Offers without a known strategy are left out.
+    Follows offers, which carry a ``version`` number, and strategies. Offers without a strategy are left out.
     """
 
-    def __init__(self, strategies: DataFrame, root: str, bucket_width: int = RIDE_BUCKET_WIDTH):
-        self.rides_of = strategies.select(F.col("id").alias("ride_offer_strategy_id"), "ride_id")
-        self.width = bucket_width
-        self.versions = os.path.join(root, "offer_versions")
-        self.board = os.path.join(root, "board")
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Stores the batch's offer versions, then rebuilds the rides in the id ranges it touched."""
-        offers = batch.where(F.col("ride_offer_strategy_id").isNotNull())
-        # The range of strategy ids reaches the scan, which skips the files and row groups of others.
-        lo, hi = offers.agg(F.min("ride_offer_strategy_id"), F.max("ride_offer_strategy_id")).first()
-        if lo is None:
-            return
-        known = self.rides_of.where(F.col("ride_offer_strategy_id").between(lo, hi))
-        rows = offers.select("id", "version", "ride_offer_strategy_id", "status", "created_at", "updated_at").join(known, "ride_offer_strategy_id")
-        rows = rows.drop("ride_offer_strategy_id").distinct().withColumn("bucket", id_bucket("ride_id", self.width))
-        buckets = [r.bucket for r in rows.select("bucket").distinct().collect()]
-        if not buckets:
-            return
-        store_batch(rows, self.versions, batch_id, partition_by=["bucket"])
-        stored = batch.sparkSession.read.parquet(self.versions).where(F.col("bucket").isin(buckets))
-        replace_partitions(self._states(stored), self.board, ["bucket"])
-
-    @staticmethod
-    def _states(versions: DataFrame) -> DataFrame:
-        newest = F.max(F.struct("version", "created_at", "status", "updated_at")).alias("v")
-        offers = versions.groupBy("bucket", "ride_id", "id").agg(newest).select("bucket", "ride_id", "id", "v.*")
+    schema = StructType(
+        [
+            StructField("ride_id", LongType()),
+            StructField("offers", LongType()),
+            StructField("open_offers", LongType()),
+            StructField("accepted_offers", LongType()),
+            StructField("latest_offer_id", LongType()),
+            StructField("latest_status", StringType()),
+            StructField("last_answer_at", TimestampNTZType()),
+        ]
+    )
+
+    def __init__(self, root: str, bucket_width: int = RIDE_BUCKET_WIDTH):
+        super().__init__(root, bucket_width, offer_version="version")
+
+    def rows_of(self, rides: Rides) -> DataFrame:
         latest = F.max(F.struct("created_at", "id", "status"))
-        return offers.groupBy("bucket", "ride_id").agg(
-            F.count(F.lit(1)).alias("offers"),
-            F.count(F.when(F.col("status") == "pending", 1)).alias("open_offers"),
-            F.count(F.when(F.col("status") == "accepted", 1)).alias("accepted_offers"),
-            latest["id"].alias("latest_offer_id"),
-            latest["status"].alias("latest_status"),
-            F.max("updated_at").alias("last_answer_at"),
+        return (
+            rides.offers.where("id is not null")
+            .groupBy("ride_id")
+            .agg(
+                F.count("id").alias("offers"),
+                F.count(F.expr(PENDING)).alias("open_offers"),
+                F.count(F.when(F.col("status") == "accepted", 1)).alias("accepted_offers"),
+                latest["id"].alias("latest_offer_id"),
+                latest["status"].alias("latest_status"),
+                F.max("updated_at").alias("last_answer_at"),
+            )
         )
 
-    def start(self, offers: DataFrame, checkpoint: str, available_now: bool = True, interval: str = "1 minute") -> StreamingQuery:
-        """Follows a stream of offer rows with a ``version`` column."""
-        writer = offers.writeStream.foreachBatch(self.process).option("checkpointLocation", checkpoint)
-        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
-        return writer.start()
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.board).select(*BOARD_COLUMNS)
+class WaitingRides(RideTable):
+    """An alert for each immediate ride that was neither assigned nor cancelled within ``patience`` of its booking.
+
+    ``alert_at`` is the end of that time. An alert is withdrawn when an assignment or cancel from before ``alert_at``
+    arrives late. ``assigned_at`` is the ride's first assignment, if one came after all.
+    """
+
+    schema = StructType(
+        [
+            StructField("ride_id", LongType()),
+            StructField("provider_id", LongType()),
+            StructField("alert_at", TimestampNTZType()),
+            StructField("offers", LongType()),
+            StructField("open_offers", LongType()),
+            StructField("assigned_at", TimestampNTZType()),
+        ]
+    )
+
+    def __init__(self, root: str, bucket_width: int = RIDE_BUCKET_WIDTH, patience: timedelta = timedelta(seconds=240)):
+        super().__init__(root, bucket_width)
+        self.patience = patience
+
+    def rows_of(self, rides: Rides) -> DataFrame:
+        ends = rides.events.where(F.col("name").isin(ASSIGNED, RIDER_CANCEL)).groupBy("ride_id")
+        ends = ends.agg(F.min("event_at").alias("end"), F.min(F.when(F.col("name") == ASSIGNED, F.col("event_at"))).alias("assigned_at"))
+        offers = rides.offers.groupBy("ride_id").agg(F.count("id").alias("offers"), F.count(F.expr(PENDING)).alias("open_offers"))
+        booked = rides.rides.where("pickup_now = 1").select("ride_id", "provider_id", (F.col("created_at") + F.lit(self.patience)).alias("alert_at"))
+        late = booked.join(ends, "ride_id", "left").where("end is null or end > alert_at")
+        return late.join(offers, "ride_id", "left").fillna(0, ["offers", "open_offers"]).select(*self.schema.fieldNames())
+
+
+def waiting_ride_alerts_job(spark: SparkSession, root: str) -> DataFrame:
+    """Streams rides, strategies, offers and the ride log to their end and returns the alerts that stand."""
+    t, out = Tables(spark, root), run_dir(spark, "waiting_ride_alerts")
+    alerts = WaitingRides(os.path.join(out, "tables"))
+    names = ["rides", "ride_offer_strategies", "ride_offers", "ride_events"]
+    changes = combined_stream(**{name: t.stream(name) for name in names})
+    alerts.start(changes, os.path.join(out, "checkpoint")).awaitTermination()
+    return alerts.read(spark)

@@ -1,15 +1,6 @@
 """Streams over the ride log and the offers: per-ride facts and the
 per-provider response-time summary kept current as rows arrive.
 
-Ride facts: each batch of ride events goes to an event store under
-``batch=N`` with the bucket of its ride id, a fixed-width range of ride ids.
-The facts of the rides in the buckets the batch touched are rebuilt from the
-store and the static tables and replace those buckets of the result. Ride ids
-grow with time and a batch of the ride log concerns recent rides, so it
-touches few buckets, and each rebuild reads only the rides, strategies and
-offers of those id ranges, through filters pushed into the scans. Repeated
-events are harmless because the rebuild counts distinct event ids.
-
 Response summary: an offer arrives when it is made and again when it is
 answered. Every version goes to a store by id range; for the ranges a batch
 touches, the latest version of each offer is folded into exact counts per
@@ -21,116 +12,52 @@ from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType, TimestampNTZType
 
 from ridelens.functions.time import seconds_between
 from ridelens.plans.params import CLOSED_OFFER_STATUSES, RideCohort
-from ridelens.plans.rides import DEFAULT_RIDES, assemble_ride_facts, count_offers_per_ride, immediate_rides, summarize_ride_log
-from ridelens.sources.schemas import RIDE_EVENTS
+from ridelens.plans.rides import DEFAULT_RIDES, assemble_ride_facts, select_immediate, summarize_ride_log
 from ridelens.sources.tables import Tables, run_dir
-from ridelens.streaming.store import BATCH, checkpoint_dir, replace_partitions, store_batch, touched
+from ridelens.streaming.ride_tables import RIDE_BUCKET_WIDTH, Rides, RideTable, combined_stream
+from ridelens.streaming.store import BATCH, checkpoint_dir, id_bucket, replace_partitions, store_batch
 
-# Ride ids per bucket of the ride-facts table and its event store.
-RIDE_BUCKET_WIDTH = 1 << 16
-# Most separate id ranges spelled out in a scan filter; beyond it one covering range is used.
-MAX_SCAN_RANGES = 64
 # Offer ids per range of the response-summary store.
 OFFER_BUCKET_WIDTH = 1 << 20
 OFFER_COLUMNS = ["id", "provider_id", "status", "created_at", "updated_at"]
-FACT_COLUMNS = [
-    "ride_id",
-    "provider_id",
-    "asap",
-    "ride_status_code",
-    "pickup_time_local",
-    "latitude",
-    "longitude",
-    "dispatch_mode",
-    "offer_count",
-    "assigned_count",
-    "seconds_to_cancel",
-]
 SUMMARY_PROBS = [0.5, 0.75, 0.95, 0.99]
 
 
-def id_bucket(column: str, width: int) -> Column:
-    """Number of the range of ``width`` ids that an id lies in."""
-    return F.floor(F.col(column) / F.lit(width)).cast("long")
-
-
-def in_buckets(column: str, buckets: list[int], width: int) -> Column:
-    """``column`` lies in one of ``buckets``: exact bucket membership, plus id ranges a Parquet scan can use."""
-    runs: list[list[int]] = []
-    for b in sorted(buckets):
-        if runs and b == runs[-1][1] + 1:
-            runs[-1][1] = b
-        else:
-            runs.append([b, b])
-    if len(runs) > MAX_SCAN_RANGES:
-        runs = [[runs[0][0], runs[-1][1]]]
-    ranges = [F.col(column).between(lo * width, (hi + 1) * width - 1) for lo, hi in runs]
-    covered = ranges[0]
-    for r in ranges[1:]:
-        covered = covered | r
-    return covered & id_bucket(column, width).isin(buckets)
-
-
-class RideFactsTable:
-    """The per-ride facts table under ``root``, bucketed by ride-id range and fed by batches of the ride log."""
+class RideFactsTable(RideTable):
+    """The per-ride facts of a cohort of rides, fed by rides, strategies, offers and the ride log; ``t`` gives the providers."""
+
+    schema = StructType(
+        [
+            StructField("ride_id", LongType()),
+            StructField("provider_id", LongType()),
+            StructField("asap", IntegerType()),
+            StructField("ride_status_code", StringType()),
+            StructField("pickup_time_local", TimestampNTZType()),
+            StructField("latitude", DoubleType()),
+            StructField("longitude", DoubleType()),
+            StructField("dispatch_mode", StringType()),
+            StructField("offer_count", LongType()),
+            StructField("assigned_count", LongType()),
+            StructField("seconds_to_cancel", LongType()),
+        ]
+    )
 
     def __init__(self, t: Tables, root: str, c: RideCohort = DEFAULT_RIDES, bucket_width: int = RIDE_BUCKET_WIDTH):
-        self.t, self.c, self.width = t, c, bucket_width
-        self.store = os.path.join(root, "ride_events")
-        self.facts = os.path.join(root, "ride_facts")
-
-    def _rides(self) -> DataFrame:
-        return immediate_rides(self.t, self.c).withColumn("bucket", id_bucket("ride_id", self.width))
-
-    def _rebuild(self, events: DataFrame, buckets: list[int] | None = None) -> None:
-        """Rebuilds the facts of the rides in ``buckets`` (all rides when None) from ride-log rows ``events``."""
-        rides, strategies, offers = self._rides(), self.t.ride_offer_strategies, self.t.ride_offers
-        if buckets is not None:
-            rides = rides.where(in_buckets("ride_id", buckets, self.width))
-            strategies = strategies.where(in_buckets("ride_id", buckets, self.width))
-            # The offers of these strategies lie within the strategies' id range.
-            lo, hi = strategies.agg(F.min("id"), F.max("id")).first()
-            in_range = F.col("ride_offer_strategy_id").between(lo, hi) if lo is not None else F.lit(False)
-            offers = offers.where(in_range)
-        counts = count_offers_per_ride(strategies, offers)
-        facts = assemble_ride_facts(rides, counts, summarize_ride_log(events))
-        facts = facts.join(rides.select("ride_id", "bucket"), "ride_id")
-        replace_partitions(facts, self.facts, ["bucket"])
-
-    def bootstrap(self, spark: SparkSession) -> None:
-        """Writes every bucket once, so rides without ride events are present from the start."""
-        try:
-            spark.read.parquet(self.facts)
-            return
-        except AnalysisException:
-            pass
-        self._rebuild(spark.createDataFrame([], RIDE_EVENTS))
+        super().__init__(root, bucket_width)
+        self.t, self.c = t, c
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        events = batch.select(*RIDE_EVENTS.fieldNames()).withColumn("bucket", id_bucket("ride_id", self.width))
-        store_batch(events.distinct(), self.store, batch_id, partition_by=["bucket"])
-        buckets = touched(spark, self.store, batch_id, "bucket")
-        if not buckets:
-            return
-        stored = spark.read.parquet(self.store).where(F.col("bucket").isin(buckets)).select(*RIDE_EVENTS.fieldNames())
-        self._rebuild(stored, buckets)
-
-    def start(self, events: DataFrame, checkpoint: str, available_now: bool = True, interval: str = "1 minute") -> StreamingQuery:
-        self.bootstrap(events.sparkSession)
-        writer = events.writeStream.foreachBatch(self.process).option("checkpointLocation", checkpoint)
-        writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
-        return writer.start()
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.facts).select(*FACT_COLUMNS)
+    def rows_of(self, rides: Rides) -> DataFrame:
+        # A ride with a strategy counts as dispatched even without offers.
+        counts = rides.offers.groupBy("ride_id").agg(F.count("id").alias("offer_count"))
+        immediate = select_immediate(rides.rides, self.t, self.c)
+        return assemble_ride_facts(immediate, counts, summarize_ride_log(rides.events))
 
 
 class ResponseSummaryTable:
@@ -177,11 +104,13 @@ class ResponseSummaryTable:
 
 
 def ride_facts_upsert_job(spark: SparkSession, root: str) -> DataFrame:
-    """Streams the ride log through the per-ride facts table and returns the table."""
+    """Streams rides, strategies, offers and the ride log through the per-ride facts table and returns the table."""
     t = Tables(spark, root)
     out = run_dir(spark, "ride_facts_upsert")
     table = RideFactsTable(t, out)
-    table.start(t.stream("ride_events"), checkpoint_dir(spark, os.path.basename(out))).awaitTermination()
+    names = ["rides", "ride_offer_strategies", "ride_offers", "ride_events"]
+    changes = combined_stream(**{name: t.stream(name) for name in names})
+    table.start(changes, checkpoint_dir(spark, os.path.basename(out))).awaitTermination()
     return table.read(spark)
 
 

@@ -7,7 +7,9 @@ Structured Streaming delivers each micro-batch at least once to
   replace whatever a failed earlier attempt of the same batch left there;
 * result tables are partitioned by a key (a date, a provider, a bucket of ids)
   and only the partitions a batch touches are recomputed and replaced, with
-  dynamic partition overwrite, which acts as a merge by key on plain Parquet.
+  dynamic partition overwrite, which acts as a merge by key on plain Parquet;
+* a :class:`KeyedTable` takes only the changed rows of a batch and keeps the
+  latest row of each key.
 """
 
 from __future__ import annotations
@@ -16,13 +18,15 @@ import os
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ridelens.sources.sinks import write_table
 
 BATCH = "batch"
+BUCKET = "bucket"
+REMOVED = "removed"
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -48,6 +52,24 @@ def stored_rows(spark: SparkSession, store: str, schema: StructType, before: int
     return rows
 
 
+def id_bucket(column: str | Column, width: int) -> Column:
+    """Number of the range of ``width`` ids that an id lies in."""
+    return F.floor((F.col(column) if isinstance(column, str) else column) / F.lit(width)).cast("long")
+
+
+def stored_buckets(spark: SparkSession, store: str, schema: StructType, buckets: Sequence[int]) -> DataFrame:
+    """Rows of an event store partitioned by ``bucket`` and batch, for the given buckets only.
+
+    Only the folders of these buckets are listed, so the cost follows what a batch touches and not the store's age.
+    """
+    full = StructType([*schema.fields]).add(BUCKET, "long").add(BATCH, "integer")
+    folders = f"{store}/{BUCKET}={{{','.join(str(b) for b in sorted(buckets))}}}"
+    try:
+        return spark.read.schema(full).option("basePath", store).parquet(folders)
+    except AnalysisException:
+        return spark.createDataFrame([], full)
+
+
 def touched(spark: SparkSession, store: str, batch_id: int, column: str) -> list:
     """Values of a partition column that batch ``batch_id`` wrote to the store; bounded by the partitions.
 
@@ -70,3 +92,34 @@ def checkpoint_dir(spark: SparkSession, name: str) -> str:
     from ridelens.sources.tables import shared_dir
 
     return os.path.join(shared_dir(spark), "ridelens-streams", name)
+
+
+class KeyedTable:
+    """Rows by key under ``path``, where a later batch's row replaces an earlier one's.
+
+    A batch writes its own keys only, to ``bucket=<id range of the key>/batch=N``. A key's current row is that of its
+    latest batch; a key written with ``removed`` set has none. Keys are ids that grow with time, so that a batch of
+    recent rows reads few buckets.
+    """
+
+    def __init__(self, path: str, schema: StructType, key: str, width: int):
+        self.path, self.schema, self.key, self.width = path, schema, key, width
+
+    def put(self, rows: DataFrame, batch_id: int) -> None:
+        """Stores one batch's rows; ``rows`` may have a boolean column ``removed``."""
+        removed = F.col(REMOVED) if REMOVED in rows.columns else F.lit(False)
+        staged = rows.select(*self.schema.fieldNames(), removed.alias(REMOVED), id_bucket(self.key, self.width).alias(BUCKET))
+        store_batch(staged, self.path, batch_id, partition_by=[BUCKET])
+
+    def current(self, spark: SparkSession, buckets: Sequence[int] | None = None, before: int | None = None) -> DataFrame:
+        """The current row of each key, optionally of some buckets only and as it was before a batch."""
+        stored = StructType([*self.schema.fields]).add(REMOVED, "boolean")
+        if buckets is None:
+            rows = read_or_empty(spark, self.path, StructType([*stored.fields]).add(BUCKET, "long").add(BATCH, "integer"))
+        else:
+            rows = stored_buckets(spark, self.path, stored, buckets)
+        if before is not None:
+            rows = rows.where(F.col(BATCH) < F.lit(int(before)))
+        values = [c for c in stored.fieldNames() if c != self.key]
+        newest = rows.groupBy(self.key).agg(F.max_by(F.struct(*values), BATCH).alias("row")).select(self.key, "row.*")
+        return newest.where(~F.col(REMOVED)).select(*self.schema.fieldNames())

@@ -10,7 +10,8 @@ from oracle import assert_same
 from ridelens.plans import offer_quality_sql, response_sql, rides_sql
 from ridelens.sources.tables import Tables, read_table_stream
 from ridelens.streaming.dispatch import DeduplicatedLog, OfferQualityTables
-from ridelens.streaming.rides import RIDE_BUCKET_WIDTH, RideFactsTable, ResponseSummaryTable, in_buckets
+from ridelens.streaming.ride_tables import RIDE_BUCKET_WIDTH, combined_stream
+from ridelens.streaming.rides import ResponseSummaryTable, RideFactsTable
 
 PARTS = 6
 
@@ -95,18 +96,14 @@ def test_an_offer_counts_once_with_its_answer(spark, tmp_path):
 @pytest.mark.parametrize("width", [RIDE_BUCKET_WIDTH, 256])
 def test_ride_facts_table_across_restart(spark, sf001, tmp_path, width):
     """With narrow buckets a batch touches many id ranges, including far-away ones of unknown rides."""
-    table = RideFactsTable(Tables(spark, sf001), str(tmp_path / "tables"), bucket_width=width)
-    _run_in_two_halves(spark, sf001, tmp_path, "ride_events", table.start)
+    t = Tables(spark, sf001)
+    table = RideFactsTable(t, str(tmp_path / "tables"), bucket_width=width)
+    others = {name: t.stream(name) for name in ("rides", "ride_offer_strategies", "ride_offers")}
+    start = lambda events, checkpoint: table.start(combined_stream(ride_events=events, **others), checkpoint)
+    _run_in_two_halves(spark, sf001, tmp_path, "ride_events", start)
     assert_same(table.read(spark), rides_sql.RIDE_FACTS_SQL, sf001)
 
 
-def test_bucket_filter_keeps_exactly_the_listed_buckets(spark):
-    ids = spark.range(0, 5000).withColumnRenamed("id", "ride_id")
-    buckets = [0, 1, 2, 7, 9, 10] + list(range(20, 5000 // 16, 2))
-    got = {r.ride_id for r in ids.where(in_buckets("ride_id", buckets, 16)).collect()}
-    assert got == {i for i in range(5000) if i // 16 in set(buckets)}
-
-
 @pytest.mark.parametrize("repeat", [False, True])
 def test_response_summary_across_restart(spark, sf001, tmp_path, repeat):
     table = ResponseSummaryTable(str(tmp_path / "tables"))
