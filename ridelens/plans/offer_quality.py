@@ -12,9 +12,9 @@ it meets the offers, so the two logs never multiply each other's rows.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelens.functions.text import distinct_list, indicator, percent_label, share
@@ -34,7 +34,7 @@ from ridelens.plans.params import (
     RIDER_CANCEL,
     OfferWindow,
 )
-from ridelens.sources.sinks import materialize, store_table, write_table
+from ridelens.sources.sinks import finished_dates, materialize, replace_dates, store_table
 from ridelens.sources.tables import Tables, run_dir
 
 DEFAULT_WINDOW = OfferWindow()
@@ -135,18 +135,7 @@ def aggregate_offer_events(
     kept as grouping columns.
     """
     is_offer = _is(OFFER_EVENT)
-    is_response = F.col("description").isin(list(RESPONSE_EVENTS))
-    has = {
-        "has_offer": OFFER_EVENT,
-        "has_accept": ACCEPT_EVENT,
-        "has_manual_reject": MANUAL_REJECT_EVENT,
-        "has_auto_reject": AUTO_REJECT_EVENT,
-        "has_meter_on": METER_ON_EVENT,
-    }
-    agg = rows.groupBy(*keys, "ride_offer_id", *carry).agg(
-        F.count(F.when(is_offer, F.col("id"))).alias("n_offer_events"),
-        F.count(F.when(is_response, F.col("id"))).alias("n_response_events"),
-        *[F.max(indicator(_is(desc))).alias(name) for name, desc in has.items()],
+    lists = [
         distinct_list(F.when(is_offer, timestamp_text("event_at_local"))).alias("offer_event_times"),
         distinct_list(F.when(is_offer, F.col("id"))).alias("offer_event_ids"),
         F.size(F.collect_set("driver_id")).cast("long").alias("driver_count"),
@@ -159,13 +148,44 @@ def aggregate_offer_events(
         F.max(F.when(is_offer, F.col("event_at_local"))).alias("offer_event_at_local"),
         F.max(F.when(is_offer, F.col("driver_id"))).alias("offer_driver_id"),
         F.max(F.when(is_offer, F.col("driver_name"))).alias("offer_driver_name"),
+    ]
+    return protocol_counts(rows, (*keys, "ride_offer_id", *carry), lists).withColumnRenamed("ride_offer_id", "offer_id")
+
+
+def protocol_counts(rows: DataFrame, keys: tuple[str, ...], more: Sequence[Column] = ()) -> DataFrame:
+    """Per ``keys``: counts and kinds of the distinct counted events in ``rows`` and the check's verdicts.
+
+    ``more`` holds further aggregates over the same rows.
+    """
+    is_response = F.col("description").isin(list(RESPONSE_EVENTS))
+    has = {
+        "has_offer": OFFER_EVENT,
+        "has_accept": ACCEPT_EVENT,
+        "has_manual_reject": MANUAL_REJECT_EVENT,
+        "has_auto_reject": AUTO_REJECT_EVENT,
+        "has_meter_on": METER_ON_EVENT,
+    }
+    agg = rows.groupBy(*keys).agg(
+        F.count(F.when(_is(OFFER_EVENT), F.col("id"))).alias("n_offer_events"),
+        F.count(F.when(is_response, F.col("id"))).alias("n_response_events"),
+        *[F.max(indicator(_is(desc))).alias(name) for name, desc in has.items()],
+        *more,
     )
-    return agg.withColumnRenamed("ride_offer_id", "offer_id").select(
+    return with_verdicts(agg).select(
         "*",
         (F.col("has_accept") + F.col("has_manual_reject") + F.col("has_auto_reject")).cast("long").alias("n_response_types"),
         (F.col("has_accept") + F.col("has_manual_reject")).cast("long").alias("n_driver_response_types"),
-        indicator((F.col("n_offer_events") == 1) & (F.col("n_response_events") == 1)).alias("protocol_ok"),
-        indicator((F.col("n_offer_events") == 1) & (F.col("n_response_events") == 0)).alias("unanswered"),
+    )
+
+
+def with_verdicts(per_offer: DataFrame) -> DataFrame:
+    """Adds whether an offer has exactly one offer event and one response event, and whether it has no response."""
+    offered = F.col("n_offer_events") == 1
+    return per_offer.withColumns(
+        {
+            "protocol_ok": indicator(offered & (F.col("n_response_events") == 1)),
+            "unanswered": indicator(offered & (F.col("n_response_events") == 0)),
+        }
     )
 
 
@@ -543,28 +563,22 @@ def driver_name_mismatches(t: Tables, w: OfferWindow = DEFAULT_WINDOW) -> DataFr
 # --------------------------------------------------------------------------
 
 
-def daily_offer_quality_range(
+def counted_days(
     t: Tables,
     first: dt.date,
     last: dt.date,
     w: OfferWindow = DEFAULT_WINDOW,
     broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
 ) -> DataFrame:
-    """The daily report for every as-of date from ``first`` to ``last``, in one job.
-
-    An event at time ``e`` is counted for the as-of dates in
-    ``(date(e), date(e) + days]`` (and not before the floor). The counted
-    events are first reduced to one row per (offer, event date), with copies
-    dropped and each row pre-aggregated inside the scan tasks; only those rows
-    are expanded to their as-of dates (at most ``days`` each) and summed per
-    (as-of date, offer), so the expansion never multiplies raw log rows.
+    """Per offer and event date from ``first`` to ``last``: distinct offer and response events, and whether the meter started.
+
+    Counts of different dates add up to those of any window. Copies are dropped and each offer's events reduced inside
+    the scan tasks.
     """
-    start, _ = report_window(first, w.days, w.floor)
-    _, end = report_window(last, w.days, w.floor)
     events = t.dispatch_events.where(
         F.col("dispatch_event_type_id").isin(list(w.event_type_ids))
-        & (F.col("event_at_local") >= ntz(start))
-        & (F.col("event_at_local") < ntz(end))
+        & (F.col("event_at_local") >= ntz(first))
+        & (F.col("event_at_local") < ntz(last + dt.timedelta(days=1)))
     )
     events = events.dropDuplicates(["ride_offer_id", "id"])
     types = t.dispatch_event_types.select(F.col("id").alias("dispatch_event_type_id"), "description")
@@ -579,36 +593,79 @@ def daily_offer_quality_range(
     # As in offer_event_aggregates: broadcast offers that pass the size check,
     # else reduce events per (offer, date) before joining the offers.
     if fits_broadcast(offers, broadcast_rows):
-        per_day = events.join(F.broadcast(offers), "ride_offer_id", "inner").groupBy(
-            "ride_offer_id", "offer_created_at", event_date
-        ).agg(*measures)
-    else:
-        per_day = events.groupBy("ride_offer_id", event_date).agg(*measures).join(offers, "ride_offer_id", "inner")
-    offer_keys = ["ride_offer_id", "offer_created_at"]
+        rows = events.join(F.broadcast(offers), "ride_offer_id", "inner")
+        return rows.groupBy("ride_offer_id", "offer_created_at", event_date).agg(*measures)
+    return events.groupBy("ride_offer_id", event_date).agg(*measures).join(offers, "ride_offer_id", "inner")
+
+
+def report_of_days(per_day: DataFrame, first: dt.date, last: dt.date, w: OfferWindow = DEFAULT_WINDOW) -> DataFrame:
+    """The daily report for every as-of date from ``first`` to ``last``, added up from :func:`counted_days`.
+
+    A date ``d`` counts for the as-of dates in ``[d + 1, d + days]`` (and not before the floor), so each of its rows is
+    repeated at most ``days`` times; raw log rows never are.
+    """
+    if w.floor is not None:
+        per_day = per_day.where(F.col("event_date") >= F.lit(w.floor))
     lo = F.greatest(F.date_add(F.col("event_date"), 1), F.lit(first))
     hi = F.least(F.date_add(F.col("event_date"), w.days), F.lit(last))
     expanded = per_day.where(lo <= hi).withColumn("as_of", F.explode(F.sequence(lo, hi)))
-    per_offer = expanded.groupBy("as_of", *offer_keys).agg(
+    per_offer = expanded.groupBy("as_of", "ride_offer_id", "offer_created_at").agg(
         F.sum("offer_events").alias("n_offer_events"),
         F.sum("response_events").alias("n_response_events"),
         F.max("meter_on").alias("has_meter_on"),
     )
-    per_offer = per_offer.select(
-        "*",
-        indicator((F.col("n_offer_events") == 1) & (F.col("n_response_events") == 1)).alias("protocol_ok"),
-        indicator((F.col("n_offer_events") == 1) & (F.col("n_response_events") == 0)).alias("unanswered"),
-    )
-    per_offer = with_local_creation(per_offer, w.zone).withColumn("local_date", F.col("created_date_local"))
+    per_offer = with_local_creation(with_verdicts(per_offer), w.zone).withColumn("local_date", F.col("created_date_local"))
     keys = ["as_of", "local_date"]
     return quality_report(quality_counts(per_offer, keys), keys)
 
 
-def _finished_as_of(spark: SparkSession, output: str) -> set[dt.date]:
-    try:
-        stored = spark.read.parquet(output)
-    except AnalysisException:
-        return set()
-    return {row.as_of for row in stored.select("as_of").distinct().collect()}
+def _window_dates(first: dt.date, last: dt.date, w: OfferWindow) -> tuple[dt.date, dt.date]:
+    """First and last event date that the reports from ``first`` to ``last`` count."""
+    return report_window(first, w.days, w.floor)[0].date(), last - dt.timedelta(days=1)
+
+
+def daily_offer_quality_range(
+    t: Tables,
+    first: dt.date,
+    last: dt.date,
+    w: OfferWindow = DEFAULT_WINDOW,
+    broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+) -> DataFrame:
+    """The daily report for every as-of date from ``first`` to ``last``, in one job."""
+    return report_of_days(counted_days(t, *_window_dates(first, last, w), w, broadcast_rows), first, last, w)
+
+
+class CountedDays:
+    """:func:`counted_days` kept under ``path``, one partition per event date, so that no date's log is read for every report.
+
+    Events arrive late. The newest ``settling`` stored dates are therefore counted again when newer ones are added.
+    """
+
+    def __init__(self, t: Tables, path: str, w: OfferWindow = DEFAULT_WINDOW, settling: int = 2):
+        self.t, self.path, self.w, self.settling = t, path, w, settling
+
+    def add(self, first: dt.date, last: dt.date, again: Sequence[dt.date] = ()) -> list[dt.date]:
+        """Counts the dates from ``first`` to ``last`` that are missing, unsettled or listed in ``again``; returns them."""
+        stored = sorted(finished_dates(self.t.spark, self.path, "event_date"))
+        done = set(stored)
+        if stored and last > stored[-1]:
+            done -= set(stored[len(stored) - self.settling :])
+        dates = [d for d in _dates(first, last) if d not in done or d in again]
+        if dates:
+            counts = counted_days(self.t, dates[0], dates[-1], self.w)
+            replace_dates(counts, self.path, "event_date", dates)
+        return dates
+
+    def report(self, first: dt.date, last: dt.date, again: Sequence[dt.date] = ()) -> DataFrame:
+        """The daily report for every as-of date from ``first`` to ``last``; reads only dates of the log not counted yet."""
+        start, end = _window_dates(first, last, self.w)
+        self.add(start, end, again)
+        days = self.t.spark.read.parquet(self.path).where(F.col("event_date").between(start, end) & F.col("ride_offer_id").isNotNull())
+        return report_of_days(days, first, last, self.w)
+
+
+def _dates(first: dt.date, last: dt.date) -> list[dt.date]:
+    return [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
 
 
 def daily_offer_quality_backfill(
@@ -619,23 +676,35 @@ def daily_offer_quality_backfill(
     w: OfferWindow = DEFAULT_WINDOW,
     chunk_days: int = 7,
     rerun: tuple[dt.date, ...] = (),
+    days: CountedDays | None = None,
 ) -> list[dt.date]:
     """Stores the daily report of every as-of date in ``[first, last]`` under ``output``, one partition each.
 
     Dates already stored are skipped unless listed in ``rerun``, so a stopped
     backfill resumes where it ended; each chunk of ``chunk_days`` dates is one
-    job that replaces only its own partitions. Returns the dates computed.
+    job that replaces only its own partitions, also when a date has no rows any
+    more. With ``days`` the log's dates are counted once for all reports, except
+    those that a rerun reads again. Returns the dates computed.
     """
-    done = _finished_as_of(t.spark, output) - set(rerun)
-    days = [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
-    pending = [d for d in days if d not in done]
+    done = finished_dates(t.spark, output, "as_of") - set(rerun)
+    pending = [d for d in _dates(first, last) if d not in done]
     for i in range(0, len(pending), chunk_days):
         chunk = pending[i : i + chunk_days]
-        report = daily_offer_quality_range(t, chunk[0], chunk[-1], w).where(F.col("as_of").isin(chunk))
-        write_table(report, output, partition_by=["as_of"], replace_partitions=True)
+        if days is None:
+            report = daily_offer_quality_range(t, chunk[0], chunk[-1], w)
+        else:
+            again = {d for as_of in set(chunk) & set(rerun) for d in _dates(*_window_dates(as_of, as_of, w))}
+            report = days.report(chunk[0], chunk[-1], sorted(again))
+        replace_dates(report, output, "as_of", chunk)
     return pending
 
 
+def stored_reports(spark: SparkSession, output: str) -> DataFrame:
+    """The reports that :func:`daily_offer_quality_backfill` stored."""
+    stored = spark.read.parquet(output).where("local_date is not null")
+    return stored.select("as_of", *[c for c in stored.columns if c != "as_of"])
+
+
 # --------------------------------------------------------------------------
 # Entry points of (spark, root)
 # --------------------------------------------------------------------------
@@ -693,6 +762,6 @@ def driver_name_mismatches_job(spark: SparkSession, root: str) -> DataFrame:
 def daily_offer_quality_backfill_job(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Backfills the daily report for every as-of date of the default range and returns the stored reports."""
     target = output or run_dir(spark, "daily_offer_quality_backfill")
-    daily_offer_quality_backfill(Tables(spark, root), target)
-    stored = spark.read.parquet(target)
-    return stored.select("as_of", *[c for c in stored.columns if c != "as_of"])
+    t = Tables(spark, root)
+    daily_offer_quality_backfill(t, target, days=CountedDays(t, run_dir(spark, "counted_offer_days")))
+    return stored_reports(spark, target)

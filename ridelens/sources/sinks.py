@@ -7,9 +7,12 @@ the plan's lineage ends at the table.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ridelens.sources.tables import run_dir, shared_dir
 
@@ -36,6 +39,26 @@ def write_table(
     writer.parquet(path)
 
 
+def replace_dates(df: DataFrame, path: str, column: str, dates: Sequence[dt.date]) -> None:
+    """Replaces the partitions of ``dates`` under ``path`` by the rows of ``df`` with these dates.
+
+    Each date also gets one row that holds nothing but the date. It marks the date as finished, and replaces what an
+    earlier run stored for a date that has no rows any more.
+    """
+    finished = df.sparkSession.createDataFrame([(d,) for d in dates], f"{column} date")
+    rows = df.where(F.col(column).isin(list(dates))).unionByName(finished, allowMissingColumns=True)
+    write_table(rows, path, partition_by=[column], replace_partitions=True)
+
+
+def finished_dates(spark: SparkSession, path: str, column: str) -> set[dt.date]:
+    """The dates that :func:`replace_dates` has stored under ``path``."""
+    try:
+        stored = spark.read.parquet(path)
+    except AnalysisException:
+        return set()
+    return {row[0] for row in stored.select(column).distinct().collect()}
+
+
 def store_table(
     spark: SparkSession,
     df: DataFrame,

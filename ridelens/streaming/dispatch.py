@@ -1,17 +1,19 @@
 """Streams over the dispatch log: a deduplicated copy of the log, and the
 per-offer protocol table and daily offer-quality report kept current as events
-arrive.
+and offers arrive.
 
 Copies of an event may arrive any time apart, and fleets in different zones
 write different clocks, so no watermark can tell when an event id is done with.
-Each batch is therefore compared with the ids already stored, and no event is
+Each batch is therefore compared with what is already stored, and no event is
 dropped for being late.
 
-The quality tables are maintained in ``foreachBatch``: the batch's counted
-events (joined to the provider's offers, read whole) go to an event store
-under ``batch=N``; then only the local dates the batch touched are recomputed
-from the store and replaced. A retried batch rewrites the same partitions, so
-a stop and restart never double counts.
+The quality tables are maintained in ``foreachBatch``. Offers and counted
+events are stored by ranges of offer ids. A batch works out the offers that it
+touched from what is stored about them, and writes only their rows. The
+difference to their earlier rows, summed per local date, goes to a log of
+changes, from which the report's touched dates are added up. An event may
+arrive before its offer. A retried batch rewrites the same folders, so a stop
+and restart never double counts.
 """
 
 from __future__ import annotations
@@ -21,30 +23,46 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructField, StructType
 
-from ridelens.plans.offer_quality import (
-    DEFAULT_WINDOW,
-    aggregate_offer_events,
-    quality_counts,
-    quality_report,
-    select_counted,
-    window_offers,
-    with_local_creation,
-)
+from ridelens.functions.time import to_local
+from ridelens.plans.offer_quality import DEFAULT_WINDOW, protocol_counts, quality_counts, quality_report, select_counted
 from ridelens.plans.params import OfferWindow
+from ridelens.sources.sinks import materialize
 from ridelens.sources.tables import Tables, run_dir
-from ridelens.streaming.store import BATCH, checkpoint_dir, replace_partitions, store_batch, stored_rows, touched
+from ridelens.streaming.ride_tables import combined_stream
+from ridelens.streaming.store import (
+    BATCH,
+    BUCKET,
+    KeyedTable,
+    checkpoint_dir,
+    id_bucket,
+    replace_partitions,
+    store_batch,
+    stored_buckets,
+    stored_rows,
+    touched,
+)
 
-PROTOCOL_COLUMNS = [
-    "offer_id",
-    "n_offer_events",
-    "n_response_events",
-    "protocol_ok",
-    "n_response_types",
-    "n_driver_response_types",
-    "unanswered",
-    "has_meter_on",
-]
+# Offer ids per range of the stored tables.
+OFFER_BUCKET_WIDTH = 1 << 18
+COUNTS = ["offers", "failing", "unanswered", "unanswered_metered"]
+
+OFFERS = StructType([StructField("offer_id", LongType()), StructField("local_date", DateType())])
+EVENTS = StructType([StructField("offer_id", LongType()), StructField("id", LongType()), StructField("description", StringType())])
+PROTOCOL = StructType(
+    [
+        StructField("offer_id", LongType()),
+        StructField("n_offer_events", LongType()),
+        StructField("n_response_events", LongType()),
+        StructField("protocol_ok", IntegerType()),
+        StructField("n_response_types", LongType()),
+        StructField("n_driver_response_types", LongType()),
+        StructField("unanswered", IntegerType()),
+        StructField("has_meter_on", IntegerType()),
+        StructField("local_date", DateType()),
+    ]
+)
 
 
 def _trigger(writer, available_now: bool, interval: str):
@@ -76,46 +94,59 @@ class DeduplicatedLog:
 
 
 class OfferQualityTables:
-    """Per-offer protocol table and daily report under ``root``, fed by batches of the dispatch log."""
-
-    def __init__(self, t: Tables, root: str, w: OfferWindow = DEFAULT_WINDOW):
-        self.t = t
-        self.w = w
-        self.store = os.path.join(root, "counted_events")
-        self.protocol = os.path.join(root, "offer_protocol")
+    """Per-offer protocol table and daily report under ``root``, fed by streams of offers and the dispatch log.
+
+    Batches hold ``ride_offers`` and ``dispatch_events`` as :func:`ride_tables.combined_stream` arranges them; ``t``
+    gives the event types.
+    """
+
+    def __init__(self, t: Tables, root: str, w: OfferWindow = DEFAULT_WINDOW, bucket_width: int = OFFER_BUCKET_WIDTH):
+        self.t, self.w, self.width = t, w, bucket_width
+        self.events = os.path.join(root, "counted_events")
+        self.offers = KeyedTable(os.path.join(root, "offers"), OFFERS, "offer_id", bucket_width)
+        self.protocol = KeyedTable(os.path.join(root, "offer_protocol"), PROTOCOL, "offer_id", bucket_width)
+        self.changes = os.path.join(root, "date_changes")
         self.report = os.path.join(root, "daily_offer_quality")
 
-    def _counted_rows(self, batch: DataFrame) -> DataFrame:
-        offers = with_local_creation(window_offers(self.t, self.w), self.w.zone).select(
-            "offer_id", "ride_offer_strategy_id", "provider_id", "status", "offer_created_at", "created_date_local"
-        )
-        # Copies within the batch are dropped before the join, reduced inside each task first.
-        counted = select_counted(batch, self.t, self.w).dropDuplicates(["ride_offer_id", "id"])
-        # A batch refers to a narrow range of offer ids; bounding the offers by
-        # it lets the Parquet scan skip row groups outside the range.
-        lo, hi = counted.agg(F.min("ride_offer_id"), F.max("ride_offer_id")).first()
-        if lo is not None:
-            offers = offers.where(F.col("offer_id").between(lo, hi))
-        rows = counted.join(offers, F.col("ride_offer_id") == F.col("offer_id"), "inner")
-        return rows.withColumnRenamed("created_date_local", "local_date")
-
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        """Stores the batch's counted events, then rebuilds the dates it touched."""
+        """Stores the batch's offers and counted events, then renews its offers and the dates they count for."""
         spark = batch.sparkSession
-        store_batch(self._counted_rows(batch), self.store, batch_id, partition_by=["local_date"])
-        dates = touched(spark, self.store, batch_id, "local_date")
-        if not dates:
+        events = select_counted(batch.where("dispatch_events is not null").select("dispatch_events.*"), self.t, self.w)
+        events = events.select(F.col("ride_offer_id").alias("offer_id"), "id", "description").distinct()
+        store_batch(events.withColumn(BUCKET, id_bucket("offer_id", self.width)), self.events, batch_id, partition_by=[BUCKET])
+        offers = batch.where("ride_offers is not null").select("ride_offers.*")
+        if self.w.provider_id is not None:
+            offers = offers.where(F.col("provider_id") == self.w.provider_id)
+        offers = offers.select(F.col("id").alias("offer_id"), F.to_date(to_local("created_at", self.w.zone)).alias("local_date"))
+        self.offers.put(offers.distinct(), batch_id)
+
+        changed = events.select("offer_id").union(offers.select("offer_id")).distinct()
+        buckets = [r[0] for r in changed.select(id_bucket("offer_id", self.width)).distinct().collect()]
+        if not buckets:
             return
-        rows = spark.read.parquet(self.store).where(F.col("local_date").isin(dates))
-        rows = rows.dropDuplicates(["ride_offer_id", "id"])
-        per_offer = aggregate_offer_events(rows, ("local_date",))
-        replace_partitions(per_offer.select(*PROTOCOL_COLUMNS, "local_date"), self.protocol, ["local_date"])
-        stored = spark.read.parquet(self.protocol).where(F.col("local_date").isin(dates))
-        report = quality_report(quality_counts(stored, ["local_date"]), ["local_date"])
-        replace_partitions(report, self.report, ["local_date"])
-
-    def start(self, events: DataFrame, checkpoint: str, available_now: bool = True, interval: str = "1 minute") -> StreamingQuery:
-        writer = events.writeStream.foreachBatch(self.process).option("checkpointLocation", checkpoint)
+        changed = materialize(changed)
+        known = self.offers.current(spark, buckets).join(changed, "offer_id", "left_semi")
+        stored = stored_buckets(spark, self.events, EVENTS, buckets).select(*EVENTS.fieldNames()).distinct()
+        counts = protocol_counts(stored.join(known, "offer_id"), ("offer_id", "local_date"))
+        self.protocol.put(counts.select(*PROTOCOL.fieldNames()), batch_id)
+        self._report(spark, changed, buckets, batch_id)
+
+    def _report(self, spark: SparkSession, changed: DataFrame, buckets: list[int], batch_id: int) -> None:
+        """Adds what the batch changed to the counts of the dates that its offers belong to."""
+        now = self.protocol.current(spark, buckets).join(changed, "offer_id", "left_semi")
+        before = self.protocol.current(spark, buckets, before=batch_id).join(changed, "offer_id", "left_semi")
+        differences = quality_counts(now, ["local_date"]).unionByName(
+            quality_counts(before, ["local_date"]).select("local_date", *[(-F.col(c)).alias(c) for c in COUNTS])
+        )
+        sums = [F.sum(c).alias(c) for c in COUNTS]
+        store_batch(differences.groupBy("local_date").agg(*sums), self.changes, batch_id, partition_by=["local_date"])
+        dates = touched(spark, self.changes, batch_id, "local_date")
+        if dates:
+            counts = spark.read.parquet(self.changes).where(F.col("local_date").isin(dates)).groupBy("local_date").agg(*sums)
+            replace_partitions(quality_report(counts, ["local_date"]), self.report, ["local_date"])
+
+    def start(self, changes: DataFrame, checkpoint: str, available_now: bool = True, interval: str = "1 minute") -> StreamingQuery:
+        writer = changes.writeStream.foreachBatch(self.process).option("checkpointLocation", checkpoint)
         return _trigger(writer, available_now, interval).start()
 
     def read_report(self, spark: SparkSession) -> DataFrame:
@@ -123,7 +154,7 @@ class OfferQualityTables:
         return stored.select("local_date", *[c for c in stored.columns if c != "local_date"])
 
     def read_protocol(self, spark: SparkSession) -> DataFrame:
-        return spark.read.parquet(self.protocol).select(*PROTOCOL_COLUMNS)
+        return self.protocol.current(spark).drop("local_date")
 
 
 # --------------------------------------------------------------------------
@@ -140,18 +171,20 @@ def dispatch_event_dedup_stream_job(spark: SparkSession, root: str) -> DataFrame
 
 
 def offer_quality_stream_job(spark: SparkSession, root: str) -> DataFrame:
-    """Streams the dispatch log through the offer-quality tables and returns the daily report."""
+    """Streams offers and the dispatch log through the offer-quality tables and returns the daily report."""
     t = Tables(spark, root)
     out = run_dir(spark, "offer_quality_stream")
     tables = OfferQualityTables(t, out)
-    tables.start(t.stream("dispatch_events"), checkpoint_dir(spark, os.path.basename(out))).awaitTermination()
+    changes = combined_stream(ride_offers=t.stream("ride_offers"), dispatch_events=t.stream("dispatch_events"))
+    tables.start(changes, checkpoint_dir(spark, os.path.basename(out))).awaitTermination()
     return tables.read_report(spark)
 
 
 def offer_protocol_upsert_job(spark: SparkSession, root: str) -> DataFrame:
-    """Streams the dispatch log through the offer-quality tables and returns the per-offer protocol table."""
+    """Streams offers and the dispatch log through the offer-quality tables and returns the per-offer protocol table."""
     t = Tables(spark, root)
     out = run_dir(spark, "offer_protocol_upsert")
     tables = OfferQualityTables(t, out)
-    tables.start(t.stream("dispatch_events"), checkpoint_dir(spark, os.path.basename(out))).awaitTermination()
+    changes = combined_stream(ride_offers=t.stream("ride_offers"), dispatch_events=t.stream("dispatch_events"))
+    tables.start(changes, checkpoint_dir(spark, os.path.basename(out))).awaitTermination()
     return tables.read_protocol(spark)

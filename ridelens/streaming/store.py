@@ -29,12 +29,17 @@ BUCKET = "bucket"
 REMOVED = "removed"
 
 
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty frame that the optimizer knows to be empty, so that joins with it cost nothing."""
+    return spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in schema]).where("false")
+
+
 def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The Parquet table at ``path``, or an empty frame of ``schema`` when nothing is stored yet."""
     try:
         return spark.read.parquet(path)
     except AnalysisException:
-        return spark.createDataFrame([], schema)
+        return no_rows(spark, schema)
 
 
 def store_batch(rows: DataFrame, store: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
@@ -67,7 +72,7 @@ def stored_buckets(spark: SparkSession, store: str, schema: StructType, buckets:
     try:
         return spark.read.schema(full).option("basePath", store).parquet(folders)
     except AnalysisException:
-        return spark.createDataFrame([], full)
+        return no_rows(spark, full)
 
 
 def touched(spark: SparkSession, store: str, batch_id: int, column: str) -> list:

@@ -64,12 +64,36 @@ def test_dedup_stream_keeps_each_event_once_across_restart(spark, root, tmp_path
 
 
 def test_offer_quality_tables_across_restart(spark, root, tmp_path):
-    tables = OfferQualityTables(Tables(spark, root), str(tmp_path / "tables"))
-    _run_in_two_halves(spark, root, tmp_path, "dispatch_events", tables.start)
+    """Offers are streamed too, so that most of them arrive after their events."""
+    t = Tables(spark, root)
+    tables = OfferQualityTables(t, str(tmp_path / "tables"))
+    offers = t.stream("ride_offers")
+    start = lambda events, checkpoint: tables.start(combined_stream(ride_offers=offers, dispatch_events=events), checkpoint)
+    _run_in_two_halves(spark, root, tmp_path, "dispatch_events", start)
     assert_same(tables.read_report(spark), offer_quality_sql.DAILY_OFFER_QUALITY_SQL, root)
     assert_same(tables.read_protocol(spark), offer_quality_sql.OFFER_PROTOCOL_CHECK_SQL, root)
 
 
+def test_report_follows_late_offers_and_repeated_batches(spark, sf001, tmp_path):
+    """Made-up events: one offer is answered before it is known, and a retried batch changes nothing."""
+    tables = OfferQualityTables(Tables(spark, sf001), str(tmp_path / "tables"), bucket_width=1)
+    at = datetime(2024, 4, 10, 12)
+    offer = "id long, provider_id long, created_at timestamp_ntz"
+    event = "id long, ride_offer_id long, dispatch_event_type_id int, event_at_local timestamp_ntz"
+    none = {"offers": [], "events": []}
+
+    def process(batch_id, **rows):
+        rows = none | rows
+        tables.process(combined_stream(ride_offers=spark.createDataFrame(rows["offers"], offer), dispatch_events=spark.createDataFrame(rows["events"], event)), batch_id)
+        return [(r.offers, r.failing, r.unanswered) for r in tables.read_report(spark).collect()]
+
+    assert process(0, offers=[(1, 3126, at), (3, 1, at)], events=[(10, 1, 1, at), (20, 2, 1, at), (21, 2, 19, at), (30, 3, 1, at)]) == [(1, 1, 1)]
+    for _ in range(2):
+        assert process(1, offers=[(2, 3126, at)], events=[(10, 1, 1, at)]) == [(2, 1, 1)]
+    assert process(2, events=[(11, 1, 20, at)]) == [(2, 0, 0)]
+    assert process(3, events=[(12, 1, 20, at)]) == [(2, 1, 0)]
+
+
 def test_events_of_a_fleet_three_zones_west_arrive_last_and_stay(spark, tmp_path):
     """Made-up events: the later batch is stamped three hours earlier and repeats one event of the first."""
     log = DeduplicatedLog(str(tmp_path / "out"))
