@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from ridelens.llm import decontamination, html_text, language, mixing, near_duplicates, pii, quality, repeated_text, toxicity
+from ridelens.llm import decontamination, html_text, language, mixing, near_duplicates, pii, quality, quality_rules, repeated_text, toxicity
 from ridelens.sources.tables import table_path
 
 #: Weights of the sources in order of their names, repeating.
@@ -89,3 +89,9 @@ def mixing_job(spark: SparkSession, root: str) -> DataFrame:
     """Per document, how many words a mix of all sources by weight takes of it."""
     docs = _table(spark, root, "documents")
     return mixing.mixing_plan(docs, source_weights(docs))
+
+
+def quality_rules_job(spark: SparkSession, root: str) -> DataFrame:
+    """Counts and verdicts of the quality rules for every document."""
+    judged = quality_rules.judged_documents(_table(spark, root, "documents"))
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "character_divergence", "word_divergence")
