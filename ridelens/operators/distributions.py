@@ -316,3 +316,44 @@ def day_spine(days: DataFrame, day: str = "day") -> DataFrame:
     """Every calendar day from the first to the last day in ``days``, as ``day``."""
     bounds = days.agg(F.min(day).alias("first"), F.max(day).alias("last"))
     return bounds.where(F.col("first").isNotNull()).select(F.explode(F.sequence("first", "last")).alias(day))
+
+
+def exact_quantiles(df: DataFrame, value: str, probs: Sequence[float], ranges: int = 1024) -> dict[float, float]:
+    """Quantiles of one column of whole numbers, interpolated linearly, without sorting or gathering its values.
+
+    The span of the values is cut into ``ranges`` equal ranges, and the values in each are counted. Only the ranges that
+    hold a wanted rank are read and cut again, until each holds a single number. A pass sends at most ``ranges`` counts
+    for each wanted rank, however many values there are, and all tasks share its work. ``df`` is read a few times and
+    should be stored. NULLs are left out; without values the result is empty.
+    """
+    df = df.where(F.col(value).isNotNull()).select(F.col(value).cast("long").alias("v"))
+    n, least, most = df.agg(F.count("v"), F.min("v"), F.max("v")).first()
+    if not n:
+        return {}
+    places = {p: (n - 1) * p for p in probs}
+    # Per wanted rank: first value and width of its range, and how many values lie before it.
+    found = {rank: (least, most - least + 1, 0) for place in places.values() for rank in (math.floor(place), math.ceil(place))}
+    while wide := sorted({(low, width) for low, width, _ in found.values() if width > 1}):
+        # The range of each value and the part of it where the value lies; NULL outside all ranges.
+        place_of = F.lit(None).cast("struct<low: bigint, part: bigint>")
+        for low, width in wide:
+            part = F.floor((F.col("v") - low) / -(-width // ranges)).cast("long")
+            here = F.struct(F.lit(low).cast("long").alias("low"), part.alias("part"))
+            place_of = F.when(F.col("v").between(low, low + width - 1), here).otherwise(place_of)
+        counts: dict[int, list[tuple[int, int]]] = {}
+        for place, count in df.groupBy(place_of.alias("place")).count().where("place is not null").collect():
+            counts.setdefault(place.low, []).append((place.part, count))
+        for rank, (low, width, before) in found.items():
+            if width == 1:
+                continue
+            step = -(-width // ranges)
+            for part, count in sorted(counts[low]):
+                if rank < before + count:
+                    break
+                before += count
+            found[rank] = (low + part * step, min(step, width - part * step), before)
+    out = {}
+    for p, place in places.items():
+        low, high = found[math.floor(place)][0], found[math.ceil(place)][0]
+        out[p] = low + (high - low) * (place - math.floor(place))
+    return out

@@ -10,6 +10,8 @@ a busy date over several tasks and packs quiet dates together.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from ridelens.functions.text import share
 from ridelens.functions.time import exact_seconds_between, seconds_between, to_local, valid_zone_name
 from ridelens.operators.joins import join_dimension
 from ridelens.plans.dimensions import event_types, provider_zones
-from ridelens.operators.distributions import quantile_summary
+from ridelens.operators.distributions import exact_quantiles, quantile_summary
 from ridelens.plans.params import (
     ACCEPT_EVENT,
     AUTO_REJECT_EVENT,
@@ -31,6 +33,7 @@ from ridelens.sources.tables import Tables
 
 # A dispatch event is late when it reached the log more than this many seconds after it happened.
 LATE_AFTER_SECONDS = 300
+DELAY_PROBS = (0.5, 0.9, 0.95, 0.97, 0.99, 0.999, 1.0)
 
 
 def one_copy_per_event(events: DataFrame) -> DataFrame:
@@ -326,6 +329,18 @@ def offer_acceptance_by_provider_day_job(spark: SparkSession, root: str) -> Data
     return offer_acceptance_by_provider_day(Tables(spark, root))
 
 
+def dispatch_log_delay(t: Tables, probs: Sequence[float] = DELAY_PROBS) -> DataFrame:
+    """Exact quantiles, in seconds, of how long after it happened each event of the dispatch log arrived there."""
+    delay = F.round(exact_seconds_between("event_at_local", "logged_at_local") * 1_000_000).cast("long")
+    delays = store_table(t.spark, t.dispatch_events.select("id", delay.alias("micros")).distinct().select("micros"), "dispatch_log_delay")
+    found = exact_quantiles(delays, "micros", probs)
+    return t.spark.createDataFrame([(p, micros / 1_000_000) for p, micros in found.items()], "prob double, delay_seconds double")
+
+
+def dispatch_log_delay_job(spark: SparkSession, root: str) -> DataFrame:
+    return dispatch_log_delay(Tables(spark, root))
+
+
 def import_source_tables_job(spark: SparkSession, root: str, output: str | None = None) -> DataFrame:
     """Copies the dispatch and ride tables into columnar files and lists each copy with its row count.
 

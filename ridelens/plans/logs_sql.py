@@ -195,3 +195,17 @@ SELECT fleet_id, driver_id, CAST(count(*) AS BIGINT) AS offers,
 FROM answered
 GROUP BY fleet_id, driver_id
 """
+
+DISPATCH_LOG_DELAY_SQL = """
+WITH delays AS (
+  SELECT DISTINCT id, epoch_us(logged_at_local) - epoch_us(event_at_local) AS micros FROM dispatch_events
+), probs AS (
+  SELECT unnest([0.5, 0.9, 0.95, 0.97, 0.99, 0.999, 1.0])::DOUBLE AS prob
+), ranked AS (
+  SELECT micros, row_number() OVER (ORDER BY micros) - 1 AS place, count(*) OVER () AS n FROM delays
+), places AS (
+  SELECT prob, (SELECT count(*) - 1 FROM delays) * prob AS place FROM probs
+)
+SELECT p.prob, (a.micros + (b.micros - a.micros) * (p.place - floor(p.place))) / 1000000 AS delay_seconds
+FROM places p JOIN ranked a ON a.place = floor(p.place) JOIN ranked b ON b.place = ceil(p.place)
+"""

@@ -31,6 +31,9 @@ IMPORTED_TABLES = (
     "dispatch_event_types",
 )
 
+# Numeric keys that reads are split by, where they are not named ``id``.
+KEY_COLUMNS = {"drivers": "user_id"}
+
 
 def jdbc_options(
     url: str,
@@ -79,10 +82,11 @@ def read_jdbc_table(
     rows_per_partition: int = 1_000_000,
     properties: dict[str, str] | None = None,
 ) -> DataFrame:
-    """A whole database table, read in parallel slices of its ``id``."""
-    lo, hi = id_bounds(spark, url, table, properties=properties)
+    """A whole database table, read in parallel slices of its key."""
+    key = KEY_COLUMNS.get(table, "id")
+    lo, hi = id_bounds(spark, url, table, key, properties=properties)
     parts = max(1, (hi - lo) // rows_per_partition + 1)
-    return read_jdbc(spark, jdbc_options(url, table, "id", lo, hi + 1, parts, properties=properties))
+    return read_jdbc(spark, jdbc_options(url, table, key, lo, hi + 1, parts, properties=properties))
 
 
 def conform(df: DataFrame, schema: StructType) -> DataFrame:

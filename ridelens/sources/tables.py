@@ -57,6 +57,27 @@ class Tables:
         return read_table_stream(self.spark, self.root, name, max_files_per_trigger)
 
 
+class BucketedLog(Tables):
+    """:class:`Tables` whose dispatch log is a catalog table bucketed by offer.
+
+    Reports per offer then aggregate the log where it lies: its events are not shuffled, however often it is read.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, table: str):
+        super().__init__(spark, root)
+        self.table = table
+
+    def store(self, buckets: int, path: str | None = None) -> None:
+        """Writes the log as ``table``, at ``path`` or in the warehouse. A bucket should fit an executor's memory."""
+        log = read_table(self.spark, self.root, "dispatch_events").repartition(buckets, "ride_offer_id")
+        writer = log.write.bucketBy(buckets, "ride_offer_id").sortBy("ride_offer_id")
+        (writer.option("path", path) if path else writer).saveAsTable(self.table)
+
+    @property
+    def dispatch_events(self) -> DataFrame:
+        return self.spark.table(self.table)
+
+
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and intermediate tables.
 

@@ -4,6 +4,7 @@ import pytest
 
 from oracle import assert_same
 from ridelens.plans import logs, logs_sql
+from ridelens.sources import jdbc
 from ridelens.sources.jdbc import conform, jdbc_options
 from ridelens.sources.schemas import RIDES, TABLE_SCHEMAS
 from ridelens.sources.tables import Tables
@@ -30,3 +31,17 @@ def test_partitioned_read_options():
     assert options["partitionColumn"] == "id" and options["numPartitions"] == "4" and options["user"] == "reader"
     with pytest.raises(ValueError):
         jdbc_options("jdbc:db://host/x", "rides", "id")
+
+
+def test_reads_are_split_by_each_tables_own_key(spark, monkeypatch):
+    asked = []
+
+    def answer(spark, options):
+        asked.append(options)
+        return spark.createDataFrame([(1, 5)], "lo long, hi long")
+
+    monkeypatch.setattr(jdbc, "read_jdbc", answer)
+    for table in jdbc.IMPORTED_TABLES:
+        jdbc.read_jdbc_table(spark, "jdbc:db://host/x", table)
+        key = asked[-1]["partitionColumn"]
+        assert key in TABLE_SCHEMAS[table].fieldNames() and f"MIN({key})" in asked[-2]["dbtable"]

@@ -9,6 +9,7 @@ from hypothesis import strategies as st
 
 from ridelens.functions.time import seconds_between, valid_zone_name, weekday_name
 from ridelens.operators.distributions import (
+    exact_quantiles,
     histogram,
     kernel_density_auto,
     kernel_density_fixed,
@@ -112,3 +113,14 @@ def test_left_join_on_nullable_key_equals_plain_left_join(spark):
     got = sorted(map(tuple, left_join_nullable(left, right, "k").select("id", "k", "v").collect()), key=str)
     expected = sorted(map(tuple, left.join(right, "k", "left").select("id", "k", "v").collect()), key=str)
     assert got == expected
+
+
+def test_exact_quantiles_equal_sorted_values(spark):
+    rng = np.random.default_rng(1)
+    values = [*rng.integers(-(10**12), 10**12, 3_000).tolist(), *[5] * 1_000, *range(2_000), None]
+    frame = spark.createDataFrame([(v,) for v in values], "v long").repartition(4)
+    probs = [0, 0.1, 0.5, 0.51, 0.999, 1]
+    expected = np.quantile(np.array(values[:-1], dtype=float), probs)
+    for ranges in (2, 1024):
+        assert np.allclose([exact_quantiles(frame, "v", probs, ranges)[p] for p in probs], expected, rtol=1e-12)
+    assert exact_quantiles(frame.where("v is null"), "v", probs) == {}
