@@ -33,13 +33,19 @@ INLINE = frozenset(
 BOILERPLATE = frozenset(
     "head title script style noscript template svg iframe object canvas nav header footer aside menu form button select textarea dialog".split()
 )
-#: Words in an element's class, id or role that mark what is not the article.
+#: Words that name, as an element's class, id or role, what is not the article. Such a name holds nothing but these words and
+#: those of ``PLACES``: an element of class ``site-footer`` is a footer, one of class ``no-sidebar`` is no sidebar.
 BOILERPLATE_WORDS = frozenset(
     """ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner nav navbar navigation menu
     breadcrumb breadcrumbs header footer sidebar aside related recommended share sharing social comment comments reply
     replies discussion disqus cookie cookies consent notice notices alert newsletter subscribe subscription signup login
     popup modal overlay search pagination pager copyright complementary contentinfo""".split()
 )
+PLACES = frozenset(
+    """area bar block bottom box col column container content element entry form global group holder icon icons inner item items left
+    link links list main middle page pane panel placeholder post posts primary right row secondary section site slot stories text
+    thread top unit widget widgets wrap wrapper zone""".split()
+)
 #: Those whose elements never hold the page's article, not even in an ``article`` element.
 OTHER_ARTICLES = frozenset("ad ads advert promo sponsored related recommended comment comments reply replies teaser".split())
 #: Elements that can be the article, those that are meant for it first.
@@ -53,11 +59,12 @@ ENDS_ITSELF = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr
 
 
 class Blocks(HTMLParser):
-    """Collects a page's blocks as ``(text, tags, containers around it, inside boilerplate)``."""
+    """Collects a page's blocks as ``(text, tags, inside boilerplate)``, and the range of blocks in each container."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, int, tuple[int, ...], bool]] = []
+        self.blocks: list[tuple[str, int, bool]] = []
+        self.ranges: dict[int, tuple[int, int | None]] = {}
         self.meant: set[int] = set()
         self._open: list[tuple[str, int, int]] = []
         self._count: Counter[str] = Counter()
@@ -70,8 +77,7 @@ class Blocks(HTMLParser):
 
     def finish_block(self) -> None:
         if text := " ".join("".join(self._parts).split()):
-            around = tuple(number for tag, number, _ in self._open if tag in CONTAINERS)
-            self.blocks.append((text, self._tags, around, bool(self._open and self._open[-1][2])))
+            self.blocks.append((text, self._tags, bool(self._open and self._open[-1][2])))
             self._tags = 0
         self._parts = []
 
@@ -91,6 +97,8 @@ class Blocks(HTMLParser):
         around = self._open[-1][2] if self._open else 0
         if tag in MEANT:
             self.meant.add(self._number)
+        if tag in CONTAINERS:
+            self.ranges[self._number] = len(self.blocks), None
         self._open.append((tag, self._number, self._boilerplate(tag, attrs, around)))
         self._count[tag] += 1
 
@@ -103,7 +111,11 @@ class Blocks(HTMLParser):
         if around == 2 or tag in BOILERPLATE and not (tag == "header" and any(self._count[t] for t in MEANT)):
             return 2
         named = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role"))
-        words = set(re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", named).lower())) if named else set()
+        words = set()
+        for name in named.split():
+            parts = set(re.findall(r"[a-z]+", re.sub(r"([a-z])([A-Z])", r"\1 \2", name).lower()))
+            if parts <= BOILERPLATE_WORDS | OTHER_ARTICLES | PLACES:
+                words |= parts
         if tag in ("html", "body"):
             return 0
         if words & OTHER_ARTICLES:
@@ -120,8 +132,10 @@ class Blocks(HTMLParser):
             if self._open[k][0] in until:
                 return
             if self._open[k][0] in tags:
-                for tag, _, _ in self._open[k:]:
+                for tag, number, _ in self._open[k:]:
                     self._count[tag] -= 1
+                    if number in self.ranges:
+                        self.ranges[number] = self.ranges[number][0], len(self.blocks)
                 del self._open[k:]
                 return
 
@@ -142,7 +156,7 @@ def main_text(html: str | None) -> str:
     parser.close()
     parser.finish_block()
     blocks = parser.blocks
-    ratio = np.array([0.0 if skip else len(text) / (tags + 1) for text, tags, _, skip in blocks])
+    ratio = np.array([0.0 if skip else len(text) / (tags + 1) for text, tags, skip in blocks])
     if not ratio.any():
         return ""
     reach = np.arange(-int(3 * SMOOTHING), int(3 * SMOOTHING) + 1)
@@ -156,18 +170,18 @@ def main_text(html: str | None) -> str:
     runs = np.cumsum(~high & ~skipped)
     lengths = np.array([len(text) for text, *_ in blocks]) * high
     largest = (runs == np.argmax(np.bincount(runs, lengths))) & high
-    clustered, held, whole = Counter(), Counter(), Counter()
-    for (text, _, around, skip), in_largest, in_region in zip(blocks, largest, high, strict=True):
-        for element in around:
-            clustered[element] += len(text) * in_largest
-            held[element] += len(text) * in_region
-            whole[element] += len(text) * (not skip)
-    article = max((element for element in parser.meant if clustered[element] >= FILLED_SHARE * lengths[largest].sum()), default=None)
+    # Text in the largest cluster, in the region and in all, up to each block; an element holds the difference at its ends.
+    sizes = np.array([len(text) for text, *_ in blocks])
+    sums = np.concatenate([np.zeros((3, 1), np.int64), np.cumsum([sizes * largest, sizes * high, sizes * ~skipped], axis=1)], axis=1)
+    ranges = {element: (first, len(blocks) if end is None else end) for element, (first, end) in parser.ranges.items()}
+    text_in = {element: sums[:, end] - sums[:, first] for element, (first, end) in ranges.items()}
+    article = max((element for element in parser.meant if text_in[element][0] >= FILLED_SHARE * sums[0, -1]), default=None)
     if article is None:
-        enclosing = [element for element in held if held[element] == lengths.sum()]
-        filled = [element for element in enclosing if held[element] >= FILLED_SHARE * whole[element]]
+        enclosing = [element for element, (_, held, _) in text_in.items() if held == sums[1, -1]]
+        filled = [element for element in enclosing if text_in[element][1] >= FILLED_SHARE * text_in[element][2]]
         article = min(filled, default=None) or max(enclosing, default=None)
-    return "\n".join(text for text, _, around, skip in blocks if not skip and (article is None or article in around))
+    first, end = ranges.get(article, (0, len(blocks)))
+    return "\n".join(text for text, _, skip in blocks[first:end] if not skip)
 
 
 def extracted_pages(pages: DataFrame, *, html_col: str = "html", text_col: str = "text") -> DataFrame:

@@ -22,6 +22,12 @@ def test_sections_split_by_a_list_all_stay():
     assert main_text(f'<body><nav>Menu</nav><div id="content">{sections}</div><footer>us</footer></body>').split("\n") == sum(parts, [])
 
 
+@pytest.mark.parametrize("name", ["no-sidebar", "has-sidebar", "header-transparent", "share-enabled", "comments-open"])
+def test_names_that_only_mention_other_parts(name):
+    for element in ("div", "article"):
+        assert main_text(f'<div class="site-footer">us</div><{element} class="{name}"><p>{LONG}</p><p>{LONG}</p></{element}>').count("\n") == 1
+
+
 @pytest.mark.parametrize("page", [None, "", " ", "<html><body></body></html>", "<nav>Menu</nav>", "<script>x", "<!-- <p>x</p> -->"])
 def test_pages_without_text(page):
     assert main_text(page) == ""
@@ -31,6 +37,7 @@ def test_broken_and_very_long_pages():
     assert main_text("just text") == "just text"
     assert main_text("</p></div><p>a</span> &lt;b&gt;") == "a <b>"
     assert main_text("<p>word " * 50_000).count("word") == 50_000
+    assert main_text("<div>x" * 100_000).count("x") == 100_000
     assert main_text("<div>" * 2_000 + "deep" + "</div>" * 2_000) == "deep"
 
 
