@@ -90,7 +90,7 @@ def candidates(text: str, taken: list[tuple[str, int, int]]) -> Iterator[tuple[i
         start, end = m.span()
         if 1 in covered[start:end]:
             continue
-        token, before = m.group()[:256], text[max(start - 24, 0) : start]
+        token, before = m.group(), text[max(start - 24, 0) : start]
         switches = len(re.findall(r"(?<=[0-9])[A-Za-z]|(?<=[A-Za-z])[0-9]", token))
         digits = sum(c.isdigit() for c in token)
         votes = (

@@ -36,6 +36,12 @@ def test_very_long_runs_take_linear_time(unit):
     list(pii.candidates(text, pii.pattern_spans(text)))
 
 
+def test_votes_look_at_the_whole_token():
+    ends = ["1a2b3c4d5e6f", "abcdef123456"]
+    mixed, plain = (next(pii.candidates("x" * 256 + end, []))[2] for end in ends)
+    assert mixed[3] == 1 and plain[3] == 0
+
+
 def test_credentials_are_learned_from_votes(spark):
     rng = random.Random(2)
     key = lambda n: "".join(rng.choice("0123456789abcdef") for _ in range(n))
