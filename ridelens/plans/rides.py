@@ -16,6 +16,7 @@ import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from ridelens.functions.text import share
 from ridelens.functions.time import ntz, seconds_between
@@ -602,6 +603,41 @@ def assign_cancel_report(
     return paths
 
 
+def rider_patience_curve(t: Tables) -> DataFrame:
+    """Per provider: the share of riders who would still be waiting after so many seconds if no driver had been assigned.
+
+    This is the Kaplan-Meier estimate over immediate rides. A ride's wait ends with the rider's cancel, or uncancelled
+    with its first assignment or, without either, its last update. Rides are reduced to counts per second waited first.
+    """
+    ends = t.ride_events.where(F.col("name").isin(ASSIGNED, RIDER_CANCEL) & F.col("event_at").isNotNull())
+    # Of a cancel and an assignment at the same time, the cancel counts.
+    first = F.min(F.struct("event_at", (F.col("name") == ASSIGNED).alias("assigned")))
+    ends = ends.groupBy("ride_id").agg(first.alias("end"))
+    rides = t.rides.where("pickup_now = 1").select(F.col("id").alias("ride_id"), "provider_id", "created_at", "updated_at").join(ends, "ride_id", "left")
+    waited = F.greatest(seconds_between("created_at", F.coalesce("end.event_at", "updated_at")), F.lit(0))
+    counts = rides.groupBy("provider_id", waited.alias("seconds")).agg(F.count(F.lit(1)).alias("n"), F.count(F.when(~F.col("end.assigned"), 1)).alias("cancels"))
+    by_time = Window.partitionBy("provider_id").orderBy("seconds")
+    curve = counts.withColumn("at_risk", F.sum("n").over(Window.partitionBy("provider_id").orderBy(F.desc("seconds"))))
+    curve = curve.withColumn("still_waiting", F.product(1 - F.col("cancels") / F.col("at_risk")).over(by_time))
+    return curve.where("cancels > 0").select("provider_id", "seconds", "at_risk", "cancels", "still_waiting")
+
+
+def unassigned_rides_by_area(t: Tables, per_degree: int = 64) -> DataFrame:
+    """Per square of ``1 / per_degree`` degrees: rides, those never assigned a driver, and of these those never offered to one."""
+    latitude, longitude = F.col("from_latitude"), F.col("from_longitude")
+    placed = latitude.between(-90, 90) & longitude.between(-180, 180) & ~((latitude == 0) & (longitude == 0))
+    corner = lambda degrees: F.floor(degrees * per_degree) / per_degree
+    rides = t.rides.where(placed).select(F.col("id").alias("ride_id"), corner(latitude).alias("area_latitude"), corner(longitude).alias("area_longitude"))
+    rides = rides.join(ride_log_summary(t).select("ride_id", "assigned_count"), "ride_id", "left").join(ride_offer_counts(t), "ride_id", "left")
+    unassigned = F.coalesce("assigned_count", F.lit(0)) == 0
+    areas = rides.groupBy("area_latitude", "area_longitude").agg(
+        F.count(F.lit(1)).alias("rides"),
+        F.count(F.when(unassigned, 1)).alias("unassigned"),
+        F.count(F.when(unassigned & (F.coalesce("offer_count", F.lit(0)) == 0), 1)).alias("never_offered"),
+    )
+    return areas.withColumn("unassigned_share", F.col("unassigned") / F.col("rides"))
+
+
 # --------------------------------------------------------------------------
 # Entry points of (spark, root)
 # --------------------------------------------------------------------------
@@ -724,3 +760,11 @@ def assign_cancel_report_job(spark: SparkSession, root: str) -> DataFrame:
     for part in parts[1:]:
         out = out.unionByName(part)
     return out
+
+
+def rider_patience_curve_job(spark: SparkSession, root: str) -> DataFrame:
+    return rider_patience_curve(Tables(spark, root))
+
+
+def unassigned_rides_by_area_job(spark: SparkSession, root: str) -> DataFrame:
+    return unassigned_rides_by_area(Tables(spark, root))

@@ -345,3 +345,36 @@ SELECT provider_id, pickup_date,
 FROM per_ride
 GROUP BY 1, 2
 """
+
+RIDER_PATIENCE_CURVE_SQL = """
+WITH ends AS (
+  SELECT ride_id, min(event_at) AS end_at, min(event_at) FILTER (name = 'canceled_with_dispatch_system') AS cancel_at
+  FROM ride_events WHERE name IN ('canceled_with_dispatch_system', 'assigned') GROUP BY ride_id
+), waits AS (
+  SELECT r.provider_id, greatest((epoch_us(coalesce(e.end_at, r.updated_at)) - epoch_us(r.created_at)) // 1000000, 0) AS seconds,
+         coalesce(e.cancel_at = e.end_at, false) AS cancelled
+  FROM rides r LEFT JOIN ends e ON e.ride_id = r.id WHERE r.pickup_now = 1
+), counts AS (
+  SELECT provider_id, seconds, count(*) AS n, count(*) FILTER (cancelled) AS cancels FROM waits GROUP BY ALL
+), curve AS (
+  SELECT *, sum(n) OVER (PARTITION BY provider_id ORDER BY seconds DESC) AS at_risk FROM counts
+)
+SELECT * EXCLUDE n FROM (
+  SELECT provider_id, seconds, n, CAST(at_risk AS BIGINT) AS at_risk, cancels,
+         product(1 - cancels / at_risk) OVER (PARTITION BY provider_id ORDER BY seconds) AS still_waiting
+  FROM curve
+) WHERE cancels > 0
+"""
+
+UNASSIGNED_RIDES_BY_AREA_SQL = """
+WITH placed AS (
+  SELECT id, floor(from_latitude * 64) / 64 AS area_latitude, floor(from_longitude * 64) / 64 AS area_longitude,
+         NOT EXISTS (SELECT 1 FROM ride_events e WHERE e.ride_id = r.id AND e.name = 'assigned') AS unassigned,
+         EXISTS (SELECT 1 FROM ride_offer_strategies s JOIN ride_offers o ON o.ride_offer_strategy_id = s.id WHERE s.ride_id = r.id) AS offered
+  FROM rides r
+  WHERE from_latitude BETWEEN -90 AND 90 AND from_longitude BETWEEN -180 AND 180 AND NOT (from_latitude = 0 AND from_longitude = 0)
+)
+SELECT area_latitude, area_longitude, count(*) AS rides, count(*) FILTER (unassigned) AS unassigned,
+       count(*) FILTER (unassigned AND NOT offered) AS never_offered, count(*) FILTER (unassigned) / count(*) AS unassigned_share
+FROM placed GROUP BY area_latitude, area_longitude
+"""

@@ -110,11 +110,15 @@ class KeyedTable:
     def __init__(self, path: str, schema: StructType, key: str, width: int):
         self.path, self.schema, self.key, self.width = path, schema, key, width
 
-    def put(self, rows: DataFrame, batch_id: int) -> None:
-        """Stores one batch's rows; ``rows`` may have a boolean column ``removed``."""
+    def put(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Stores one batch's rows, or those of several batches that a column ``batch`` tells apart.
+
+        ``rows`` may have a boolean column ``removed``.
+        """
         removed = F.col(REMOVED) if REMOVED in rows.columns else F.lit(False)
-        staged = rows.select(*self.schema.fieldNames(), removed.alias(REMOVED), id_bucket(self.key, self.width).alias(BUCKET))
-        store_batch(staged, self.path, batch_id, partition_by=[BUCKET])
+        batch = F.col(BATCH) if batch_id is None else F.lit(int(batch_id))
+        staged = rows.select(*self.schema.fieldNames(), removed.alias(REMOVED), id_bucket(self.key, self.width).alias(BUCKET), batch.alias(BATCH))
+        write_table(staged, self.path, partition_by=[BUCKET, BATCH], replace_partitions=True)
 
     def current(self, spark: SparkSession, buckets: Sequence[int] | None = None, before: int | None = None) -> DataFrame:
         """The current row of each key, optionally of some buckets only and as it was before a batch."""
