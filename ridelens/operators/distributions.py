@@ -23,6 +23,8 @@ from ridelens.sources.sinks import materialize
 # Tolerance that keeps a value lying on a bin's upper edge in that bin, despite
 # rounding in (x - lo) / w for widths such as 0.2 that binary cannot hold exactly.
 _EDGE_FUZZ = 1e-7
+# Kernel densities put values on nodes at most this share of a bandwidth apart.
+_NODE_SHARE = 1 / 128
 
 
 def _keys(by: Sequence[str] | None) -> list[str]:
@@ -182,15 +184,35 @@ def histogram(
     return out.select(*by_user, "bin", "bin_lo", "bin_hi", "n", "density")
 
 
+def _on_nodes(weighted: DataFrame, by: list[str]) -> DataFrame:
+    """Moves each value's weight to the two nearest nodes of its group, in proportion to how near they are.
+
+    ``weighted`` has ``by..., v, c, h`` and more columns that the group determines. Nodes are multiples of a power of two
+    that is at most 1/128 of the bandwidth ``h``. Their number depends on the spread of the values in bandwidths, not on
+    how many distinct values there are. A kernel sum changes by less than 1e-5 of one kernel's peak for each value, and
+    values on nodes, such as whole seconds for bandwidths from 1/128 s to 128 s, do not change it at all.
+    """
+    carried = [name for name in weighted.columns if name not in (*by, "v", "c")]
+    placed = weighted.withColumn("step", F.pow(F.lit(2.0), F.floor(F.log2(F.col("h") * F.lit(_NODE_SHARE)))))
+    placed = placed.withColumn("below", F.floor(F.col("v") / F.col("step"))).withColumn("part", F.col("v") / F.col("step") - F.col("below"))
+    ends = F.array(
+        F.struct(F.col("below").alias("k"), (F.col("c") * (1 - F.col("part"))).alias("w")),
+        F.struct((F.col("below") + 1).alias("k"), (F.col("c") * F.col("part")).alias("w")),
+    )
+    nodes = placed.select(*by, *carried, F.explode(ends).alias("node"), "step").where("node.w > 0")
+    nodes = nodes.groupBy(*by, *carried, "step", F.col("node.k").alias("k")).agg(F.sum("node.w").alias("c"))
+    return nodes.withColumn("v", F.col("k") * F.col("step"))
+
+
 def _density_on_grid(weighted: DataFrame, params: DataFrame, by: list[str], points: int) -> DataFrame:
     """Sum Gaussian kernels of weighted distinct values at each grid point.
 
     ``weighted`` has ``by..., v, c`` (a distinct value and its multiplicity);
-    ``params`` has ``by..., n, h, grid_lo, grid_hi``. Each distinct value is
-    expanded over the grid points of its group, so the cost is distinct values
-    times points rather than rows times points.
+    ``params`` has ``by..., n, h, grid_lo, grid_hi``. Values are first gathered
+    on nodes, and each node is expanded over the grid points of its group, so
+    the cost is nodes times points, however many values there are.
     """
-    joined = join_dimension(weighted, params, by, "inner")
+    joined = _on_nodes(join_dimension(weighted, params, by, "inner"), by)
     expanded = joined.select(
         *by,
         "v",

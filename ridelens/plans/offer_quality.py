@@ -350,7 +350,9 @@ def offer_protocol_check(t: Tables, w: OfferWindow = DEFAULT_WINDOW) -> DataFram
 def offer_event_summary(t: Tables, w: OfferWindow = DEFAULT_WINDOW) -> DataFrame:
     """Per offer: local creation time and what its counted dispatch events were."""
     strategies = t.ride_offer_strategies.select(F.col("id").alias("ride_offer_strategy_id"), "ride_id")
-    per_offer = left_join_nullable(with_local_creation(offer_event_aggregates(t, w), w.zone), strategies, "ride_offer_strategy_id")
+    # Stored, because the join reads offers with and without a strategy apart from each other.
+    stored = materialize(with_local_creation(offer_event_aggregates(t, w), w.zone).drop("driver_codes", "fleet_codes"))
+    per_offer = left_join_nullable(stored, strategies, "ride_offer_strategy_id")
     return per_offer.select(
         "offer_id",
         "ride_id",

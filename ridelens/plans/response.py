@@ -9,8 +9,9 @@ lookups joined only by the analyses that show them.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridelens.functions.time import ntz, seconds_between, to_local, weekday_name
@@ -24,7 +25,7 @@ from ridelens.operators.distributions import (
 from ridelens.operators.joins import join_dimension
 from ridelens.plans.dimensions import provider_zones
 from ridelens.plans.params import CLOSED_OFFER_STATUSES, ResponseCohort
-from ridelens.sources.sinks import write_table
+from ridelens.sources.sinks import materialize, write_table
 from ridelens.sources.tables import Tables, run_dir
 
 DEFAULT_COHORT = ResponseCohort()
@@ -96,8 +97,72 @@ def offer_response_times(t: Tables, c: ResponseCohort = DEFAULT_COHORT) -> DataF
     )
 
 
-def _recent(t: Tables, c: ResponseCohort) -> DataFrame:
-    return response_times(t, c).where(F.col("created_at") > ntz(c.since))
+# --------------------------------------------------------------------------
+# Statistics over trimmed offers, read from the raw tables or from a stored section
+# --------------------------------------------------------------------------
+
+
+def response_densities(times: DataFrame) -> DataFrame:
+    """Gaussian kernel density per status, bandwidth 10 s, on 50 points over 0-150 s."""
+    return kernel_density_fixed(times, "seconds_to_response", bandwidth=10.0, lo=0.0, hi=150.0, points=50, by=["status"])
+
+
+def status_histograms(times: DataFrame) -> DataFrame:
+    """Histogram per status except ``failed``, targeting 100 bins each."""
+    shown = ["accepted", "rejected", "expired", "accepted_late"]
+    return histogram(times.where(F.col("status").isin(shown)), "seconds_to_response", 100, by=["status"])
+
+
+def answer_histograms(times: DataFrame) -> DataFrame:
+    """Accepted and rejected offers at 100 target bins, expired ones at 75."""
+    target = F.when(F.col("status") == "expired", F.lit(75)).otherwise(F.lit(100))
+    return histogram(times.where(F.col("status").isin("accepted", "rejected", "expired")), "seconds_to_response", target, by=["status"])
+
+
+def answer_summary(times: DataFrame) -> DataFrame:
+    """n, mean, median, p75, p95 and p99 for accepted and rejected offers."""
+    rows = times.where(F.col("status").isin("accepted", "rejected"))
+    return quantile_summary(rows, "seconds_to_response", SUMMARY_PROBS, by=["status"], with_mean=True)
+
+
+def acceptance_tail(times: DataFrame) -> DataFrame:
+    """p90, p95, p97 and p99 of accepted offers, one row per probability."""
+    probs = [0.9, 0.95, 0.97, 0.99]
+    rows = times.where(F.col("status") == "accepted")
+    q = rows.agg(F.count("seconds_to_response").alias("n"), F.percentile("seconds_to_response", probs).alias("q"))
+    pairs = F.arrays_zip(F.array(*[F.lit(p) for p in probs]).alias("prob"), F.col("q").alias("value"))
+    return q.where(F.col("n") > 0).select(F.explode(pairs).alias("p")).select(
+        F.col("p.prob").alias("prob"), F.col("p.value").alias("value")
+    )
+
+
+def _every_day(times: DataFrame, *aggregates: Column, levels: Sequence[str] | None = None) -> DataFrame:
+    """Aggregates per UTC day of creation, with a row for each day from the first to the last.
+
+    The aggregated days are stored, so that finding the first and the last of them does not read the offers again.
+    """
+    daily = times.groupBy(F.to_date("created_at").alias("day"))
+    stored = materialize((daily.pivot("status", list(levels)) if levels else daily).agg(*aggregates))
+    return day_spine(stored).join(stored, "day", "left")
+
+
+def daily_counts(times: DataFrame) -> DataFrame:
+    """Offers per UTC day and their share of all offers, empty days included."""
+    days = _every_day(times, F.count(F.lit(1)).alias("n")).select("day", F.coalesce("n", F.lit(0)).alias("n"))
+    total = F.broadcast(days.agg(F.sum("n").alias("total")).withColumn("_all", F.lit(0)))
+    return days.withColumn("_all", F.lit(0)).join(total, "_all").select("day", "n", (F.col("n") / F.col("total")).alias("share"))
+
+
+def daily_means(times: DataFrame) -> DataFrame:
+    """Offers per UTC day and their mean response time; empty days have n = 0 and no mean."""
+    mean = F.avg(F.col("seconds_to_response").cast("double")).alias("mean_seconds")
+    return _every_day(times, F.count(F.lit(1)).alias("n"), mean).select("day", F.coalesce("n", F.lit(0)).alias("n"), "mean_seconds")
+
+
+def daily_means_by_status(times: DataFrame) -> DataFrame:
+    """Day by status table of the mean response time, one column per closed status."""
+    mean = F.avg(F.col("seconds_to_response").cast("double"))
+    return _every_day(times, mean, levels=CLOSED_OFFER_STATUSES).select("day", *CLOSED_OFFER_STATUSES)
 
 
 # --------------------------------------------------------------------------
@@ -105,6 +170,10 @@ def _recent(t: Tables, c: ResponseCohort) -> DataFrame:
 # --------------------------------------------------------------------------
 
 
+def _recent(t: Tables, c: ResponseCohort) -> DataFrame:
+    return response_times(t, c).where(F.col("created_at") > ntz(c.since))
+
+
 def response_histogram(t: Tables, c: ResponseCohort = DEFAULT_COHORT) -> DataFrame:
     """Histogram of all trimmed response times, bin count by Sturges' rule."""
     return histogram(response_times(t, c), "seconds_to_response")
@@ -112,40 +181,27 @@ def response_histogram(t: Tables, c: ResponseCohort = DEFAULT_COHORT) -> DataFra
 
 def response_density_by_status(t: Tables, c: ResponseCohort = DEFAULT_COHORT) -> DataFrame:
     """Gaussian kernel density per status, bandwidth 10 s, on 50 points over 0-150 s."""
-    return kernel_density_fixed(
-        response_times(t, c), "seconds_to_response", bandwidth=10.0, lo=0.0, hi=150.0, points=50, by=["status"]
-    )
+    return response_densities(response_times(t, c))
 
 
 def response_histogram_by_status(t: Tables, c: ResponseCohort = DEFAULT_COHORT) -> DataFrame:
     """Response-time histogram per status except ``failed``, targeting 100 bins each."""
-    shown = ["accepted", "rejected", "expired", "accepted_late"]
-    rows = response_times(t, c).where(F.col("status").isin(shown))
-    return histogram(rows, "seconds_to_response", 100, by=["status"])
+    return status_histograms(response_times(t, c))
 
 
 def recent_response_histograms(t: Tables, c: ResponseCohort = DEFAULT_COHORT) -> DataFrame:
     """After the policy date: accepted and rejected at 100 target bins, expired at 75."""
-    rows = _recent(t, c).where(F.col("status").isin("accepted", "rejected", "expired"))
-    target = F.when(F.col("status") == "expired", F.lit(75)).otherwise(F.lit(100))
-    return histogram(rows, "seconds_to_response", target, by=["status"])
+    return answer_histograms(_recent(t, c))
 
 
 def recent_response_summary(t: Tables, c: ResponseCohort = DEFAULT_COHORT) -> DataFrame:
     """After the policy date: n, mean, median, p75, p95 and p99 for accepted and rejected offers."""
-    rows = _recent(t, c).where(F.col("status").isin("accepted", "rejected"))
-    return quantile_summary(rows, "seconds_to_response", SUMMARY_PROBS, by=["status"], with_mean=True)
+    return answer_summary(_recent(t, c))
 
 
 def acceptance_tail_quantiles(t: Tables, c: ResponseCohort = DEFAULT_COHORT) -> DataFrame:
     """After the policy date: p90, p95, p97 and p99 of accepted offers, one row per probability."""
-    probs = [0.9, 0.95, 0.97, 0.99]
-    rows = _recent(t, c).where(F.col("status") == "accepted")
-    q = rows.agg(F.count("seconds_to_response").alias("n"), F.percentile("seconds_to_response", probs).alias("q"))
-    pairs = F.arrays_zip(F.array(*[F.lit(p) for p in probs]).alias("prob"), F.col("q").alias("value"))
-    return q.where(F.col("n") > 0).select(F.explode(pairs).alias("p")).select(
-        F.col("p.prob").alias("prob"), F.col("p.value").alias("value")
-    )
+    return acceptance_tail(_recent(t, c))
 
 
 def policy_change_comparison(t: Tables, c: ResponseCohort = DEFAULT_COHORT) -> DataFrame:
@@ -162,44 +218,24 @@ def policy_change_comparison(t: Tables, c: ResponseCohort = DEFAULT_COHORT) -> D
 # --------------------------------------------------------------------------
 
 
-def _daily(t: Tables, c: ResponseCohort) -> DataFrame:
-    return response_times(t, c).withColumn("day", F.to_date("created_at"))
-
-
 def offers_per_day(t: Tables, c: ResponseCohort = DEFAULT_COHORT) -> DataFrame:
     """Trimmed base offers per UTC day, every day from the first to the last included."""
-    daily = _daily(t, c)
-    counts = daily.groupBy("day").agg(F.count(F.lit(1)).alias("n"))
-    total = counts.agg(F.sum("n").alias("total"))
-    spine = day_spine(counts)
-    out = spine.join(counts, "day", "left").withColumn("n", F.coalesce(F.col("n"), F.lit(0)).cast("long"))
-    # The one-row total is broadcast to every day, so no day waits on a shuffle by a constant key.
-    out = join_dimension(out.withColumn("_all", F.lit(0)), total.withColumn("_all", F.lit(0)), "_all", "inner")
-    return out.select("day", "n", (F.col("n") / F.col("total")).alias("share"))
+    return daily_counts(response_times(t, c))
 
 
 def daily_mean_response(t: Tables, c: ResponseCohort = DEFAULT_COHORT) -> DataFrame:
     """Mean trimmed response time per UTC day of creation, empty days with n = 0 and NULL mean."""
-    daily = _daily(t, c)
-    stats = daily.groupBy("day").agg(
-        F.count(F.lit(1)).alias("n"), F.avg(F.col("seconds_to_response").cast("double")).alias("mean_seconds")
-    )
-    out = day_spine(stats).join(stats, "day", "left")
-    return out.select("day", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"), "mean_seconds")
+    return daily_means(response_times(t, c))
 
 
 def daily_mean_response_by_status(t: Tables, c: ResponseCohort = DEFAULT_COHORT) -> DataFrame:
     """Day by status table of mean trimmed response time, one column per closed status."""
-    daily = _daily(t, c)
-    levels = list(CLOSED_OFFER_STATUSES)
-    pivoted = daily.groupBy("day").pivot("status", levels).agg(F.avg(F.col("seconds_to_response").cast("double")))
-    out = day_spine(daily.select("day")).join(pivoted, "day", "left")
-    return out.select("day", *levels)
+    return daily_means_by_status(response_times(t, c))
 
 
 def daily_response_quantiles(t: Tables, c: ResponseCohort = ALL_OFFERS) -> DataFrame:
     """Per provider and UTC day with offers: n, median and p90 of the trimmed response time."""
-    daily = _daily(t, c)
+    daily = response_times(t, c).withColumn("day", F.to_date("created_at"))
     return quantile_summary(daily, "seconds_to_response", {"median": 0.5, "p90": 0.9}, by=["provider_id", "day"])
 
 
@@ -274,22 +310,17 @@ def response_time_report(t: Tables, output: str, c: ResponseCohort = DEFAULT_COH
     base_path = os.path.join(output, "offer_response_times")
     write_table(offer_response_times(t, c), base_path)
     stored = spark.read.parquet(base_path)
+    recent = stored.where(F.col("created_at") > ntz(c.since))
     sections = {
         "response_histogram": histogram(stored, "seconds_to_response"),
-        "response_density_by_status": kernel_density_fixed(
-            stored, "seconds_to_response", bandwidth=10.0, lo=0.0, hi=150.0, points=50, by=["status"]
-        ),
-        "response_histogram_by_status": histogram(
-            stored.where(F.col("status") != "failed"), "seconds_to_response", 100, by=["status"]
-        ),
-        "daily_mean_response": daily_mean_from(stored),
-        "recent_response_summary": quantile_summary(
-            stored.where((F.col("created_at") > ntz(c.since)) & F.col("status").isin("accepted", "rejected")),
-            "seconds_to_response",
-            SUMMARY_PROBS,
-            by=["status"],
-            with_mean=True,
-        ),
+        "response_density_by_status": response_densities(stored),
+        "response_histogram_by_status": status_histograms(stored),
+        "offers_per_day": daily_counts(stored),
+        "daily_mean_response": daily_means(stored),
+        "daily_mean_response_by_status": daily_means_by_status(stored),
+        "recent_response_histograms": answer_histograms(recent),
+        "recent_response_summary": answer_summary(recent),
+        "acceptance_tail_quantiles": acceptance_tail(recent),
     }
     paths = {"offer_response_times": base_path}
     for name, df in sections.items():
@@ -299,16 +330,6 @@ def response_time_report(t: Tables, output: str, c: ResponseCohort = DEFAULT_COH
     return paths
 
 
-def daily_mean_from(times: DataFrame) -> DataFrame:
-    """Daily count and mean of ``seconds_to_response`` over a day spine."""
-    daily = times.withColumn("day", F.to_date("created_at"))
-    stats = daily.groupBy("day").agg(
-        F.count(F.lit(1)).alias("n"), F.avg(F.col("seconds_to_response").cast("double")).alias("mean_seconds")
-    )
-    out = day_spine(stats).join(stats, "day", "left")
-    return out.select("day", F.coalesce(F.col("n"), F.lit(0)).cast("long").alias("n"), "mean_seconds")
-
-
 # --------------------------------------------------------------------------
 # Entry points of (spark, root)
 # --------------------------------------------------------------------------

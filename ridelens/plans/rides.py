@@ -167,7 +167,11 @@ def _cohorts(df: DataFrame) -> DataFrame:
 
 def offers_per_ride(t: Tables, c: RideCohort = DEFAULT_RIDES) -> DataFrame:
     """Total offers and offers per ride for all city rides and for cancelled ones; both rows always."""
-    city = city_rides(t, c)
+    return offer_totals(city_rides(t, c))
+
+
+def offer_totals(city: DataFrame) -> DataFrame:
+    """Rides, offers and offers per ride over ride facts, and over the cancelled rides among them."""
     totals = city.agg(
         F.count(F.lit(1)).alias("all_rides"),
         F.coalesce(F.sum("offer_count"), F.lit(0)).alias("all_offers"),
@@ -579,6 +583,7 @@ def assign_cancel_report(
     canceled = city.where(F.col("ride_status_code") == "canceled")
     fleet = assigns.where(F.col("provider_name") == F.lit(a.fleet_name))
     sections = {
+        "offers_per_ride": offer_totals(city),
         "offer_count_histograms": histogram(
             _cohorts(city), "offer_count", F.when(F.col("cohort") == "completed", 15).otherwise(10), by=["cohort"]
         ),

@@ -124,3 +124,18 @@ def test_exact_quantiles_equal_sorted_values(spark):
     for ranges in (2, 1024):
         assert np.allclose([exact_quantiles(frame, "v", probs, ranges)[p] for p in probs], expected, rtol=1e-12)
     assert exact_quantiles(frame.where("v is null"), "v", probs) == {}
+
+
+def test_densities_of_fractional_values_are_close_to_the_exact_sum(spark):
+    rng = np.random.default_rng(2)
+    values = np.concatenate([rng.normal(40, 9, 3_000), rng.exponential(200, 500), [-3.25]])
+    frame = _values(spark, values.tolist())
+    rows = kernel_density_auto(frame, "v").orderBy("point").collect()
+    h, x = rows[0].bandwidth, np.array([r.x for r in rows])
+    peak = 1 / (h * math.sqrt(2 * math.pi))
+    exact = np.exp(-0.5 * ((x[:, None] - values) / h) ** 2).mean(axis=1) * peak
+    assert np.abs(np.array([r.density for r in rows]) - exact).max() < 1e-5 * peak
+
+    fixed = kernel_density_fixed(frame, "v", 300.0, 0.0, 150.0, 50).orderBy("point").collect()
+    exact = [np.exp(-0.5 * ((r.x - values) / 300) ** 2).mean() / (300 * math.sqrt(2 * math.pi)) for r in fixed]
+    assert np.allclose([r.density for r in fixed], exact, rtol=1e-5)

@@ -20,15 +20,19 @@ def test_response_time_report_sections(spark, sf001, tmp_path):
         "response_histogram",
         "response_density_by_status",
         "response_histogram_by_status",
+        "offers_per_day",
         "daily_mean_response",
+        "daily_mean_response_by_status",
+        "recent_response_histograms",
         "recent_response_summary",
+        "acceptance_tail_quantiles",
     }
     _check_sections(spark, sf001, paths, response_sql)
 
 
 def test_assign_cancel_report_sections(spark, sf001, tmp_path):
     paths = rides.assign_cancel_report(Tables(spark, sf001), str(tmp_path / "report"))
-    assert {"ride_facts", "time_to_assign", "cancel_time_fit", "assign_time_density"} <= set(paths)
+    assert {"ride_facts", "time_to_assign", "offers_per_ride", "cancel_time_fit", "assign_time_density"} <= set(paths)
     _check_sections(spark, sf001, paths, rides_sql)
 
 
