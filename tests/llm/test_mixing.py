@@ -47,7 +47,19 @@ def test_repeated_rows_null_ids_and_empty_tables(spark):
     weights = spark.createDataFrame([("a", 1.0)], "source string, weight double")
     docs = spark.createDataFrame([(1, "x y", "a", "c"), (1, "x y", "a", "c"), (None, "z", "a", "c")], SCHEMA)
     assert sum(r.taken for r in mixing_plan(docs, weights, share=2.0).collect()) == 10
-    assert mixed_documents(docs, weights, share=2.0).count() == 4
+    mixed = mixed_documents(docs, weights, share=2.0).collect()
+    assert sorted((r.doc_id or 0, r.text, r.repetition) for r in mixed) == [(0, "z", 1), (0, "z", 2), *[(1, "x y", n) for n in (1, 1, 2, 2)]]
     empty = spark.createDataFrame([], SCHEMA)
     assert mixing_plan(empty, weights).count() == 0 and mixed_documents(empty, weights.limit(0)).count() == 0
     assert [r.taken for r in mixing_plan(docs, weights.limit(0)).collect()] == [0, 0, 0]
+
+
+def test_rows_without_ids_and_columns_of_any_name(spark):
+    rows = [(None, f"{k} b c", "a", k, "kept", k) for k in range(60)] + [(1, "x y", "a", 99, "kept", 7), (1, None, "a", 99, "kept", 7)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, size long, `a.b` string, taken long")
+    weights = spark.createDataFrame([("a", 1.0)], "source string, weight double")
+    mixed = mixed_documents(docs, weights, share=1.5)
+    assert mixed.columns == [*docs.columns, "repetition"]
+    got = mixed.collect()
+    assert sum(len(r.text.split()) for r in got) == 273
+    assert all(r["a.b"] == "kept" and (r.size, r.taken) == ((99, 7) if r.doc_id else (int(r.text.split()[0]),) * 2) for r in got)
