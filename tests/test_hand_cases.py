@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+from ridelens.plans import logs
 from ridelens.plans import offer_quality as oq
 from ridelens.plans import rides as rd
 from ridelens.sources.schemas import TABLE_SCHEMAS
@@ -138,3 +139,100 @@ def test_hot_groups_of_copies_and_a_busy_ride(spark, tmp_path):
     assert (checks[2].n_offer_events, checks[2].protocol_ok) == (3, 0)
     row = rd.ride_facts(t).first()
     assert (row.offer_count, row.assigned_count) == (500, 4)
+
+
+def test_every_column_of_the_offer_table(spark, tmp_path):
+    # People, contacts and rides are made up for this test.
+    day, late = D(2024, 4, 10, 15, 0), D(2024, 4, 11, 4, 59, 45)  # 10:00:00 and 23:59:45 in Chicago
+
+    def event(i, offer, kind, code, name, ride, at):
+        return (i, offer, kind, 514, code, name, ride, at, at)
+
+    answered = event(2, 1, 19, "D1", "Ana Ruiz", "P1", D(2024, 4, 10, 10, 0, 9))
+    t = _tables(
+        spark,
+        str(tmp_path),
+        ride_offers=[(1, 10, 3126, "accepted", day, day), (2, None, 3126, "rejected", late, late), (3, 12, 3126, "expired", day, day)],
+        ride_offer_strategies=[(10, 5, day), (12, 6, day)],
+        rides=[
+            (5, 3126, 5, 1, "completed", day, day, day, 41.0, -87.0, 7, "Ana Ruiz", day),
+            (6, 3126, 5, 1, "missed", day, day, day, 41.0, -87.0, None, None, day),
+        ],
+        ride_events=[
+            (1, 5, "rapid_meter_detected", day),
+            (2, 6, "canceled_with_dispatch_system", day),
+            (3, 6, "no_show", day),
+            (4, 6, "likely_different_pickup", day),
+            (4, 6, "likely_different_pickup", day),  # delivered twice
+        ],
+        dispatch_events=[
+            event(1, 1, 1, "D1", "Ana Ruiz", "P1", D(2024, 4, 10, 10, 0, 1)),
+            answered,
+            answered,
+            event(3, 2, 1, "D9", "Bo", "P2", D(2024, 4, 10, 23, 59, 50)),
+            event(4, 2, 1, None, None, None, D(2024, 4, 11, 0, 0, 10)),
+            event(5, 2, 20, "D9", "Bo", "P2", D(2024, 4, 11, 0, 0, 12)),
+            event(6, 2, 26, "D8", "BO", "P2", D(2024, 4, 11, 0, 0, 20)),
+            event(7, 2, 2, "D9", "Bo", "P2", D(2024, 4, 11, 0, 1, 0)),
+            event(8, 3, 1, "D2", "Cy", "P3", D(2024, 4, 10, 10, 0, 2)),
+        ],
+        dispatch_event_types=TYPES,
+        drivers_fleets=[(1, 7, "D1", 514, day), (2, 8, "D1", 514, day), (3, 9, "D2", 515, day)],
+        drivers=[
+            (7, "Ana", "Ruiz", "ana@example.com", "555-0100", "active", "00aa", day),
+            (8, "Eva", None, None, "555-0100", "suspended", "00bb", day),
+            (9, "Cy", "Lee", None, None, "active", "00cc", day),
+        ],
+    )
+    morning, night = dt.date(2024, 4, 10), "2024-04-10 23:59:50,2024-04-11 00:00:10"
+    expected = {
+        "ride_id": (5, None, 6),
+        "offer_id": (1, 2, 3),
+        "status": ("accepted", "rejected", "expired"),
+        "created_date_local": (morning, morning, morning),
+        "created_hour_local": (10, 23, 10),
+        "created_at_local": (D(2024, 4, 10, 10), D(2024, 4, 10, 23, 59, 45), D(2024, 4, 10, 10)),
+        "offer_event_dates": ("2024-04-10", "2024-04-10,2024-04-11", "2024-04-10"),
+        "offer_event_times": ("2024-04-10 10:00:01", night, "2024-04-10 10:00:02"),
+        "driver_count": (1, 2, 1),
+        "event_driver_codes": ("D1", "D8,D9", "D2"),
+        "event_driver_names": ("Ana Ruiz", "BO,Bo", "Cy"),
+        "offer_event_count": (1, 2, 1),
+        "offer_event_ids": ("1", "3,4", "8"),
+        "provider_ride_ids": ("P1", "P2", "P3"),
+        "protocol_ok": (1, 0, 0),
+        "n_offer_events": (1, 2, 1),
+        "n_response_events": (1, 2, 0),
+        "n_response_types": (1, 2, 0),
+        "n_driver_response_types": (1, 1, 0),
+        "has_offer": (1, 1, 1),
+        "has_accept": (1, 0, 0),
+        "has_manual_reject": (0, 1, 0),
+        "has_auto_reject": (0, 1, 0),
+        "has_meter_on": (0, 1, 0),
+        "driver_code": ("D1", None, None),
+        "first_name": ("Ana,Eva", None, None),
+        "last_name": ("Ruiz", None, None),
+        "email": ("ana@example.com", None, None),
+        "cell_number": ("555-0100", None, None),
+        "account_state": ("active,suspended", None, None),
+        "hex_id": ("00aa,00bb", None, None),
+        "ride_driver_id": (7, None, None),
+        "ride_driver_name": ("Ana Ruiz", None, None),
+        "offer_accepted": (1, 0, 0),
+        "driver_name_match": (1, 0, 0),
+        "rider_cancel_final": (0, 0, 1),
+        "has_no_show_event": (0, 0, 1),
+        "ride_missed": (0, 0, 1),
+        "no_show": (0, 0, 1),
+        "ride_status": ("completed", None, "missed"),
+        "ride_completed": (1, None, 0),
+        "rapid_meter_events": (1, 0, 0),
+        "different_pickup_events": (0, 0, 1),
+        "successful_pickup": (0, 0, 0),
+    }
+    facts = oq.offer_facts(t)
+    rows = facts.orderBy("offer_id").collect()
+    assert facts.columns == list(expected)
+    assert {name: tuple(r[name] for r in rows) for name in facts.columns} == expected
+    assert [tuple(r) for r in logs.ambiguous_driver_codes(t).collect()] == [(514, "D1", 2, "7,8")]
