@@ -5,6 +5,7 @@ the elements around it. A block's ratio is its text length over its tags; blocks
 have none. The ratios, smoothed by a Gaussian, rise over the article. Neighbouring blocks above a threshold form
 clusters, which together are the region. An ``article`` or ``main`` element that holds most of the largest cluster is
 taken as the article, else the element around the whole region, which brings in its short paragraphs and lists too.
+Lists of links and copyright lines beside the article belong to the page around it, even if nothing names them so.
 """
 
 from __future__ import annotations
@@ -24,6 +25,9 @@ SMOOTHING = 1.5
 THRESHOLD = 0.5
 #: An element holds most of a cluster when it has this share of its text, and is filled when the region is this share of the element's text.
 FILLED_SHARE = 0.7
+#: So many links in a row before any other text are a menu.
+MENU_LINKS = 3
+COPYRIGHT = re.compile(r"(©|\(c\)|copyright\b)", re.IGNORECASE)
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 INLINE = frozenset(
@@ -48,6 +52,8 @@ PLACES = frozenset(
 )
 #: Those whose elements never hold the page's article, not even in an ``article`` element.
 OTHER_ARTICLES = frozenset("ad ads advert promo sponsored related recommended comment comments reply replies teaser".split())
+#: A title is text, also where it links to its own page.
+HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 #: Elements that can be the article, those that are meant for it first.
 MEANT = frozenset(("article", "main"))
 CONTAINERS = MEANT | frozenset("body section div td".split())
@@ -59,17 +65,18 @@ ENDS_ITSELF = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "tr": ("tr
 
 
 class Blocks(HTMLParser):
-    """Collects a page's blocks as ``(text, tags, inside boilerplate)``, and the range of blocks in each container."""
+    """Collects a page's blocks as ``(text, tags, inside boilerplate, nothing but links)``, and the range of blocks in each container."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, int, bool]] = []
+        self.blocks: list[tuple[str, int, bool, bool]] = []
         self.ranges: dict[int, tuple[int, int | None]] = {}
         self.meant: set[int] = set()
         self._open: list[tuple[str, int, int]] = []
         self._count: Counter[str] = Counter()
         self._parts: list[str] = []
         self._tags = self._number = 0
+        self._in_link = self._plain = False
 
     def updatepos(self, i: int, j: int) -> int:
         """Line numbers are not needed, so they are not counted."""
@@ -77,9 +84,10 @@ class Blocks(HTMLParser):
 
     def finish_block(self) -> None:
         if text := " ".join("".join(self._parts).split()):
-            self.blocks.append((text, self._tags, bool(self._open and self._open[-1][2])))
+            self.blocks.append((text, self._tags, bool(self._open and self._open[-1][2]), not self._plain))
             self._tags = 0
         self._parts = []
+        self._in_link = self._plain = False
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in INLINE:
@@ -89,6 +97,8 @@ class Blocks(HTMLParser):
         elif tag in ENDS_ITSELF:
             self._close(ENDS_ITSELF[tag], until=("ul", "ol", "dl", "table", "select"))
         self._tags += 1
+        if tag == "a":
+            self._in_link = any(name == "href" for name, _ in attrs) and not any(self._count[h] for h in HEADINGS)
         if tag == "br":
             self._parts.append(" ")
         if tag in VOID:
@@ -143,10 +153,27 @@ class Blocks(HTMLParser):
         if tag not in INLINE:
             self.finish_block()
         self._tags += 1
+        if tag == "a":
+            self._in_link = False
         self._close((tag,))
 
     def handle_data(self, data: str) -> None:
         self._parts.append(data)
+        # Signs between links, such as bars and dots, are no text of their own.
+        self._plain = self._plain or not self._in_link and bool(re.search(r"\w", data))
+
+
+def without_menus(around: np.ndarray, first: int, end: int) -> tuple[int, int]:
+    """The range of blocks without a menu at its start and a page's last lines at its end.
+
+    ``around`` is 0 for text, 1 for a block of links and 2 for a copyright line. Links at the end may be the article's
+    own, so they go only together with a copyright line.
+    """
+    text = np.flatnonzero(around[first:end] == 0)
+    if not len(text):
+        return first, end
+    last = first + text[-1] + 1
+    return first + (text[0] if text[0] >= MENU_LINKS else 0), last if (around[last:end] == 2).any() else end
 
 
 def main_text(html: str | None) -> str:
@@ -156,9 +183,12 @@ def main_text(html: str | None) -> str:
     parser.close()
     parser.finish_block()
     blocks = parser.blocks
-    ratio = np.array([0.0 if skip else len(text) / (tags + 1) for text, tags, skip in blocks])
+    ratio = np.array([0.0 if skip else len(text) / (tags + 1) for text, tags, skip, _ in blocks])
     if not ratio.any():
         return ""
+    around = np.array([2 if COPYRIGHT.match(text) else int(links) for text, *_, links in blocks])
+    if (ratio * (around == 0)).any():
+        ratio *= around == 0
     reach = np.arange(-int(3 * SMOOTHING), int(3 * SMOOTHING) + 1)
     kernel = np.exp(-(reach**2) / (2 * SMOOTHING**2))
     smooth = np.convolve(np.pad(ratio, len(reach) // 2), kernel / kernel.sum(), "valid")
@@ -166,7 +196,7 @@ def main_text(html: str | None) -> str:
     if not high.any():
         high = ratio > 0
 
-    skipped = np.array([skip for *_, skip in blocks])
+    skipped = np.array([skip for *_, skip, _ in blocks])
     runs = np.cumsum(~high & ~skipped)
     lengths = np.array([len(text) for text, *_ in blocks]) * high
     largest = (runs == np.argmax(np.bincount(runs, lengths))) & high
@@ -180,8 +210,14 @@ def main_text(html: str | None) -> str:
         enclosing = [element for element, (_, held, _) in text_in.items() if held == sums[1, -1]]
         filled = [element for element in enclosing if text_in[element][1] >= FILLED_SHARE * text_in[element][2]]
         article = min(filled, default=None) or max(enclosing, default=None)
-    first, end = ranges.get(article, (0, len(blocks)))
-    return "\n".join(text for text, _, skip in blocks[first:end] if not skip)
+        # Elements further inside, as long as they leave out nothing but links and copyright lines.
+        own = np.concatenate([[0], np.cumsum((around == 0) & ~skipped)])
+        texts = {element: own[ranges[element][1]] - own[ranges[element][0]] for element in enclosing}
+        article = max((element for element in enclosing if texts[element] == texts[article]), default=None)
+        first, end = without_menus(np.where(skipped, 1, around), *ranges.get(article, (0, len(blocks))))
+    else:
+        first, end = ranges[article]
+    return "\n".join(text for text, _, skip, _ in blocks[first:end] if not skip)
 
 
 def extracted_pages(pages: DataFrame, *, html_col: str = "html", text_col: str = "text") -> DataFrame:

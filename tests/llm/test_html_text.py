@@ -22,6 +22,25 @@ def test_sections_split_by_a_list_all_stay():
     assert main_text(f'<body><nav>Menu</nav><div id="content">{sections}</div><footer>us</footer></body>').split("\n") == sum(parts, [])
 
 
+MENU = "<ul>" + "".join(f'<li><a href="/{k}">Topic {k}</a></li>' for k in range(12)) + "</ul>"
+
+
+@pytest.mark.parametrize("wrap", ["<div>{}</div>", "<article>{}</article>", "<section><div>{}</div></section>", "{}"])
+def test_unnamed_menus_and_last_lines_beside_the_article(wrap):
+    article = f'<h1><a href="/me">Title</a></h1><p>{LONG}</p><p>{LONG}</p><p>See <a href="/x">more</a>.</p>'
+    page = f'<body>{MENU}{wrap.format(article)}{MENU}<p>Copyright 2024 us</p></body>'
+    assert main_text(page).split("\n") == ["Title", LONG.strip(), LONG.strip(), "See more."]
+
+
+def test_links_of_the_article_stay():
+    sources = '<h2>Sources</h2><ul><li><a href="/a">First</a><li><a href="/b">Second</a><li><a href="/c">Third</a></ul>'
+    for element in ("div", "article"):
+        page = f"<body>{MENU}<{element}><p>{LONG}</p>{sources}</{element}></body>"
+        assert main_text(page).split("\n") == [LONG.strip(), "Sources", "First", "Second", "Third"]
+    assert main_text(MENU).count("Topic") == 12
+    assert main_text("<p>Copyright law is old.</p>") == "Copyright law is old."
+
+
 @pytest.mark.parametrize("name", ["no-sidebar", "has-sidebar", "header-transparent", "share-enabled", "comments-open"])
 def test_names_that_only_mention_other_parts(name):
     for element in ("div", "article"):
