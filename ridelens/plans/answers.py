@@ -19,12 +19,15 @@ from ridelens.operators.joins import join_dimension
 from ridelens.plans.dimensions import event_types, provider_zones
 from ridelens.plans.logs import one_copy_per_event
 from ridelens.plans.params import CLOSED_OFFER_STATUSES, METER_OFF_EVENT, METER_ON_EVENT, OFFER_EVENT, RESPONSE_EVENTS
+from ridelens.sources.sinks import materialize
 from ridelens.sources.tables import Tables
 
 # Offer timeouts to compare, in seconds.
 TIMEOUTS = tuple(range(5, 61, 5))
 # Response times from here on are taken for errors of the log.
 LONGEST_RESPONSE = 200
+# Stands for the hour of steps without a time, after all others.
+NO_HOUR = 2**62
 
 
 def _is_response() -> Column:
@@ -156,11 +159,14 @@ def dispatch_driver_resolution(t: Tables) -> DataFrame:
 def ride_timeline(t: Tables) -> DataFrame:
     """Everything that happened to each ride, in order: its own log, its offers, their answers and the dispatch log.
 
-    Dispatch times are turned from the provider's clock into UTC; steps without a time come last.
+    Dispatch times are turned from the provider's clock into UTC; steps without a time come last. Steps are numbered
+    inside each hour of a ride and shifted by the number of earlier ones, so that a ride with a very long log is ordered
+    by many tasks.
     """
     zones = provider_zones(t).select("provider_id", "zone")
     strategies = t.ride_offer_strategies.select(F.col("id").alias("ride_offer_strategy_id"), "ride_id")
     offers = t.ride_offers.where(F.col("ride_offer_strategy_id").isNotNull()).join(strategies, "ride_offer_strategy_id")
+    offers = materialize(offers.select("id", "ride_id", "provider_id", "status", "created_at", "updated_at"))
 
     def steps(rows: DataFrame, place: int, source: str, at: Column | str, what: Column | str) -> DataFrame:
         at, what = (F.col(c) if isinstance(c, str) else c for c in (at, what))
@@ -178,12 +184,18 @@ def ride_timeline(t: Tables) -> DataFrame:
         .unionByName(steps(dispatched, 4, "dispatch", to_utc("event_at_local", F.col("zone")), "description"))
     )
     booked = every.join(t.rides.select(F.col("id").alias("ride_id"), "created_at"), "ride_id")
-    order = Window.partitionBy("ride_id").orderBy(F.asc_nulls_last("at_utc"), "place", "source_id")
-    return booked.select(
+    booked = booked.withColumn("seconds_since_booking", seconds_between("created_at", "at_utc")).drop("created_at")
+    booked = materialize(booked.withColumn("hour", F.coalesce(F.floor(F.col("seconds_since_booking") / 3600), F.lit(NO_HOUR))))
+
+    earlier = Window.partitionBy("ride_id").orderBy("hour").rowsBetween(Window.unboundedPreceding, -1)
+    hours = booked.groupBy("ride_id", "hour").agg(F.count(F.lit(1)).alias("steps"))
+    hours = hours.select("ride_id", "hour", F.coalesce(F.sum("steps").over(earlier), F.lit(0)).alias("before"))
+    order = Window.partitionBy("ride_id", "hour").orderBy(F.asc_nulls_last("at_utc"), "place", "source_id")
+    return booked.join(hours, ["ride_id", "hour"]).select(
         "ride_id",
-        F.row_number().over(order).alias("step"),
+        (F.col("before") + F.row_number().over(order)).cast("int").alias("step"),
         "at_utc",
-        seconds_between("created_at", "at_utc").alias("seconds_since_booking"),
+        "seconds_since_booking",
         "source",
         "source_id",
         "what",

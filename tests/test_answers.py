@@ -81,3 +81,14 @@ def test_driver_resolution_rules(spark):
         (None, "eve fox", 1, 5, "name"),
         (None, None, 1, None, "none"),
     }
+
+
+def test_steps_of_a_ride_over_many_hours_are_numbered_through(spark):
+    log = [{"id": i, "ride_id": 1, "name": "position", "event_at": at(1 + i % 3, i % 24)} for i in range(200)]
+    log += [{"id": 200, "ride_id": 1, "name": "position"}, {"id": 201, "ride_id": 2, "name": "position"}]
+    rides = [{"id": 1, "created_at": at(2, 5)}, {"id": 2, "created_at": at(2, 5)}]
+    rows = answers.ride_timeline(Given(spark, ride_events=log, rides=rides)).collect()
+    got = [r.source_id for r in sorted(rows, key=lambda r: r.step) if r.ride_id == 1]
+    assert got == [*sorted(range(200), key=lambda i: (log[i]["event_at"], i)), 200]
+    assert sorted(r.step for r in rows if r.ride_id == 1) == list(range(1, 202))
+    assert [(r.step, r.seconds_since_booking) for r in rows if r.ride_id == 2] == [(1, None)]
