@@ -6,7 +6,7 @@ its own histograms diverge from those of every language by more than a limit. Th
 from 0 (alike) to 1. Short texts have uneven histograms and are not judged by them.
 
 Everything is done with built-in functions on a row's own text, so that no text is shuffled. The texts are read once for
-their counts, which are stored and then compared with the languages' sums.
+the common words and once for their counts, which are stored and then compared with the languages' sums.
 """
 
 from __future__ import annotations
@@ -15,12 +15,12 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from ridelens.sources.sinks import store_table
 
-#: Common words of a language, chosen from about so many of its documents; their shares are counted in all documents.
+#: Common words of a language.
 COMMON_WORDS = 64
-CHOICE_DOCUMENTS = 2_000
 #: Places of common words in a histogram. Words whose hashes agree share one.
 PLACES = 1024
 #: Languages with a smaller share of the documents have no histogram.
@@ -66,16 +66,16 @@ def _length_of(text: str, kept: str) -> Column:
 
 
 def common_words(docs: DataFrame) -> list[str]:
-    """The commonest words of every language of ``docs`` (``doc_id, lang, text``)."""
+    """The commonest words of every language of ``docs`` (``doc_id, lang, text``), counted in all its documents.
+
+    Each task ranks its part of the counted words first, so that few of them meet in one task.
+    """
     sizes = {r.lang: r["count"] for r in docs.where("lang is not null").groupBy("lang").count().where(F.col("count") >= MIN_LANGUAGE_SHARE * docs.count()).collect()}
     if not sizes:
         return []
-    one_of = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, max(n // CHOICE_DOCUMENTS, 1))])[F.col("lang")]
-    chosen = docs.where(F.col("lang").isin(list(sizes)) & (F.pmod(F.xxhash64("doc_id"), one_of) == 0))
-    counts = chosen.select("lang", F.explode(_words(F.col("text"))).alias("word")).groupBy("lang", "word").count()
-    commonest = F.slice(F.sort_array(F.collect_list(F.struct("count", "word")), asc=False), 1, COMMON_WORDS)
-    found = counts.groupBy("lang").agg(commonest["word"].alias("words")).collect()
-    return sorted({w for r in found for w in r.words})
+    counts = docs.where(F.col("lang").isin(list(sizes))).select("lang", F.explode(_words(F.col("text"))).alias("word")).groupBy("lang", "word").count()
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), F.desc("word")))
+    return sorted({r.word for r in counts.withColumn("rank", rank).where(F.col("rank") <= COMMON_WORDS).select("word").distinct().collect()})
 
 
 def text_counts(docs: DataFrame, common: Sequence[str]) -> DataFrame:

@@ -44,6 +44,13 @@ def test_verdicts_agree_with_labels(spark, sf001):
     assert sum(kept[1]) > 0.98 * len(kept[1]) and sum(kept[0]) < 0.3 * len(kept[0])
 
 
+def test_common_words_are_counted_in_every_document(spark):
+    # Each of the commonest words stands in one document only.
+    often = quality_rules.COMMON_WORDS
+    rows = [(k, "xx", f"w{k} " * (3 if k < often else 2), None) for k in range(4000)]
+    assert quality_rules.common_words(spark.createDataFrame(rows, SCHEMA)) == sorted(f"w{k}" for k in range(often))
+
+
 def test_no_rows_no_languages_and_only_built_in_functions(spark):
     assert quality_rules.judged_documents(spark.createDataFrame([], SCHEMA)).count() == 0
     text = " ".join(f"w{k}" for k in range(200))
