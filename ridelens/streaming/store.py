@@ -8,6 +8,8 @@ Structured Streaming delivers each micro-batch at least once to
 * result tables are partitioned by a key (a date, a provider, a bucket of ids)
   and only the partitions a batch touches are recomputed and replaced, with
   dynamic partition overwrite, which acts as a merge by key on plain Parquet;
+* rows of one partition are brought together before they are written, or else
+  every task would add a small file to every partition;
 * a :class:`KeyedTable` takes only the changed rows of a batch and keeps the
   latest row of each key.
 """
@@ -45,6 +47,8 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFra
 def store_batch(rows: DataFrame, store: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
     """Writes one micro-batch's rows under ``batch=<batch_id>``, replacing an earlier attempt of that batch."""
     staged = rows.withColumn(BATCH, F.lit(int(batch_id)))
+    if partition_by:
+        staged = staged.hint("rebalance", *partition_by)
     write_table(staged, store, partition_by=[*partition_by, BATCH], replace_partitions=True)
 
 
@@ -89,7 +93,7 @@ def touched(spark: SparkSession, store: str, batch_id: int, column: str) -> list
 
 def replace_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Replaces exactly the partitions present in ``df`` under ``path``."""
-    write_table(df, path, partition_by=partition_by, replace_partitions=True)
+    write_table(df.hint("rebalance", *partition_by), path, partition_by=partition_by, replace_partitions=True)
 
 
 def checkpoint_dir(spark: SparkSession, name: str) -> str:
@@ -118,7 +122,7 @@ class KeyedTable:
         removed = F.col(REMOVED) if REMOVED in rows.columns else F.lit(False)
         batch = F.col(BATCH) if batch_id is None else F.lit(int(batch_id))
         staged = rows.select(*self.schema.fieldNames(), removed.alias(REMOVED), id_bucket(self.key, self.width).alias(BUCKET), batch.alias(BATCH))
-        write_table(staged, self.path, partition_by=[BUCKET, BATCH], replace_partitions=True)
+        write_table(staged.hint("rebalance", BUCKET, BATCH), self.path, partition_by=[BUCKET, BATCH], replace_partitions=True)
 
     def current(self, spark: SparkSession, buckets: Sequence[int] | None = None, before: int | None = None) -> DataFrame:
         """The current row of each key, optionally of some buckets only and as it was before a batch."""

@@ -11,6 +11,7 @@ from ridelens.sources.tables import Tables
 from ridelens.streaming.board import DispatchBoard, WaitingRides, waiting_ride_alerts_job
 from ridelens.streaming.ride_tables import combined_stream
 from ridelens.streaming.rides import RideFactsTable
+from ridelens.streaming.store import KeyedTable, replace_partitions, store_batch
 from ridelens.streaming.stream_sql import WAITING_RIDE_ALERTS_SQL
 
 SCHEMAS = {
@@ -93,6 +94,17 @@ def test_alerts_come_and_go(spark, tmp_path, width):
     assert feed.arrive(ride_events=[(3, 1, "assigned", at(4)), (4, 2, "canceled_with_dispatch_system", at(3))]) == {3: first[3]}
 
 
+def test_partitions_get_one_file_from_many_tasks(spark, tmp_path):
+    rows = spark.range(0, 400, 1, 8).selectExpr("(id * 7) % 400 as id", "id % 5 as bucket")
+    table = KeyedTable(str(tmp_path / "keyed"), rows.select("id").schema, "id", 80)
+    store_batch(rows, str(tmp_path / "store"), 0, ["bucket"])
+    replace_partitions(rows, str(tmp_path / "replaced"), ["bucket"])
+    table.put(rows.select("id"), 0)
+    for name in ("store", "replaced", "keyed"):
+        assert len(list((tmp_path / name).rglob("*.parquet"))) == 5, name
+        assert spark.read.parquet(str(tmp_path / name)).distinct().count() == 400
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_alerts_equal_reference(spark, data_root, folder):
     root = f"{data_root}/{folder}"
